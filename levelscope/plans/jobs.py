@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from levelscope.functions.columns import moves_bucket
 from levelscope.operators.levels import CHURN, GAMEPLAY, clean_levels, enrich_levels
 from levelscope.operators.relational import dedupe
-from levelscope.plans import churn
+from levelscope.plans import balances, churn
 from levelscope.session import work_path
 from levelscope.sources.tables import Tables
 
@@ -138,3 +138,63 @@ def churn_d7_history_job(spark: SparkSession, base: str, first: dt.date | None =
         spark, t.rounds, t.levels, lo, hi, path or work_path(spark, "churn_d7_history"),
         table or _table_name("churn_d7_history"),
     )
+
+
+# ---------------------------------------------------------------- balances
+
+
+def _eligible(spark: SparkSession, base: str, today: dt.date | None) -> DataFrame:
+    t = Tables(spark, base)
+    return balances.eligible_accounts(t.account_activity, t.blacklist, today or default_today(t))
+
+
+def blacklisted_accounts_job(spark: SparkSession, base: str) -> DataFrame:
+    return balances.blacklisted_accounts(Tables(spark, base).blacklist)
+
+
+def eligible_accounts_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
+    return _eligible(spark, base, today)
+
+
+def flatten_balances_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
+    return balances.flatten_balances(_eligible(spark, base, today))
+
+
+def same_day_balances_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
+    return balances.same_day_balances(_eligible(spark, base, today))
+
+
+def payer_segment_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
+    return balances.payer_segment(_eligible(spark, base, today))
+
+
+def level_bucket_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
+    return balances.level_bucket(_eligible(spark, base, today))
+
+
+def balance_report_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return balances.balance_report(t.account_activity, t.blacklist, today or default_today(t))
+
+
+def balance_by_segment_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
+    return balances.balance_by_segment(balance_report_job(spark, base, today))
+
+
+def top_hoarders_job(spark: SparkSession, base: str, today: dt.date | None = None, k: int = 10) -> DataFrame:
+    return balances.top_hoarders(balance_report_job(spark, base, today), k)
+
+
+def balance_percentiles_approx_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
+    return balances.balance_percentiles_approx(balance_report_job(spark, base, today))
+
+
+def balance_daily_table_job(spark: SparkSession, base: str, today: dt.date | None = None,
+                            table: str | None = None, path: str | None = None) -> DataFrame:
+    """Stores the balance report by activity date, replacing the recomputed dates."""
+    t = Tables(spark, base)
+    newest = default_today(t)
+    return balances.run_balance_daily_table(
+        spark, t.account_activity, t.blacklist, today or newest, newest,
+        path or work_path(spark, "balance_daily"), table or _table_name("balance_daily"),
+    )

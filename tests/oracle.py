@@ -34,6 +34,8 @@ def duckdb_rows(base: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -52,7 +54,7 @@ def _norm(v):
 def _row_norm(row) -> tuple:
     if hasattr(row, "asDict"):
         row = tuple(row)
-    return tuple(_norm(v.asDict(recursive=True) if hasattr(v, "asDict") else v) for v in row)
+    return tuple(_norm(v) for v in row)
 
 
 def assert_same_rows(spark_df, base: str, sql_name: str) -> int:
