@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelscope.functions.columns import moves_bucket
+from levelscope.operators import items
 from levelscope.operators.levels import CHURN, GAMEPLAY, clean_levels, enrich_levels
 from levelscope.operators.relational import dedupe
 from levelscope.plans import balances, churn
@@ -198,3 +199,50 @@ def balance_daily_table_job(spark: SparkSession, base: str, today: dt.date | Non
         spark, t.account_activity, t.blacklist, today or newest, newest,
         path or work_path(spark, "balance_daily"), table or _table_name("balance_daily"),
     )
+
+
+# ------------------------------------------------------------------ items
+
+
+def game_scope_job(spark: SparkSession, base: str) -> DataFrame:
+    return items.game_scope(Tables(spark, base).games)
+
+
+def normalize_resources_job(spark: SparkSession, base: str) -> DataFrame:
+    return items.normalize_resources(Tables(spark, base).resources)
+
+
+def classify_resources_job(spark: SparkSession, base: str) -> DataFrame:
+    return items.classify_resources(items.normalize_resources(Tables(spark, base).resources))
+
+
+def resource_catalog_job(spark: SparkSession, base: str) -> DataFrame:
+    return items.catalog_from_resources(Tables(spark, base).resources)
+
+
+def consumed_resources_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    return items.consumed_resources(t.game_activity, items.game_scope(t.games), day or default_process_date(t))
+
+
+def item_usage_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    t = Tables(spark, base)
+    consumed = items.consumed_resources(t.game_activity, items.game_scope(t.games), day or default_process_date(t))
+    return items.item_usage(consumed, items.catalog_from_resources(t.resources))
+
+
+def _all_item_usage(t: Tables) -> DataFrame:
+    consumed = items.consumed_resources(t.game_activity, items.game_scope(t.games), None)
+    return items.item_usage(consumed, items.catalog_from_resources(t.resources))
+
+
+def item_flow_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    return items.item_flow_daily(Tables(spark, base).game_activity)
+
+
+def item_usage_by_group_job(spark: SparkSession, base: str) -> DataFrame:
+    return items.item_usage_by_group(_all_item_usage(Tables(spark, base)))
+
+
+def top_item_users_job(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return items.top_item_users(_all_item_usage(Tables(spark, base)), k)
