@@ -108,20 +108,29 @@ def _consumed(actions: Column) -> Column:
 
 
 def scoped_activity(activity: DataFrame, apps: DataFrame, day: dt.date | None = None,
-                    date_col: str = "activity_dt") -> DataFrame:
-    """Activity rows of in-scope apps (of one day when ``day`` is given), repeated rows once."""
-    rows = activity if day is None else activity.where(F.col(date_col) == F.lit(day))
+                    date_col: str = "activity_dt", hi: dt.date | None = None) -> DataFrame:
+    """Activity rows of in-scope apps, repeated rows once.
+
+    ``day`` keeps one date, or the dates ``day .. hi`` when ``hi`` is given;
+    ``None`` keeps every date.
+    """
+    if day is None:
+        rows = activity
+    elif hi is None or hi == day:
+        rows = activity.where(F.col(date_col) == F.lit(day))
+    else:
+        rows = activity.where(F.col(date_col).between(F.lit(day), F.lit(hi)))
     rows = rows.join(broadcast_if_small(apps), "application_cd", "left_semi")
     return rows.dropDuplicates(["session_uuid"])
 
 
 def consumed_resources(activity: DataFrame, apps: DataFrame, day: dt.date | None = None,
-                       actions: Sequence[str] = config.CONSUMING_ACTIONS) -> DataFrame:
+                       actions: Sequence[str] = config.CONSUMING_ACTIONS, hi: dt.date | None = None) -> DataFrame:
     """One row per buy or use action of in-scope apps with the items it consumed.
 
-    ``day`` restricts to one activity date; ``None`` keeps every date.
+    ``day`` restricts to one activity date (or ``day .. hi``); ``None`` keeps every date.
     """
-    rows = scoped_activity(activity, apps, day)
+    rows = scoped_activity(activity, apps, day, hi=hi)
     wanted = [a.upper() for a in actions]
     picked = F.filter("resource_action_lst", lambda e: F.upper(e.getField("action")).isin(wanted))
     return rows.select("application_cd", "account_id", "activity_dt", F.explode(picked).alias("_e")).select(

@@ -28,7 +28,7 @@ from levelscope.functions.columns import moves_bucket
 from levelscope.operators import items
 from levelscope.operators.levels import CHURN, GAMEPLAY, clean_levels, enrich_levels
 from levelscope.operators.relational import dedupe
-from levelscope.plans import balances, churn
+from levelscope.plans import balances, churn, gameplay
 from levelscope.session import work_path
 from levelscope.sources.tables import Tables
 
@@ -246,3 +246,146 @@ def item_usage_by_group_job(spark: SparkSession, base: str) -> DataFrame:
 
 def top_item_users_job(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return items.top_item_users(_all_item_usage(Tables(spark, base)), k)
+
+
+# --------------------------------------------------------------- gameplay
+
+
+def _unique_rounds(t: Tables) -> DataFrame:
+    return dedupe(t.rounds, "round_uuid")
+
+
+def round_attempts_to_win_job(spark: SparkSession, base: str) -> DataFrame:
+    from levelscope.functions.columns import attempts_to_win
+
+    return _unique_rounds(Tables(spark, base)).select("round_uuid", attempts_to_win().alias("attempts_to_win"))
+
+
+def round_items_cleared_job(spark: SparkSession, base: str) -> DataFrame:
+    from levelscope.functions.columns import items_cleared
+
+    return _unique_rounds(Tables(spark, base)).select("round_uuid", items_cleared().alias("items_cleared"))
+
+
+def round_telemetry_job(spark: SparkSession, base: str) -> DataFrame:
+    measured = gameplay.round_measures(_unique_rounds(Tables(spark, base)))
+    return measured.select("round_uuid", "moves_remaining", "moves_used", "reshuffle", "mean_fps",
+                           "round_duration_min")
+
+
+class _Day:
+    """The inputs and frames of one gameplay date, built lazily."""
+
+    def __init__(self, spark: SparkSession, base: str, day: dt.date | None):
+        self.t = Tables(spark, base)
+        self.day = day or default_process_date(self.t)
+        self.apps = items.game_scope(self.t.games)
+        self.catalog = items.catalog_from_resources(self.t.resources)
+
+    def frames(self) -> dict[str, DataFrame]:
+        return gameplay.gameplay_frames(self.t.rounds, self.t.game_activity, self.apps, self.t.levels,
+                                        self.catalog, self.day)
+
+
+def round_facts_job(spark: SparkSession, base: str, day: dt.date | None = None, table: str | None = None,
+                    path: str | None = None) -> DataFrame:
+    """Stores the day's round facts as the gameplay job's intermediate table and registers it."""
+    from levelscope.sources import sinks
+
+    d = _Day(spark, base, day)
+    facts = gameplay.round_facts(d.t.rounds, d.apps, d.t.levels, d.day).select(*gameplay.FACT_COLUMNS)
+    return sinks.materialize(spark, facts, path or work_path(spark, "round_facts"),
+                             table or _table_name("round_facts"))
+
+
+def previous_round_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    return d.frames()["facts"].select("round_uuid", "previous_round_start_dttm", "previous_round_end_dttm")
+
+
+def previous_round_as_written_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    return d.frames()["facts"].select(
+        "round_uuid", F.col("next_round_start_dttm").alias("previous_round_start_dttm"),
+        F.col("next_round_end_dttm").alias("previous_round_end_dttm"),
+    )
+
+
+def daily_sessions_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    return d.frames()["sessions"].drop("application_cd")
+
+
+def rounds_in_sessions_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    return d.frames()["attached"].select("round_uuid", "session_start_dttm", "session_end_dttm")
+
+
+def round_moment_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    f = d.frames()
+    return gameplay.round_moment(f["attached"], f["usage"]).select("round_uuid", "moment")
+
+
+def level_metrics_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    f = d.frames()
+    return gameplay.level_metrics(gameplay.round_moment(f["attached"], f["usage"]))
+
+
+def daily_level_players_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    return gameplay.daily_level_players(d.frames()["facts"])
+
+
+def daily_level_players_approx_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    return gameplay.daily_level_players_approx(d.frames()["facts"])
+
+
+def gameplay_level_report_job(spark: SparkSession, base: str, day: dt.date | None = None,
+                              table: str | None = None, path: str | None = None) -> DataFrame:
+    """Runs the daily gameplay job: stores round facts, replaces the day in the report table."""
+    d = _Day(spark, base, day)
+    return gameplay.run_gameplay_report(
+        spark, d.t.rounds, d.t.game_activity, d.apps, d.t.levels, d.catalog, d.day,
+        path or work_path(spark, "gameplay_report"), table or _table_name("gameplay_report"),
+        work_path(spark, "round_facts"), _table_name("round_facts"),
+    )
+
+
+def gameplay_level_report_as_written_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    return gameplay.gameplay_report(d.t.rounds, d.t.game_activity, d.apps, d.t.levels, d.catalog, d.day,
+                                    as_written=True)
+
+
+def gameplay_backfill_job(spark: SparkSession, base: str, first: dt.date | None = None,
+                          last: dt.date | None = None, table: str | None = None,
+                          path: str | None = None) -> DataFrame:
+    """Builds the report table for ``first .. last`` (default: every round date up to D)."""
+    t = Tables(spark, base)
+    hi = last or default_process_date(t)
+    lo = first or oldest_round_date(t)
+    return gameplay.run_gameplay_backfill(
+        spark, t.rounds, t.game_activity, items.game_scope(t.games), t.levels,
+        items.catalog_from_resources(t.resources), lo, hi,
+        path or work_path(spark, "gameplay_backfill"), table or _table_name("gameplay_backfill"),
+    )
+
+
+def item_use_by_level_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    f = d.frames()
+    return gameplay.item_use_by_level(gameplay.attributed_uses(f["attached"], f["usage"]))
+
+
+def session_summary_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    f = d.frames()
+    return gameplay.session_summary(f["sessions"], f["attached"], f["usage"])
+
+
+def level_win_rate_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    d = _Day(spark, base, day)
+    return gameplay.level_win_rate(d.frames()["facts"])
