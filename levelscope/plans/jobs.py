@@ -28,7 +28,7 @@ from levelscope.functions.columns import moves_bucket
 from levelscope.operators import items
 from levelscope.operators.levels import CHURN, GAMEPLAY, clean_levels, enrich_levels
 from levelscope.operators.relational import dedupe
-from levelscope.plans import balances, churn, gameplay
+from levelscope.plans import activity, balances, churn, gameplay
 from levelscope.session import work_path
 from levelscope.sources.tables import Tables
 
@@ -389,3 +389,36 @@ def session_summary_job(spark: SparkSession, base: str, day: dt.date | None = No
 def level_win_rate_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     d = _Day(spark, base, day)
     return gameplay.level_win_rate(d.frames()["facts"])
+
+
+# --------------------------------------------------------------- activity
+
+
+def dau_by_app_job(spark: SparkSession, base: str) -> DataFrame:
+    return activity.dau_by_app(Tables(spark, base).rounds)
+
+
+def dau_by_app_approx_job(spark: SparkSession, base: str) -> DataFrame:
+    return activity.dau_by_app_approx(Tables(spark, base).rounds)
+
+
+def top_accounts_by_rounds_job(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return activity.top_accounts_by_rounds(Tables(spark, base).rounds, k)
+
+
+def late_rounds_by_date_job(spark: SparkSession, base: str) -> DataFrame:
+    return activity.late_rounds_by_date(Tables(spark, base).rounds)
+
+
+def round_duration_percentiles_approx_job(spark: SparkSession, base: str) -> DataFrame:
+    return activity.round_duration_percentiles_approx(Tables(spark, base).rounds)
+
+
+def dates_needing_rerun_job(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
+    """Dates stale since the last recorded run; the first run assumes reports were brought up to date
+    at midnight after the newest round date."""
+    t = Tables(spark, base)
+    first_watermark = dt.datetime.combine(newest_round_date(t) + dt.timedelta(days=1), dt.time())
+    return activity.run_dates_needing_rerun(
+        spark, t.rounds, t.game_activity, log_path or work_path(spark, "rerun_watermark"), first_watermark
+    )
