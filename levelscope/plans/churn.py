@@ -47,7 +47,7 @@ PLAYER_DAY_COLUMNS = [
 ]
 
 
-def _window_rounds(rounds: DataFrame, start: dt.date, end: dt.date, families: Sequence[str]) -> DataFrame:
+def window_rounds(rounds: DataFrame, start: dt.date, end: dt.date, families: Sequence[str]) -> DataFrame:
     return rounds.where(
         F.col("round_start_dt").between(F.lit(start), F.lit(end))
         & family_key("application_family_name").isin(list(families))
@@ -59,7 +59,7 @@ def churn_rounds(rounds: DataFrame, levels: DataFrame, day: dt.date,
                  lookback: int = config.CHURN_LOOKBACK_DAYS) -> DataFrame:
     """The window's rounds of the churn families, one per round, with level attributes."""
     start = day - dt.timedelta(days=lookback)
-    picked = dedupe(_window_rounds(rounds, start, day, families), "round_uuid")
+    picked = dedupe(window_rounds(rounds, start, day, families), "round_uuid")
     return enrich_levels(picked, levels, CHURN).select(
         "round_uuid", "round_start_dt", "round_start_dttm", "round_result_cd", "account_id", "application_cd",
         F.col("application_family_name").alias("application_family"), "market_cd", "payer_ind",
@@ -68,26 +68,28 @@ def churn_rounds(rounds: DataFrame, levels: DataFrame, day: dt.date,
     )
 
 
-def player_days(rounds: DataFrame, levels: DataFrame, start: dt.date, end: dt.date,
-                families: Sequence[str] = config.CHURN_FAMILIES) -> DataFrame:
-    """One row per (app, account, date) in ``start .. end`` from the day's last round.
+def latest_rounds(rows: DataFrame) -> DataFrame:
+    """The last round of each (app, account, date): latest start, ties to the larger ``round_uuid``.
 
-    The last round is the one with the latest start, ties to the larger
-    ``round_uuid``. ``next_round_start_dt`` is the account's next active date
-    in the same app within ``start .. end``.
+    Copies of a round never change the result, so the input need not be
+    de-duplicated and the aggregation can be merged incrementally.
     """
-    picked = _window_rounds(rounds, start, end, families).select(
+    picked = rows.select(
         "application_cd", "account_id", "round_start_dt", "round_start_dttm", "round_uuid", "round_result_cd",
         F.col("application_family_name").alias("application_family"), "market_cd", "room_stc", "payer_ind",
         "application_version_val", F.col("round_moves_stc.remaining").alias("moves_left"),
     )
-    last = latest_row(
+    return latest_row(
         picked,
         keys=["application_cd", "account_id", "round_start_dt"],
         order=["round_start_dttm", "round_uuid"],
         cols=["round_result_cd", "application_family", "market_cd", "room_stc", "payer_ind",
               "application_version_val", "moves_left"],
     )
+
+
+def days_from_latest(last: DataFrame, levels: DataFrame) -> DataFrame:
+    """Player-days from last rounds: level attributes, moves label and next active date."""
     enriched = enrich_levels(last, levels, CHURN)
     by_player = Window.partitionBy("application_cd", "account_id").orderBy("round_start_dt")
     return enriched.select(
@@ -98,6 +100,16 @@ def player_days(rounds: DataFrame, levels: DataFrame, start: dt.date, end: dt.da
     )
 
 
+def player_days(rounds: DataFrame, levels: DataFrame, start: dt.date, end: dt.date,
+                families: Sequence[str] = config.CHURN_FAMILIES) -> DataFrame:
+    """One row per (app, account, date) in ``start .. end`` from the day's last round.
+
+    ``next_round_start_dt`` is the account's next active date in the same app
+    within ``start .. end``.
+    """
+    return days_from_latest(latest_rounds(window_rounds(rounds, start, end, families)), levels)
+
+
 def last_daily_round(rounds: DataFrame, levels: DataFrame, day: dt.date,
                      families: Sequence[str] = config.CHURN_FAMILIES,
                      lookback: int = config.CHURN_LOOKBACK_DAYS) -> DataFrame:
@@ -150,6 +162,13 @@ def churn_history_frame(rounds: DataFrame, levels: DataFrame, first: dt.date, la
     needs no distinct aggregation.
     """
     days = player_days(rounds, levels, first - dt.timedelta(days=lookback), last, families)
+    return report_from_days(days, first, last, threshold, lookback)
+
+
+def report_from_days(days: DataFrame, first: dt.date, last: dt.date,
+                     threshold: int = config.CHURN_THRESHOLD_DAYS,
+                     lookback: int = config.CHURN_LOOKBACK_DAYS) -> DataFrame:
+    """Churn report rows of processing dates ``first .. last`` from player-days."""
     lo = F.greatest(F.lit(first), F.col("round_start_dt"))
     hi = F.least(F.lit(last), F.date_add(F.col("round_start_dt"), lookback))
     expanded = days.withColumn("date_to_process", F.explode(F.sequence(lo, hi)))

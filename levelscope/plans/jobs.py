@@ -422,3 +422,51 @@ def dates_needing_rerun_job(spark: SparkSession, base: str, log_path: str | None
     return activity.run_dates_needing_rerun(
         spark, t.rounds, t.game_activity, log_path or work_path(spark, "rerun_watermark"), first_watermark
     )
+
+
+# -------------------------------------------------------------- streaming
+
+
+def balance_report_streaming_job(spark: SparkSession, base: str, today: dt.date | None = None,
+                                 sink_path: str | None = None, checkpoint_path: str | None = None) -> DataFrame:
+    """Streams the account snapshots through the balance report into a date-partitioned table."""
+    from levelscope.plans.balances import REPORT_COLUMNS
+    from levelscope.streaming.balances import run_balance_stream
+    from levelscope.streaming.sources import stream_table
+
+    t = Tables(spark, base)
+    sink = sink_path or work_path(spark, "balance_stream")
+    run_balance_stream(spark, stream_table(spark, base, "account_activity"), t.blacklist,
+                       today or default_today(t), sink, checkpoint_path or f"{sink}_checkpoint")
+    return spark.read.parquet(sink).select(*REPORT_COLUMNS)
+
+
+def churn_d7_streaming_job(spark: SparkSession, base: str, day: dt.date | None = None,
+                           table: str | None = None, checkpoint_path: str | None = None) -> DataFrame:
+    """Streams rounds into the day-7 churn report and publishes it as the churn table."""
+    from levelscope.streaming.churn import run_churn_stream
+    from levelscope.streaming.sources import stream_table
+
+    t = Tables(spark, base)
+    name = table or _table_name("churn_d7_stream")
+    path = work_path(spark, "churn_d7_stream")
+    run_churn_stream(spark, stream_table(spark, base, "rounds"), t.levels, day or default_process_date(t), name,
+                     path, checkpoint_path or f"{path}_checkpoint")
+    return spark.table(name).select(*churn.REPORT_COLUMNS)
+
+
+def gameplay_level_streaming_job(spark: SparkSession, base: str, table: str | None = None,
+                                 checkpoint_path: str | None = None) -> DataFrame:
+    """Streams rounds and sessions into the gameplay report, revising every touched date."""
+    from levelscope.streaming.gameplay import run_gameplay_stream
+    from levelscope.streaming.sources import stream_table
+
+    t = Tables(spark, base)
+    name = table or _table_name("gameplay_stream")
+    path = work_path(spark, "gameplay_stream")
+    run_gameplay_stream(
+        spark, stream_table(spark, base, "rounds"), stream_table(spark, base, "game_activity"),
+        items.game_scope(t.games), t.levels, items.catalog_from_resources(t.resources), name, path,
+        f"{path}_landing", checkpoint_path or f"{path}_checkpoint",
+    )
+    return spark.table(name).select(*gameplay.REPORT_COLUMNS)
