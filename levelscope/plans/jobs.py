@@ -470,3 +470,21 @@ def gameplay_level_streaming_job(spark: SparkSession, base: str, table: str | No
         f"{path}_landing", checkpoint_path or f"{path}_checkpoint",
     )
     return spark.table(name).select(*gameplay.REPORT_COLUMNS)
+
+
+# ----------------------------------------------------------------- models
+
+
+def level_difficulty_estimates_job(spark: SparkSession, base: str) -> DataFrame:
+    from levelscope.plans.models import level_difficulty_estimates
+
+    return level_difficulty_estimates(spark, Tables(spark, base).rounds)
+
+
+def churn_propensity_model_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    """Trains the churn model on the labelled history and scores the processing date's players."""
+    from levelscope.plans.models import churn_propensity
+
+    t = Tables(spark, base)
+    newest = newest_round_date(t)
+    return churn_propensity(t.rounds, day or default_process_date(t), newest)
