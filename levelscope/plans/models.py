@@ -25,9 +25,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -140,10 +139,42 @@ def churn_labels(features: DataFrame, newest: dt.date, threshold: int = config.C
     return known.withColumn("churned", F.when(gap > threshold, 1.0).otherwise(0.0)).drop("_next")
 
 
+def binned_auc(scored: DataFrame, label: str, bins: int = 100_000) -> float | None:
+    """Area under the ROC curve from a histogram of positive and negative scores.
+
+    Scores are counted per probability bin in one aggregation (at most
+    ``bins`` rows reach the driver); pairs within a bin count as ties. With
+    100,000 bins the result differs from the exact value only for scores
+    closer than 1e-5.
+    """
+    p = F.col("_p")
+    hist = (
+        scored.select(F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int").alias("bin"), F.col(label))
+        .groupBy("bin")
+        .agg(F.sum(F.col(label)).alias("pos"), F.sum(1.0 - F.col(label)).alias("neg"))
+        .orderBy("bin")
+        .collect()
+    )
+    total_pos = sum(r.pos for r in hist)
+    total_neg = sum(r.neg for r in hist)
+    if total_pos == 0 or total_neg == 0:
+        return None
+    below = 0.0
+    area = 0.0
+    for r in hist:
+        area += r.pos * (below + 0.5 * r.neg)
+        below += r.neg
+    return area / (total_pos * total_neg)
+
+
 def churn_propensity(rounds: DataFrame, day: dt.date, newest: dt.date, holdout_days: int = 14,
                      threshold: int = config.CHURN_THRESHOLD_DAYS) -> DataFrame:
     """Trains on older labelled player-days, evaluates on the newest labelled ones, scores ``day``.
 
+    Scoring applies the fitted coefficients with built-in column expressions
+    (a dot product over the scaled feature array), so no model object is
+    shipped to the executors.
+
     Returns one row per player-day of ``day`` with ``churn_probability`` and
     the model's held-out area under the ROC curve (``holdout_auc``).
     """
@@ -158,14 +189,21 @@ def churn_propensity(rounds: DataFrame, day: dt.date, newest: dt.date, holdout_d
         LogisticRegression(featuresCol="features", labelCol="churned", regParam=0.01, maxIter=100),
     ])
     model = pipeline.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="churned", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(test)
-    )
-    current = features.where(F.col("round_start_dt") == F.lit(day))
-    scored = model.transform(current)
+    prepare = PipelineModel(stages=model.stages[:-1])
+    fitted = model.stages[-1]
+    weights = F.array(*[F.lit(float(c)) for c in fitted.coefficients.toArray()])
+
+    def score(df: DataFrame) -> DataFrame:
+        x = vector_to_array(F.col("features"))
+        margin = F.aggregate(F.zip_with(x, weights, lambda a, c: a * c), F.lit(float(fitted.intercept)),
+                             lambda acc, v: acc + v)
+        return prepare.transform(df).withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+
+    auc = binned_auc(score(test), "churned")
+    scored = score(features.where(F.col("round_start_dt") == F.lit(day)))
     return scored.select(
         "application_cd", "account_id", "round_start_dt",
-        vector_to_array("probability")[1].alias("churn_probability"),
-        F.col("prediction").cast("int").alias("predicted_churn"),
-        F.lit(float(auc)).alias("holdout_auc"),
+        F.col("_p").alias("churn_probability"),
+        F.when(F.col("_p") > 0.5, 1).otherwise(0).alias("predicted_churn"),
+        F.lit(auc).cast("double").alias("holdout_auc"),
     )
