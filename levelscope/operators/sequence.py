@@ -27,7 +27,7 @@ def time_bucket(ts: Column, minutes: int = BUCKET_MINUTES) -> Column:
 
 
 def order_in_groups(df: DataFrame, group: Sequence[str], sub_group: str, ts: str, tie: str,
-                    carry: Sequence[str], minutes: int = BUCKET_MINUTES) -> DataFrame:
+                    carry: Sequence[str], minutes: int = BUCKET_MINUTES, copies_of: str | None = None) -> DataFrame:
     """Adds position and neighbours of each row in ``(ts, tie)`` order.
 
     * ``_position``: 1 + the number of rows of the same ``group`` and
@@ -35,17 +35,23 @@ def order_in_groups(df: DataFrame, group: Sequence[str], sub_group: str, ts: str
     * ``_prev``/``_next``: struct of the ``carry`` columns of the row
       immediately before/after in the same ``group`` (NULL at the ends).
 
-    ``ts`` must not be NULL. Rows are shuffled once by ``group`` and the
-    bucket of ``ts``; every other exchange moves per-bucket summaries only.
+    ``ts`` must not be NULL. With ``copies_of``, rows equal in that column
+    are copies and count once; copies share their group and time bucket, so
+    they are dropped inside the one shuffle instead of in a shuffle of their
+    own. Rows are shuffled once by ``group`` and the bucket of ``ts``; the
+    per-bucket summary is aggregated inside that partitioning and only the
+    summary rows move again.
     """
     keys = list(group)
     packed = F.struct(*[F.col(c) for c in carry])
     sub_key = F.when(F.col(sub_group).isNull(), F.lit("N")).otherwise(F.concat(F.lit("S"), F.col(sub_group)))
     rows = df.withColumns({"_b": time_bucket(F.col(ts), minutes), "_sk": sub_key, "_pk": packed})
     rows = rows.repartition(*keys, "_b")
+    if copies_of is not None:
+        rows = rows.dropDuplicates([*keys, "_b", copies_of])
     in_bucket = Window.partitionBy(*keys, "_b").orderBy(ts, tie)
     in_sub_bucket = Window.partitionBy(*keys, "_b", "_sk").orderBy(ts, tie)
-    rows = rows.withColumns(
+    windowed = rows.withColumns(
         {
             "_rn_sub": F.row_number().over(in_sub_bucket),
             "_lag": F.lag("_pk").over(in_bucket),
@@ -53,24 +59,25 @@ def order_in_groups(df: DataFrame, group: Sequence[str], sub_group: str, ts: str
         }
     )
 
+    # One row per group, bucket and sub-group: its row count and first and last row.
     ordered = F.struct(F.col(ts).alias("_t"), F.col(tie).alias("_u"), F.col("_pk").alias("_v"))
-    edges = rows.groupBy(*keys, "_b").agg(F.min(ordered).alias("_first"), F.max(ordered).alias("_last"))
+    per_sub = rows.groupBy(*keys, "_b", "_sk").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(ordered).alias("_first"), F.max(ordered).alias("_last")
+    ).repartition(*keys)
+    running = Window.partitionBy(*keys, "_sk").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_sub = per_sub.withColumn("_off", F.coalesce(F.sum("_n").over(running), F.lit(0)))
+    per_bucket = per_sub.groupBy(*keys, "_b").agg(
+        F.map_from_entries(F.collect_list(F.struct("_sk", "_off"))).alias("_offs"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+    )
     across = Window.partitionBy(*keys).orderBy("_b")
-    edges = edges.select(
-        *keys, "_b",
+    summary = per_bucket.select(
+        *keys, "_b", "_offs",
         F.lag("_last").over(across).getField("_v").alias("_prev_bucket"),
         F.lead("_first").over(across).getField("_v").alias("_next_bucket"),
     )
 
-    counts = rows.groupBy(*keys, "_sk", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*keys, "_sk").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_sk", "_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    offsets = offsets.groupBy(*keys, "_b").agg(
-        F.map_from_entries(F.collect_list(F.struct("_sk", "_off"))).alias("_offs")
-    )
-    summary = edges.join(offsets, [*keys, "_b"])
-
-    joined = rows.join(summary, [*keys, "_b"])
+    joined = windowed.join(summary, [*keys, "_b"])
     return joined.select(
         *df.columns,
         (F.element_at("_offs", F.col("_sk")) + F.col("_rn_sub")).cast("int").alias("_position"),

@@ -96,8 +96,7 @@ def round_facts(rounds: DataFrame, apps: DataFrame, levels: DataFrame, lo: dt.da
     picked = rounds.where(_in_range("round_start_dt", lo, hi)).join(
         broadcast_if_small(apps), "application_cd", "left_semi"
     )
-    unique = dedupe(picked, "round_uuid")
-    enriched = round_measures(enrich_levels(unique, levels, GAMEPLAY), cap)
+    enriched = round_measures(enrich_levels(picked, levels, GAMEPLAY), cap)
     base = enriched.select(
         "application_cd", "application_family_name", "market_cd", "round_start_dt", "round_start_dttm",
         "round_end_dttm", "account_id", "payer_ind", "round_uuid", "session_uuid", "room_location", "room_name",
@@ -107,7 +106,7 @@ def round_facts(rounds: DataFrame, apps: DataFrame, levels: DataFrame, lo: dt.da
     )
     ordered = order_in_groups(
         base, ["application_cd", "account_id", "round_start_dt"], "session_uuid", "round_start_dttm",
-        "round_uuid", ["round_start_dttm", "round_end_dttm"], bucket_minutes,
+        "round_uuid", ["round_start_dttm", "round_end_dttm"], bucket_minutes, copies_of="round_uuid",
     )
     return ordered.select(
         *[F.col("_position").alias("daily_round_number") if c == "daily_round_number" else F.col(c)

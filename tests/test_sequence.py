@@ -32,3 +32,27 @@ def test_matches_plain_windows(spark):
     a = {r.u: (r._position, r._prev, r._next) for r in got.collect()}
     b = {r.u: (r.pos, r.prev, r.next) for r in ref.collect()}
     assert a == b
+
+
+def test_copies_count_once(spark):
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1, 23, 50)
+    rows = []
+    for i in range(300):
+        start = base + dt.timedelta(seconds=20 * rng.randint(0, 60))
+        row = (rng.choice([1, 1, 2]), rng.choice(["a", None]), start, start + dt.timedelta(seconds=30), f"u{i:04d}")
+        rows.append(row)
+        if rng.random() < 0.2:
+            rows.append(row)
+    df = spark.createDataFrame(rows, "account_id long, session string, ts timestamp_ntz, te timestamp_ntz, u string")
+    got = order_in_groups(df, ["account_id"], "session", "ts", "u", ["ts", "te"], minutes=5, copies_of="u")
+    unique = df.dropDuplicates(["u"])
+    w = Window.partitionBy("account_id").orderBy("ts", "u")
+    ws = Window.partitionBy("account_id", "session").orderBy("ts", "u")
+    ref = unique.select(
+        "u", F.row_number().over(ws).alias("pos"),
+        F.lag(F.struct("ts", "te")).over(w).alias("prev"), F.lead(F.struct("ts", "te")).over(w).alias("next"),
+    )
+    a = [(r.u, r._position, r._prev, r._next) for r in got.collect()]
+    assert len(a) == unique.count()
+    assert {x[0]: x[1:] for x in a} == {r.u: (r.pos, r.prev, r.next) for r in ref.collect()}
