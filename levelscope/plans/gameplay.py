@@ -402,14 +402,25 @@ def run_gameplay_report(spark, rounds: DataFrame, activity: DataFrame, apps: Dat
 def run_gameplay_backfill(spark, rounds: DataFrame, activity: DataFrame, apps: DataFrame, levels: DataFrame,
                           catalog: DataFrame, first: dt.date, last: dt.date, path: str, table: str,
                           chunk_size: int = 31, progress_path: str | None = None, on_chunk=None) -> DataFrame:
-    """Builds or rebuilds the report for ``first .. last``, chunk by chunk and resumably."""
+    """Builds or rebuilds the report for ``first .. last``, chunk by chunk and resumably.
+
+    Each chunk's round facts are stored once under ``path`` (next to the
+    report) and the chunk's report continues from the stored copy, since the
+    report reads them in three places.
+    """
     from levelscope.functions.dates import date_range
     from levelscope.sources import sinks
 
+    facts_path = f"{path.rstrip('/')}_round_facts"
+
     def build(chunk: list[dt.date]) -> DataFrame:
-        return gameplay_report(rounds, activity, apps, levels, catalog, min(chunk), max(chunk))
+        lo, hi = min(chunk), max(chunk)
+        facts = sinks.materialize(spark, round_facts(rounds, apps, levels, lo, hi), facts_path)
+        return gameplay_report(rounds, activity, apps, levels, catalog, lo, hi, facts=facts)
 
+    shape = gameplay_report(rounds, activity, apps, levels, catalog, first).schema
     stored = sinks.write_dates_resumable(
-        spark, build, table, path, "round_start_dt", date_range(first, last), chunk_size, progress_path, on_chunk
+        spark, build, table, path, "round_start_dt", date_range(first, last), chunk_size, progress_path, on_chunk,
+        schema=shape,
     )
     return stored.select(*REPORT_COLUMNS)

@@ -161,17 +161,19 @@ class ProgressLog:
 def write_dates_resumable(spark: SparkSession, build: Callable[[list[dt.date]], DataFrame], name: str, path: str,
                           part_col: str, dates: Sequence[dt.date], chunk_size: int = 31,
                           progress_path: str | None = None,
-                          on_chunk: Callable[[list[dt.date]], None] | None = None) -> DataFrame:
+                          on_chunk: Callable[[list[dt.date]], None] | None = None,
+                          schema: StructType | None = None) -> DataFrame:
     """Builds and stores a date-partitioned table chunk by chunk, resumably.
 
     ``build(chunk)`` returns the rows of the dates in ``chunk``; each chunk is
     computed as one Spark job and replaces those dates whole. After a chunk is
     stored its dates are recorded, so a restart skips them. ``on_chunk`` is
     called after each stored chunk (used by tests to simulate a stop).
-    Returns the stored rows of ``dates``.
+    ``schema`` is the shape of the rows; without it, it is taken from the
+    plan of ``build`` on the first date. Returns the stored rows of ``dates``.
     """
     log = ProgressLog(spark, progress_path or f"{path.rstrip('/')}_progress")
-    shape = build(sorted(set(dates))[:1]).schema
+    shape = schema or build(sorted(set(dates))[:1]).schema
     register_table(spark, name, path, _partitioned_schema(shape, part_col), partition_cols=[part_col])
     pass_no, done = log.current_pass()
     todo = [d for d in sorted(set(dates)) if d not in done]
