@@ -28,7 +28,7 @@ from levelscope.functions.columns import moves_bucket
 from levelscope.operators import items
 from levelscope.operators.levels import CHURN, GAMEPLAY, clean_levels, enrich_levels
 from levelscope.operators.relational import dedupe
-from levelscope.plans import activity, balances, churn, gameplay
+from levelscope.plans import activity, balances, churn, gameplay, progression
 from levelscope.session import work_path
 from levelscope.sources.tables import Tables
 
@@ -488,3 +488,18 @@ def churn_propensity_model_job(spark: SparkSession, base: str, day: dt.date | No
     t = Tables(spark, base)
     newest = newest_round_date(t)
     return churn_propensity(t.rounds, day or default_process_date(t), newest)
+
+
+# ------------------------------------------------------------ progression
+
+
+def retention_by_cohort_job(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
+    """Cohort retention up to ``as_of`` (default: the day before the newest round date)."""
+    t = Tables(spark, base)
+    return progression.retention_by_cohort(t.rounds, as_of or default_process_date(t))
+
+
+def level_funnel_job(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
+    """Level funnel up to ``as_of`` (default: the day before the newest round date)."""
+    t = Tables(spark, base)
+    return progression.level_funnel(t.rounds, t.levels, as_of or default_process_date(t))
