@@ -18,8 +18,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     lookup. A larger side stays a regular shuffle join, so a lookup that grows
     with the data degrades to a sort-merge join instead of failing the job.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counting at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def dedupe(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:

@@ -5,12 +5,10 @@ Level difficulty
     round is won with probability ``sigmoid(s - b)``. Both are fitted jointly
     by minimising the rounds' log-loss plus ``0.5 * (sum s^2 + sum b^2)``,
     so hard levels stand out whoever plays them. Rounds are first reduced to
-    one row per (account, level, outcome) with a weight, so the optimiser
-    passes over pairs, not rounds. The fit is Spark ML's binomial logistic
-    regression (L-BFGS, distributed gradient) on a sparse one-hot vector of
-    account and level; with ``sign(level) = +1`` the fitted level
-    coefficient is ``-b``. Spark scales the loss by the total weight ``W``,
-    so the penalty ``0.5 * ||theta||^2`` becomes ``regParam = 1 / W``.
+    one row per (account, level) with round and win counts, so every pass
+    reads pairs, not rounds. The fit alternates Newton steps over all skills
+    and over all difficulties as distributed aggregates; no vector with one
+    entry per account is ever held by the driver.
 
 Churn propensity
     Player-days of the churn families are described by their day's rounds
@@ -24,12 +22,13 @@ Churn propensity
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelscope import config
@@ -39,13 +38,6 @@ from levelscope.operators.relational import dedupe
 LEVEL_KEY = ["application_cd", "level_name", "level_location"]
 
 
-def _index(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-    """Dense 0-based ids for the distinct values of ``cols`` (distributed ``zipWithIndex``)."""
-    distinct = df.select(*cols).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    return indexed.toDF([*cols, name])
-
-
 def difficulty_pairs(rounds: DataFrame) -> DataFrame:
     """Won and lost rounds reduced to (account, level) pairs with round and win counts."""
     result = F.upper("round_result_cd")
@@ -65,44 +57,100 @@ def difficulty_pairs(rounds: DataFrame) -> DataFrame:
     )
 
 
-def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter: int = 2000,
-                               tol: float = 1e-13) -> DataFrame:
-    """Difficulty, rounds and wins per level from the jointly fitted skill-difficulty model."""
+def _newton_step(value: str, grad: Column, hess: Column, relax: float) -> Column:
+    """Over-relaxed Newton step of one coordinate, with the unit L2 penalty added."""
+    return relax * (grad + F.col(value)) / (hess + F.lit(1.0))
+
+
+def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter: int = 1000,
+                               tol: float = 1e-6, relax: float = 1.6) -> DataFrame:
+    """Difficulty, rounds and wins per level from the jointly fitted skill-difficulty model.
+
+    Block coordinate descent: all skills given the difficulties, then all
+    difficulties given the skills, each coordinate by one Newton step
+    (over-relaxed by ``relax``; a growing step falls back to plain Newton),
+    until no value moves by more than ``tol``. The objective is strictly
+    convex, so the fixed point is the unique minimiser.
+
+    Layout: the (account, level) pairs and each iteration's skills are stored
+    as tables bucketed by account with the same bucket count, so the skill
+    join and the per-account sums need no shuffle at all; the pairs never
+    move after they are stored. Difficulties have one row per level (bounded
+    by the game's level set, not by the data) and are broadcast after a size
+    check; the difficulty step shuffles only partial per-level sums. Each
+    iteration's values are stored in the shared folder (alternating between
+    two copies), so lineage and plan size estimates stay one iteration long
+    and a lost executor recomputes one step at most. Only the largest step
+    reaches the driver, observed while the values are written.
+    """
+    from pyspark.sql import Observation
+
+    from levelscope.operators.relational import fits_broadcast
+    from levelscope.session import work_path
+
+    folder = work_path(spark, "difficulty_fit")
+    prefix = f"difficulty_{uuid.uuid4().hex[:10]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def store(df: DataFrame, name: str, by_account: bool = False) -> tuple[DataFrame, float]:
+        """Writes ``df`` and returns it read back, with its largest ``_step`` seen during the write."""
+        seen = Observation(f"{prefix}_{name}")
+        writer = df.observe(seen, F.max("_step").alias("step")).drop("_step").write.mode("overwrite")
+        if by_account:
+            table = f"{prefix}_{name}"
+            writer.bucketBy(buckets, "account_id").sortBy("account_id").option(
+                "path", f"{folder}/{name}").saveAsTable(table)
+            stored = spark.table(table)
+        else:
+            writer.parquet(f"{folder}/{name}")
+            stored = spark.read.parquet(f"{folder}/{name}")
+        return stored, seen.get.get("step") or 0.0
+
     pairs = difficulty_pairs(rounds)
-    accounts = _index(pairs, ["account_id"], "_acc")
-    levels = _index(pairs, LEVEL_KEY, "_lvl")
-    n_accounts = accounts.count()
-    keyed = pairs.join(accounts, "account_id").join(levels, LEVEL_KEY)
-    weighted = keyed.select(
-        "_acc", "_lvl",
-        F.explode(F.array(
-            F.struct(F.lit(1.0).alias("label"), F.col("wins").cast("double").alias("weight")),
-            F.struct(F.lit(0.0).alias("label"), (F.col("rounds") - F.col("wins")).cast("double").alias("weight")),
-        )).alias("_o"),
-    ).select("_acc", "_lvl", "_o.label", "_o.weight").where(F.col("weight") > 0)
-    total_weight = weighted.agg(F.sum("weight")).first()[0] or 0.0
     level_stats = pairs.groupBy(*LEVEL_KEY).agg(
         F.sum("rounds").cast("bigint").alias("rounds"), F.sum("wins").cast("bigint").alias("wins")
     )
-    if total_weight == 0:
-        return level_stats.select(*LEVEL_KEY, F.lit(None).cast("double").alias("difficulty"), "rounds", "wins")
-    encoder = OneHotEncoder(inputCols=["_acc", "_lvl"], outputCols=["_acc_v", "_lvl_v"], dropLast=False)
-    assembler = VectorAssembler(inputCols=["_acc_v", "_lvl_v"], outputCol="features")
-    model = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", fitIntercept=False,
-        standardization=False, regParam=1.0 / total_weight, elasticNetParam=0.0, maxIter=max_iter, tol=tol,
-        family="binomial",
-    )
-    fitted = Pipeline(stages=[encoder, assembler, model]).fit(weighted)
-    coefficients = fitted.stages[-1].coefficients.toArray()[n_accounts:]
-    difficulty = spark.createDataFrame(
-        [(i, float(-c)) for i, c in enumerate(coefficients)], "_lvl long, difficulty double"
-    )
-    return (
-        levels.join(difficulty, "_lvl")
-        .join(level_stats, LEVEL_KEY)
-        .select(*LEVEL_KEY, "difficulty", "rounds", "wins")
-    )
+    zero = F.lit(0.0).alias("_step")
+    by_account, _ = store(pairs.select(
+        "account_id", *LEVEL_KEY, F.col("rounds").cast("double").alias("n"),
+        F.col("wins").cast("double").alias("w"), zero,
+    ), "pairs", by_account=True)
+    skills, _ = store(by_account.groupBy("account_id").agg(F.max(F.lit(0.0)).alias("skill"),
+                                                           F.max(F.lit(0.0)).alias("_step")),
+                      "skills_1", by_account=True)
+    difficulty, _ = store(level_stats.select(*LEVEL_KEY, F.lit(0.0).alias("difficulty"), zero), "difficulty_1")
+    small = fits_broadcast(difficulty)
+
+    def joined(s: DataFrame, b: DataFrame) -> DataFrame:
+        rows = by_account.join(s, "account_id").join(F.broadcast(b) if small else b, LEVEL_KEY)
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("difficulty") - F.col("skill")))
+        return rows.withColumns({"_np": F.col("n") * p, "_h": F.col("n") * p * (F.lit(1.0) - p)})
+
+    last_step = float("inf")
+    for k in range(max_iter):
+        skill_sums = joined(skills, difficulty).groupBy("account_id").agg(
+            F.max("skill").alias("skill"), F.sum(F.col("_np") - F.col("w")).alias("_g"), F.sum("_h").alias("_hs")
+        )
+        skill_move = _newton_step("skill", F.col("_g"), F.col("_hs"), relax)
+        skills, skill_step = store(skill_sums.select("account_id", (F.col("skill") - skill_move).alias("skill"),
+                                                     F.abs(skill_move).alias("_step")),
+                                    f"skills_{k % 2}", by_account=True)
+        level_sums = joined(skills, difficulty).groupBy(*LEVEL_KEY).agg(
+            F.max("difficulty").alias("difficulty"), F.sum(F.col("w") - F.col("_np")).alias("_g"),
+            F.sum("_h").alias("_hs"),
+        )
+        level_move = _newton_step("difficulty", F.col("_g"), F.col("_hs"), relax)
+        difficulty, level_step = store(
+            level_sums.select(*LEVEL_KEY, (F.col("difficulty") - level_move).alias("difficulty"),
+                              F.abs(level_move).alias("_step")), f"difficulty_{k % 2}",
+        )
+        step = max(skill_step, level_step)
+        if step <= tol:
+            break
+        if step > 2 * last_step:
+            relax = 1.0
+        last_step = step
+    return difficulty.join(level_stats, LEVEL_KEY).select(*LEVEL_KEY, "difficulty", "rounds", "wins")
 
 
 FEATURES = ["rounds", "wins", "losses", "quits", "levels", "max_order", "mean_minutes", "mean_moves_left",
