@@ -503,3 +503,8 @@ def level_funnel_job(spark: SparkSession, base: str, as_of: dt.date | None = Non
     """Level funnel up to ``as_of`` (default: the day before the newest round date)."""
     t = Tables(spark, base)
     return progression.level_funnel(t.rounds, t.levels, as_of or default_process_date(t))
+
+
+def payer_conversion_job(spark: SparkSession, base: str) -> DataFrame:
+    """First payments per family, date and progression band over all snapshots."""
+    return progression.payer_conversion(Tables(spark, base).account_activity)

@@ -1,15 +1,19 @@
-"""Player progression and return: cohort retention and the level funnel.
-
-Both read the whole round history up to a cut-off date ``as_of`` and answer
-the questions the churn report raises from the other side: of the players who
-started on a day, how many came back, and on which main level do players who
-left stop progressing.
-
-Scaling choices: every step aggregates before it shuffles, so the bot
-account's rounds collapse on the map side into one row per player (and
-date or level) before any exchange; nothing is broadcast that grows with
-the data; per-player state is bounded by the calendar (retention) or by the
-number of levels (funnel), not by the number of rounds.
+"""Player progression, return and first payments.
+
+Cohort retention and the level funnel read the whole round history up to a
+cut-off date ``as_of`` and answer the questions the churn report raises from
+the other side: of the players who started on a day, how many came back, and
+on which main level do players who left stop progressing. Payer conversion
+reads the daily account snapshots: how many players who had never paid made
+their first payment on a day, by progression band.
+
+Scaling choices: the round queries aggregate before they shuffle, so the
+bot account's rounds collapse on the map side into one row per player (and
+date or level) before any exchange; snapshots, already about one row per
+account and day, are shuffled once by account. Nothing is broadcast that
+grows with the data; per-player state is bounded by the calendar
+(retention, conversion) or by the number of levels (funnel), not by the
+number of rounds.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from levelscope import config
+from levelscope.functions.columns import family_key, level_band
 from levelscope.operators.levels import GAMEPLAY, enrich_levels
 
 #: Days after the first active date at which a return is counted.
@@ -93,3 +98,38 @@ def level_funnel(rounds: DataFrame, levels: DataFrame, as_of: dt.date,
         F.sum("_won").cast("bigint").alias("winners"),
         F.sum(stopped.cast("int")).cast("bigint").alias("stopped_players"),
     ).withColumn("stop_rate", F.col("stopped_players").cast("double") / F.col("players").cast("double"))
+
+
+def payer_conversion(activity: DataFrame, edges: tuple[int, ...] = config.LEVEL_BAND_EDGES) -> DataFrame:
+    """First payments per game family, date and progression band.
+
+    Per family (compared upper-cased) and account, the first payment date is
+    the first snapshot with ``payer_ind = 1``. On each date, the accounts
+    active that day that had not paid before it are at risk
+    (``active_non_payers``); ``new_payers`` made their first payment that
+    day. The band is that day's highest level reached.
+
+    Snapshots are shuffled once, by family and account: the per-day
+    reduction of repeated snapshots and the per-account first payment date
+    both run inside that partitioning. An account holds at most one row per
+    day, so no task gathers more than an account's history.
+    """
+    family = family_key("application_family_name")
+    days = (
+        activity.select(family.alias("family"), "account_id", "activity_dt", "payer_ind", "max_level_cd")
+        .repartition("family", "account_id")
+        .groupBy("family", "account_id", "activity_dt")
+        .agg(
+            F.max(F.when(F.col("payer_ind") == 1, 1).otherwise(0)).alias("_paid"),
+            F.max("max_level_cd").alias("_level"),
+        )
+    )
+    account = Window.partitionBy("family", "account_id")
+    first_pay = F.min(F.when(F.col("_paid") == 1, F.col("activity_dt"))).over(account)
+    at_risk = days.withColumn("_first_pay", first_pay).where(
+        F.col("_first_pay").isNull() | (F.col("_first_pay") >= F.col("activity_dt"))
+    )
+    return at_risk.groupBy("family", "activity_dt", level_band("_level", edges).alias("level_bucket_desc")).agg(
+        F.count(F.lit(1)).alias("active_non_payers"),
+        F.count_if(F.col("_first_pay") == F.col("activity_dt")).alias("new_payers"),
+    ).withColumn("conversion_rate", F.col("new_payers").cast("double") / F.col("active_non_payers").cast("double"))

@@ -57,3 +57,31 @@ def test_level_funnel_players_winners_and_stops(spark):
     assert (got[1].players, got[1].winners, got[1].stopped_players) == (3, 1, 1)
     assert (got[2].players, got[2].winners, got[2].stopped_players) == (2, 1, 0)
     assert (got[3].players, got[3].winners, got[3].stopped_players, got[3].stop_rate) == (1, 0, 1, 1.0)
+
+
+def test_payer_conversion_first_payment_and_at_risk(spark):
+    from levelscope.sources.schemas import ACCOUNT_ACTIVITY
+
+    def snap(account, day, payer, family="Game 1", level=10):
+        row = {f.name: None for f in ACCOUNT_ACTIVITY.fields}
+        row.update(activity_dt=jan(day), account_id=account, payer_ind=payer, application_family_name=family,
+                   max_level_cd=level)
+        return tuple(row[f.name] for f in ACCOUNT_ACTIVITY.fields)
+
+    rows = [
+        snap(1, 1, 0), snap(1, 2, 1, family="GAME 1"), snap(1, 3, 1),       # converts on the 2nd
+        snap(2, 1, 0), snap(2, 2, 0), snap(2, 2, 0),                         # never pays; a copy on the 2nd
+        snap(3, 1, 1, level=None), snap(3, 2, 0),                            # paid on the 1st, then not at risk
+        snap(4, 2, 2, level=-1),                                             # payer code 2 is not a payment
+        snap(5, 2, None, family="Mahjong", level=700),
+    ]
+    df = spark.createDataFrame(rows, ACCOUNT_ACTIVITY)
+    got = {(r.family, r.activity_dt.day, r.level_bucket_desc): (r.active_non_payers, r.new_payers)
+           for r in progression.payer_conversion(df).collect()}
+    assert got == {
+        ("GAME 1", 1, "Levels 1 - 60"): (2, 0),
+        ("GAME 1", 1, "Others"): (1, 1),
+        ("GAME 1", 2, "Levels 1 - 60"): (2, 1),
+        ("GAME 1", 2, "No Level"): (1, 0),
+        ("MAHJONG", 2, "Levels 501 - 1000"): (1, 0),
+    }
