@@ -84,29 +84,39 @@ def _in_range(col: str, lo: dt.date, hi: dt.date) -> Column:
     return F.col(col).between(F.lit(lo), F.lit(hi)) if lo != hi else (F.col(col) == F.lit(lo))
 
 
-def round_facts(rounds: DataFrame, apps: DataFrame, levels: DataFrame, lo: dt.date, hi: dt.date | None = None,
-                cap: int = config.ATTEMPT_CAP, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """The in-scope rounds of ``lo .. hi`` with level attributes, measures and neighbours.
+def day_rounds(rounds: DataFrame, apps: DataFrame, levels: DataFrame, lo: dt.date, hi: dt.date | None = None,
+               cap: int = config.ATTEMPT_CAP) -> DataFrame:
+    """The in-scope rounds of ``lo .. hi`` with level attributes and per-round measures.
 
-    Besides the stored fact columns the result carries ``previous_round_*``
-    (the player's preceding round in the app that day, across sessions) and
-    ``next_round_*`` (the following one).
+    Repeated rounds are not dropped here: distinct-player counts do not need
+    it, and :func:`round_facts` drops them inside its own shuffle.
     """
     hi = hi or lo
     picked = rounds.where(_in_range("round_start_dt", lo, hi)).join(
         broadcast_if_small(apps), "application_cd", "left_semi"
     )
     enriched = round_measures(enrich_levels(picked, levels, GAMEPLAY), cap)
-    base = enriched.select(
+    return enriched.select(
         "application_cd", "application_family_name", "market_cd", "round_start_dt", "round_start_dttm",
         "round_end_dttm", "account_id", "payer_ind", "round_uuid", "session_uuid", "room_location", "room_name",
         "room_order", "main_content_ind", "round_result_cd", "attempts_to_win",
         F.col("moves_remaining").alias("moves_remaining_group"), "moves_used", "items_cleared", "reshuffle",
         "mean_fps", "round_duration_min",
     )
+
+
+def round_facts(rounds: DataFrame, apps: DataFrame, levels: DataFrame, lo: dt.date, hi: dt.date | None = None,
+                cap: int = config.ATTEMPT_CAP, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """The in-scope rounds of ``lo .. hi`` with level attributes, measures and neighbours.
+
+    Besides the stored fact columns the result carries ``previous_round_*``
+    (the player's preceding round in the app that day, across sessions) and
+    ``next_round_*`` (the following one).
+    """
     ordered = order_in_groups(
-        base, ["application_cd", "account_id", "round_start_dt"], "session_uuid", "round_start_dttm",
-        "round_uuid", ["round_start_dttm", "round_end_dttm"], bucket_minutes, copies_of="round_uuid",
+        day_rounds(rounds, apps, levels, lo, hi, cap), ["application_cd", "account_id", "round_start_dt"],
+        "session_uuid", "round_start_dttm", "round_uuid", ["round_start_dttm", "round_end_dttm"], bucket_minutes,
+        copies_of="round_uuid",
     )
     return ordered.select(
         *[F.col("_position").alias("daily_round_number") if c == "daily_round_number" else F.col(c)
@@ -247,7 +257,11 @@ def level_metrics(rounds_with_moment: DataFrame) -> DataFrame:
 
 
 def daily_level_players(facts: DataFrame) -> DataFrame:
-    """Distinct players per level key, over all in-scope rounds (sessions not required)."""
+    """Distinct players per level key, over all in-scope rounds (sessions not required).
+
+    Takes round facts or :func:`day_rounds`; repeated rounds do not change a
+    distinct count.
+    """
     return facts.groupBy(*LEVEL_KEYS).agg(F.count_distinct("account_id").alias("daily_level_players"))
 
 
@@ -303,10 +317,9 @@ def gameplay_report(rounds: DataFrame, activity: DataFrame, apps: DataFrame, lev
     frames = gameplay_frames(rounds, activity, apps, levels, catalog, lo, hi)
     if facts is not None:
         frames["attached"] = rounds_in_sessions(facts, frames["sessions"])
-        frames["facts"] = facts
     with_moment = round_moment(frames["attached"], frames["usage"], "next" if as_written else "previous")
     metrics = level_metrics(with_moment)
-    players = daily_level_players(frames["facts"])
+    players = daily_level_players(facts if facts is not None else day_rounds(rounds, apps, levels, lo, hi))
     if as_written:
         return attach_players_as_written(metrics, players)
     return attach_players(metrics, players)
@@ -366,10 +379,13 @@ def session_summary(sessions: DataFrame, attached: DataFrame, usage: DataFrame,
     )
 
 
-def level_win_rate(facts: DataFrame) -> DataFrame:
-    """Rounds, wins, players and win rate per level, names and results compared upper-cased."""
+def level_win_rate(rows: DataFrame) -> DataFrame:
+    """Rounds, wins, players and win rate per level, names and results compared upper-cased.
+
+    Takes round facts or :func:`day_rounds`; repeated rounds count once.
+    """
     return (
-        facts.groupBy(
+        dedupe(rows, "round_uuid").groupBy(
             "application_cd", F.upper("room_name").alias("level_name"),
             F.upper("room_location").alias("level_location"), "room_order",
         )

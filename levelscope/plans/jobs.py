@@ -335,12 +335,12 @@ def level_metrics_job(spark: SparkSession, base: str, day: dt.date | None = None
 
 def daily_level_players_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     d = _Day(spark, base, day)
-    return gameplay.daily_level_players(d.frames()["facts"])
+    return gameplay.daily_level_players(gameplay.day_rounds(d.t.rounds, d.apps, d.t.levels, d.day))
 
 
 def daily_level_players_approx_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     d = _Day(spark, base, day)
-    return gameplay.daily_level_players_approx(d.frames()["facts"])
+    return gameplay.daily_level_players_approx(gameplay.day_rounds(d.t.rounds, d.apps, d.t.levels, d.day))
 
 
 def gameplay_level_report_job(spark: SparkSession, base: str, day: dt.date | None = None,
@@ -388,7 +388,7 @@ def session_summary_job(spark: SparkSession, base: str, day: dt.date | None = No
 
 def level_win_rate_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     d = _Day(spark, base, day)
-    return gameplay.level_win_rate(d.frames()["facts"])
+    return gameplay.level_win_rate(gameplay.day_rounds(d.t.rounds, d.apps, d.t.levels, d.day))
 
 
 # --------------------------------------------------------------- activity
