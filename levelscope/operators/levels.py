@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from levelscope.functions.columns import content_label
-from levelscope.operators.relational import broadcast_if_small
+from levelscope.operators.relational import fits_broadcast
 
 GAMEPLAY = "gameplay"
 CHURN = "churn"
@@ -42,18 +42,19 @@ def enrich_levels(rounds: DataFrame, levels: DataFrame, variant: str = GAMEPLAY)
     ``room_order`` is the matched order, falling back to the round's own order.
     The content label uses only the matched order; ``variant`` chooses the
     label of orders at or below zero (NULL for gameplay, side content for
-    churn). The cleaned lookup is small and broadcast after a size check.
+    churn). The cleaned lookup is broadcast when the raw lookup passes the
+    size check: cleaning only removes rows, so the raw count bounds it.
     """
     if variant not in (GAMEPLAY, CHURN):
         raise ValueError(f"unknown variant {variant!r}")
-    lookup = broadcast_if_small(
-        clean_levels(levels).select(
-            F.col("application_cd").alias("_lk_app"),
-            F.col("room_name_key").alias("_lk_name"),
-            F.col("location_key").alias("_lk_loc"),
-            F.col("order_num").alias("_lk_order"),
-        )
+    lookup = clean_levels(levels).select(
+        F.col("application_cd").alias("_lk_app"),
+        F.col("room_name_key").alias("_lk_name"),
+        F.col("location_key").alias("_lk_loc"),
+        F.col("order_num").alias("_lk_order"),
     )
+    if fits_broadcast(levels):
+        lookup = F.broadcast(lookup)
     cond = (
         (F.col("application_cd") == F.col("_lk_app"))
         & (F.upper(F.col("room_stc.name")) == F.col("_lk_name"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+#: Size decisions already taken, per lookup frame and row limit. A job passes
+#: the same lookup frame to several steps; it is counted once.
+_DECIDED: weakref.WeakKeyDictionary[DataFrame, dict[int, bool]] = weakref.WeakKeyDictionary()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Marks a lookup for broadcast when it has at most ``max_rows`` rows.
 
@@ -22,8 +28,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (counting at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows (counting at most ``max_rows + 1``).
+
+    The answer is kept for as long as the frame object lives, so repeated
+    checks of one lookup frame within a job run one count.
+    """
+    decided = _DECIDED.setdefault(df, {})
+    if max_rows not in decided:
+        decided[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return decided[max_rows]
 
 
 def dedupe(df: DataFrame, key: str | Sequence[str] | None = None) -> DataFrame:

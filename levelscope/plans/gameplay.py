@@ -295,10 +295,14 @@ def attach_players_as_written(metrics: DataFrame, players: DataFrame) -> DataFra
 
 
 def gameplay_frames(rounds: DataFrame, activity: DataFrame, apps: DataFrame, levels: DataFrame,
-                    catalog: DataFrame, lo: dt.date, hi: dt.date | None = None) -> dict[str, DataFrame]:
-    """The intermediate frames of the report for ``lo .. hi``, keyed by name."""
+                    catalog: DataFrame, lo: dt.date, hi: dt.date | None = None,
+                    facts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The intermediate frames of the report for ``lo .. hi``, keyed by name.
+
+    ``facts`` may pass stored round facts to continue from.
+    """
     hi = hi or lo
-    facts = round_facts(rounds, apps, levels, lo, hi)
+    facts = facts if facts is not None else round_facts(rounds, apps, levels, lo, hi)
     sessions = daily_sessions(activity, apps, lo, hi)
     attached = rounds_in_sessions(facts, sessions)
     usage = item_usage(consumed_resources(activity, apps, lo, hi=hi), catalog)
@@ -314,9 +318,7 @@ def gameplay_report(rounds: DataFrame, activity: DataFrame, apps: DataFrame, lev
     as the previous one, and players are attached on seven keys with plain
     equality. ``facts`` may pass stored round facts to continue from.
     """
-    frames = gameplay_frames(rounds, activity, apps, levels, catalog, lo, hi)
-    if facts is not None:
-        frames["attached"] = rounds_in_sessions(facts, frames["sessions"])
+    frames = gameplay_frames(rounds, activity, apps, levels, catalog, lo, hi, facts)
     with_moment = round_moment(frames["attached"], frames["usage"], "next" if as_written else "previous")
     metrics = level_metrics(with_moment)
     players = daily_level_players(facts if facts is not None else day_rounds(rounds, apps, levels, lo, hi))

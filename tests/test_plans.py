@@ -33,3 +33,16 @@ def test_no_python_or_cartesian(spark, name):
     text = plan_text(getattr(jobs, f"{name}_job")(spark, str(data_root() / "sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name} plan contains {bad}"
+
+
+def test_size_check_marks_only_small_lookups(spark):
+    from levelscope.operators.relational import broadcast_if_small, fits_broadcast
+
+    lookup = spark.range(10)
+    assert fits_broadcast(lookup, max_rows=10) and not fits_broadcast(lookup, max_rows=9)
+    big = spark.range(100).toDF("id")
+    joined = spark.range(1000).join(broadcast_if_small(big, max_rows=50), "id")
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" not in plan.lower()
+    small = spark.range(1000).join(broadcast_if_small(spark.range(5), max_rows=50), "id")
+    assert "broadcast" in small._jdf.queryExecution().optimizedPlan().toString().lower()
