@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levelscope import config
@@ -142,6 +142,42 @@ def balance_by_segment(report: DataFrame) -> DataFrame:
     )
 
 
+def balance_flow_daily(report: DataFrame) -> DataFrame:
+    """Item inflow and outflow per day and item group, implied by consecutive balance snapshots.
+
+    An account's holding of a group on a day is the sum of that day's
+    entries for the group. Its change from the account's previous snapshot
+    with a quantity for the group (whatever the gap in days) is an inflow
+    when positive and an outflow when negative. Holdings without a quantity
+    are skipped; the first holding of an account and group has no change;
+    ``accounts`` counts the changes.
+
+    Rows are shuffled once, by account and group: the per-day sum and the
+    previous holding both run inside that partitioning, and one partition
+    key holds at most one row per snapshot day. Sums are taken as
+    ``decimal(38, 0)`` so that very large balances cannot overflow.
+    """
+    keys = ["account_id", "resource_group_name"]
+    held = (
+        report.select(*keys, "activity_dt", F.col("balance_qty").cast("decimal(38,0)").alias("_qty"))
+        .repartition(*keys)
+        .groupBy(*keys, "activity_dt")
+        .agg(F.sum("_qty").alias("_held"))
+        .where(F.col("_held").isNotNull())
+    )
+    previous = F.lag("_held").over(Window.partitionBy(*keys).orderBy("activity_dt"))
+    change = held.select("activity_dt", "resource_group_name", (F.col("_held") - previous).alias("_d")).where(
+        F.col("_d").isNotNull()
+    )
+    d = F.col("_d")
+    return change.groupBy("activity_dt", "resource_group_name").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.coalesce(F.sum(F.when(d > 0, d)), F.lit(0)).cast("bigint").alias("inflow_qty"),
+        F.coalesce(F.sum(F.when(d < 0, -d)), F.lit(0)).cast("bigint").alias("outflow_qty"),
+        F.sum(d).cast("bigint").alias("net_qty"),
+    )
+
+
 def top_hoarders(report: DataFrame, k: int = 10) -> DataFrame:
     """Per day and item group, the ``k`` accounts with the largest balance."""
     per_account = (

@@ -182,6 +182,10 @@ def balance_by_segment_job(spark: SparkSession, base: str, today: dt.date | None
     return balances.balance_by_segment(balance_report_job(spark, base, today))
 
 
+def balance_flow_daily_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
+    return balances.balance_flow_daily(balance_report_job(spark, base, today))
+
+
 def top_hoarders_job(spark: SparkSession, base: str, today: dt.date | None = None, k: int = 10) -> DataFrame:
     return balances.top_hoarders(balance_report_job(spark, base, today), k)
 
