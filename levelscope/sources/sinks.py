@@ -60,7 +60,7 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, name: str | N
 
     Returns the stored table as read back.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.hint("rebalance").write.mode("overwrite").format(fmt).save(path)
     if name is not None:
         register_table(spark, name, path, df.schema, fmt=fmt)
         spark.catalog.refreshTable(name)
@@ -85,7 +85,10 @@ def replace_dates(spark: SparkSession, df: DataFrame, name: str, path: str, part
     row are cleared. Partition columns come last in the stored layout.
     """
     wanted = sorted(set(dates))
-    rows = df.where(F.col(part_col).isin(wanted))
+    # Rebalanced by the partition column: adaptive execution merges small
+    # partitions and splits large ones, so each date gets a few well-sized
+    # files instead of one file per task.
+    rows = df.where(F.col(part_col).isin(wanted)).hint("rebalance", part_col)
     seen = Observation(f"dates-{uuid.uuid4().hex[:8]}")
     (
         rows.observe(seen, F.collect_set(F.col(part_col)).alias("written"))

@@ -71,3 +71,17 @@ def test_resume_after_stop_gives_same_table(spark):
     assert sum(len(c) for c in built) == 4  # the six finished dates were not redone
     again = sinks.write_dates_resumable(spark, build, name2, path2, "d", dates, 3)
     assert sorted((r.v, r.d) for r in again.collect()) == clean
+
+
+def test_each_date_is_written_as_few_files_not_one_per_task(spark):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        name, path = table(spark)
+        df = spark.createDataFrame([(i, jan(1 + i % 3)) for i in range(600)], SCHEMA).repartition(24)
+        sinks.replace_dates(spark, df, name, path, "d", [jan(1), jan(2), jan(3)])
+        files = spark.table(name).inputFiles()
+        assert len(files) == 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(rows_of(spark, name)) == 600
