@@ -378,6 +378,13 @@ def gameplay_backfill_job(spark: SparkSession, base: str, first: dt.date | None
     )
 
 
+def attributed_item_uses_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    """Item uses inside a round's level or just before it, one row per round and use."""
+    d = _Day(spark, base, day)
+    f = d.frames()
+    return gameplay.attributed_uses(f["attached"], f["usage"])
+
+
 def item_use_by_level_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     d = _Day(spark, base, day)
     f = d.frames()
