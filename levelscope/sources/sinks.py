@@ -54,6 +54,16 @@ def _recover(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def named_stage(df: DataFrame, name: str) -> DataFrame:
+    """Exposes a step to later SQL as a temporary view, replacing one of the same name.
+
+    Returns the view, so that SQL text and DataFrame code can continue from
+    the same step. The view is a plan, not a copy: nothing is computed here.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, name: str | None = None,
                     fmt: str = "parquet") -> DataFrame:
     """Replaces the data and the schema stored at ``path``, then registers it.
