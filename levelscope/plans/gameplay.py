@@ -338,14 +338,21 @@ def item_use_by_level(attributed: DataFrame) -> DataFrame:
     )
 
 
-def session_summary(sessions: DataFrame, attached: DataFrame, usage: DataFrame,
+def session_summary(sessions: DataFrame, rounds: DataFrame, usage: DataFrame,
                     bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """One row per session: attached rounds, wins, playing minutes and items used inside it.
 
+    ``rounds`` are round facts or :func:`day_rounds` (repeated rounds count
+    once). Rounds attach to a session as in :func:`rounds_in_sessions`
+    (account, session id, date and upper-cased family); they are summed per
+    those keys first, so only one row per session meets the sessions.
     Item uses are matched to sessions of the same account and app by a
     time-bucketed range join over the session span, ends included.
     """
-    per_round = attached.groupBy(F.col("session_uuid").alias("_r_session")).agg(
+    per_round = dedupe(rounds, "round_uuid").groupBy(
+        F.col("account_id").alias("_r_account"), F.col("session_uuid").alias("_r_session"),
+        F.col("round_start_dt").alias("_r_dt"), family_key("application_family_name").alias("_r_family"),
+    ).agg(
         F.count(F.lit(1)).alias("rounds"),
         F.count_if(F.col("round_result_cd") == "win").alias("wins"),
         F.sum("round_duration_min").alias("play_minutes"),
@@ -368,8 +375,13 @@ def session_summary(sessions: DataFrame, attached: DataFrame, usage: DataFrame,
         "inner",
     ).where(F.col("operation_moment").between(F.col("_x_start"), F.col("_x_end")))
     items = matched.groupBy(F.col("_x_session").alias("_i_session")).agg(F.count(F.lit(1)).alias("items_used"))
+    attach = (
+        (F.col("account_id") == F.col("_r_account")) & (F.col("session_uuid") == F.col("_r_session"))
+        & (F.col("session_dt") == F.col("_r_dt"))
+        & (family_key("application_family_name") == F.col("_r_family"))
+    )
     out = (
-        sessions.join(per_round, sessions.session_uuid == per_round._r_session, "left")
+        sessions.join(per_round, attach, "left")
         .join(items, sessions.session_uuid == items._i_session, "left")
     )
     return out.select(

@@ -393,8 +393,10 @@ def item_use_by_level_job(spark: SparkSession, base: str, day: dt.date | None =
 
 def session_summary_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     d = _Day(spark, base, day)
-    f = d.frames()
-    return gameplay.session_summary(f["sessions"], f["attached"], f["usage"])
+    sessions = gameplay.daily_sessions(d.t.game_activity, d.apps, d.day)
+    rounds = gameplay.day_rounds(d.t.rounds, d.apps, d.t.levels, d.day)
+    usage = items.item_usage(items.consumed_resources(d.t.game_activity, d.apps, d.day), d.catalog)
+    return gameplay.session_summary(sessions, rounds, usage)
 
 
 def level_win_rate_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
