@@ -317,7 +317,7 @@ def previous_round_as_written_job(spark: SparkSession, base: str, day: dt.date |
 
 def daily_sessions_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     d = _Day(spark, base, day)
-    return d.frames()["sessions"].drop("application_cd")
+    return gameplay.daily_sessions(d.t.game_activity, d.apps, d.day).drop("application_cd")
 
 
 def rounds_in_sessions_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
