@@ -27,7 +27,8 @@ def test_churn_plan(spark):
 
 @pytest.mark.parametrize("name", [
     "churn_flag", "balance_report", "item_usage", "round_moment", "gameplay_level_report_as_written",
-    "session_summary", "dau_by_app", "top_accounts_by_rounds", "item_flow_daily",
+    "session_summary", "dau_by_app", "top_accounts_by_rounds", "item_flow_daily", "retention_by_cohort",
+    "level_funnel", "payer_conversion", "balance_flow_daily", "attributed_item_uses", "level_win_rate",
 ])
 def test_no_python_or_cartesian(spark, name):
     text = plan_text(getattr(jobs, f"{name}_job")(spark, str(data_root() / "sf0.001")))
@@ -46,3 +47,17 @@ def test_size_check_marks_only_small_lookups(spark):
     assert "broadcast" not in plan.lower()
     small = spark.range(1000).join(broadcast_if_small(spark.range(5), max_rows=50), "id")
     assert "broadcast" in small._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_history_queries_read_only_the_columns_they_use(spark):
+    text = plan_text(jobs.retention_by_cohort_job(spark, str(data_root() / "sf0.001")))
+    read = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert read == "struct<application_cd:int,round_start_dt:date,account_id:bigint>"
+    assert "LessThanOrEqual(round_start_dt" in text
+
+
+def test_conversion_shuffles_snapshots_once(spark):
+    text = plan_text(jobs.payer_conversion_job(spark, str(data_root() / "sf0.001")))
+    shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert len(shuffles) == 2
+    assert sum("account_id" in line for line in shuffles) == 1
