@@ -37,6 +37,9 @@ from levelscope.operators.relational import dedupe
 
 LEVEL_KEY = ["application_cd", "level_name", "level_location"]
 
+#: Target size of one account bucket of the difficulty fit, in (account, level) pairs.
+PAIRS_PER_BUCKET = 4_000_000
+
 
 def difficulty_pairs(rounds: DataFrame) -> DataFrame:
     """Won and lost rounds reduced to (account, level) pairs with round and win counts."""
@@ -73,7 +76,9 @@ def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter:
     convex, so the fixed point is the unique minimiser.
 
     Layout: the (account, level) pairs and each iteration's skills are stored
-    as tables bucketed by account with the same bucket count, so the skill
+    as tables bucketed by account with the same bucket count (about
+    ``PAIRS_PER_BUCKET`` pairs per bucket, counted while the pairs are
+    staged, so small fits do not write thousands of tiny files), so the skill
     join and the per-account sums need no shuffle at all; the pairs never
     move after they are stored. Difficulties have one row per level (bounded
     by the game's level set, not by the data) and are broadcast after a size
@@ -90,12 +95,13 @@ def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter:
 
     folder = work_path(spark, "difficulty_fit")
     prefix = f"difficulty_{uuid.uuid4().hex[:10]}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 1
 
-    def store(df: DataFrame, name: str, by_account: bool = False) -> tuple[DataFrame, float]:
-        """Writes ``df`` and returns it read back, with its largest ``_step`` seen during the write."""
+    def store(df: DataFrame, name: str, by_account: bool = False) -> tuple[DataFrame, float, int]:
+        """Writes ``df`` and returns it read back, with its largest ``_step`` and row count seen in the write."""
         seen = Observation(f"{prefix}_{name}")
-        writer = df.observe(seen, F.max("_step").alias("step")).drop("_step").write.mode("overwrite")
+        observed = df.observe(seen, F.max("_step").alias("step"), F.count(F.lit(1)).alias("rows"))
+        writer = observed.drop("_step").write.mode("overwrite")
         if by_account:
             table = f"{prefix}_{name}"
             writer.bucketBy(buckets, "account_id").sortBy("account_id").option(
@@ -104,21 +110,26 @@ def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter:
         else:
             writer.parquet(f"{folder}/{name}")
             stored = spark.read.parquet(f"{folder}/{name}")
-        return stored, seen.get.get("step") or 0.0
+        metrics = seen.get
+        return stored, metrics.get("step") or 0.0, metrics.get("rows") or 0
 
     pairs = difficulty_pairs(rounds)
-    level_stats = pairs.groupBy(*LEVEL_KEY).agg(
-        F.sum("rounds").cast("bigint").alias("rounds"), F.sum("wins").cast("bigint").alias("wins")
-    )
     zero = F.lit(0.0).alias("_step")
-    by_account, _ = store(pairs.select(
+    staged, _, n_pairs = store(pairs.select(
         "account_id", *LEVEL_KEY, F.col("rounds").cast("double").alias("n"),
         F.col("wins").cast("double").alias("w"), zero,
-    ), "pairs", by_account=True)
-    skills, _ = store(by_account.groupBy("account_id").agg(F.max(F.lit(0.0)).alias("skill"),
+    ), "pairs_staged")
+    # Buckets of about PAIRS_PER_BUCKET pairs, at most one per shuffle partition.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, min(parts, -(-n_pairs // PAIRS_PER_BUCKET)))
+    by_account, _, _ = store(staged.withColumn("_step", zero), "pairs", by_account=True)
+    level_stats = by_account.groupBy(*LEVEL_KEY).agg(
+        F.sum("n").cast("bigint").alias("rounds"), F.sum("w").cast("bigint").alias("wins")
+    )
+    skills, _, _ = store(by_account.groupBy("account_id").agg(F.max(F.lit(0.0)).alias("skill"),
                                                            F.max(F.lit(0.0)).alias("_step")),
                       "skills_1", by_account=True)
-    difficulty, _ = store(level_stats.select(*LEVEL_KEY, F.lit(0.0).alias("difficulty"), zero), "difficulty_1")
+    difficulty, _, _ = store(level_stats.select(*LEVEL_KEY, F.lit(0.0).alias("difficulty"), zero), "difficulty_1")
     small = fits_broadcast(difficulty)
 
     def joined(s: DataFrame, b: DataFrame) -> DataFrame:
@@ -132,7 +143,7 @@ def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter:
             F.max("skill").alias("skill"), F.sum(F.col("_np") - F.col("w")).alias("_g"), F.sum("_h").alias("_hs")
         )
         skill_move = _newton_step("skill", F.col("_g"), F.col("_hs"), relax)
-        skills, skill_step = store(skill_sums.select("account_id", (F.col("skill") - skill_move).alias("skill"),
+        skills, skill_step, _ = store(skill_sums.select("account_id", (F.col("skill") - skill_move).alias("skill"),
                                                      F.abs(skill_move).alias("_step")),
                                     f"skills_{k % 2}", by_account=True)
         level_sums = joined(skills, difficulty).groupBy(*LEVEL_KEY).agg(
@@ -140,7 +151,7 @@ def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter:
             F.sum("_h").alias("_hs"),
         )
         level_move = _newton_step("difficulty", F.col("_g"), F.col("_hs"), relax)
-        difficulty, level_step = store(
+        difficulty, level_step, _ = store(
             level_sums.select(*LEVEL_KEY, (F.col("difficulty") - level_move).alias("difficulty"),
                               F.abs(level_move).alias("_step")), f"difficulty_{k % 2}",
         )
