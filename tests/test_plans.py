@@ -61,3 +61,10 @@ def test_conversion_shuffles_snapshots_once(spark):
     shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     assert len(shuffles) == 2
     assert sum("account_id" in line for line in shuffles) == 1
+
+
+def test_balance_flow_shuffles_holdings_once(spark):
+    text = plan_text(jobs.balance_flow_daily_job(spark, str(data_root() / "sf0.001")))
+    shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert sum("resource_group_name" in line and "account_id" in line for line in shuffles) == 1
+    assert len(shuffles) == 4
