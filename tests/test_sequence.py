@@ -56,3 +56,33 @@ def test_copies_count_once(spark):
     a = [(r.u, r._position, r._prev, r._next) for r in got.collect()]
     assert len(a) == unique.count()
     assert {x[0]: x[1:] for x in a} == {r.u: (r.pos, r.prev, r.next) for r in ref.collect()}
+
+
+def test_one_busy_player_day_is_spread_over_several_tasks(spark):
+    # As at scale: partitions are not merged and the rows are too large to broadcast.
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        base = dt.datetime(2024, 1, 1, 8, 0)
+        # A made-up bot: one account playing a round every 20 seconds for ten hours.
+        rows = [(1, "s", base + dt.timedelta(seconds=20 * i), None, f"u{i:05d}") for i in range(1800)]
+        df = spark.createDataFrame(rows, "account_id long, session string, ts timestamp_ntz, "
+                                         "te timestamp_ntz, u string")
+        got = order_in_groups(df, ["account_id"], "session", "ts", "u", ["ts", "te"], minutes=5)
+        placed = got.select("_position", F.spark_partition_id().alias("task")).collect()
+        tasks = len({r.task for r in placed})
+        positions = sorted(r._position for r in placed)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert tasks > 1
+    assert positions == list(range(1, 1801))
