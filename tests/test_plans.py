@@ -68,3 +68,10 @@ def test_balance_flow_shuffles_holdings_once(spark):
     shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     assert sum("resource_group_name" in line and "account_id" in line for line in shuffles) == 1
     assert len(shuffles) == 4
+
+
+def test_top_accounts_limit_each_task_before_the_shuffle(spark):
+    text = plan_text(jobs.top_accounts_by_rounds_job(spark, str(data_root() / "sf0.001")))
+    limits = [line for line in text.splitlines() if line.startswith("Arguments: [round_start_dt")]
+    assert any(line.endswith("10, Partial") for line in limits)
+    assert any(line.endswith("10, Final") for line in limits)
