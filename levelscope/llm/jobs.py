@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelscope.llm import exact_dedup, language_id, mixing, token_files, toxicity
+from levelscope.llm import decontamination, exact_dedup, language_id, mixing, token_files, toxicity
 from levelscope.session import work_path
 from levelscope.sources.tables import table_path
 
@@ -58,3 +58,8 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), _held_out(4, 2)
     model = language_id.train(docs.where(~held_out))
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items are found in which documents."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
