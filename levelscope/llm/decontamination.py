@@ -21,37 +21,18 @@ reported once; empty tables give no rows. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levelscope.llm.shingles import with_shingles
 from levelscope.llm.storage import stored
 from levelscope.operators.relational import broadcast_if_small
 
-SHINGLE_WORDS = 5
 #: Fingerprints of 64 bits may differ in this many bits; texts 80 % alike differ in about 10.
 RADIUS = 15
 _BLOCK_BITS = 64 // (RADIUS + 1)
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, also where the optimizer copies the expression into filters."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _with_shingles(df: DataFrame) -> DataFrame:
-    """Adds ``shingles``, the hashes of every five words in a row of ``text``."""
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda word: word != "")
-
-    def shingles(hashes: Column) -> Column:
-        starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (SHINGLE_WORDS - 1), F.lit(0)))
-        return F.transform(starts, lambda first, i: F.xxhash64(
-            first, *[F.get(hashes, i + k) for k in range(1, SHINGLE_WORDS)]))
-
-    return df.withColumn("shingles", _bound(F.transform(words, lambda word: F.xxhash64(word)), shingles))
-
-
 def _fingerprint(shingles: str) -> Column:
     """SimHash: bit ``b`` is set if more than half of the shingles' hashes have it."""
     return F.expr(f"""aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
@@ -67,7 +48,7 @@ def _blocks(fingerprint: str) -> Column:
 
 def _searched_items(items: DataFrame) -> DataFrame:
     """Items with their shingles, shingle weights, size and fingerprint."""
-    rows = stored(_with_shingles(items.select("item_id", "text")).drop("text"), "item-shingles")
+    rows = stored(with_shingles(items.select("item_id", "text")).drop("text"), "item-shingles")
     rows = rows.where(F.size("shingles") > 0).select(
         "item_id", "shingles", F.size("shingles").alias("size"), _fingerprint("shingles").alias("item_print"))
     # A shingle that several items share says less about each of them.
@@ -89,7 +70,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_similarity: float = 0.8)
     # Where an item's shingle stands in a document, the item's window would start so many shingles earlier.
     places = items.select("size", F.posexplode("shingles").alias("item_at", "shingle")).distinct()
     found = (
-        _with_shingles(texts).select("doc_id", "text_key", F.posexplode_outer("shingles").alias("at", "shingle"))
+        with_shingles(texts).select("doc_id", "text_key", F.posexplode_outer("shingles").alias("at", "shingle"))
         .join(broadcast_if_small(places), "shingle")
         .select("doc_id", "text_key", F.greatest(F.lit(0), F.col("at") - F.col("item_at")).alias("start"), "size")
         .distinct()
@@ -98,7 +79,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_similarity: float = 0.8)
 
     holders = found.select("doc_id", "text_key").distinct()
     windows = (
-        _with_shingles(texts.join(broadcast_if_small(holders), ["doc_id", "text_key"], "left_semi"))
+        with_shingles(texts.join(broadcast_if_small(holders), ["doc_id", "text_key"], "left_semi"))
         .drop("text").join(found, ["doc_id", "text_key"])
         .select("doc_id", "start", "size", F.slice("shingles", F.col("start") + 1, F.col("size")).alias("window"))
     )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelscope.llm import decontamination, exact_dedup, language_id, mixing, token_files, toxicity
+from levelscope.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, token_files, toxicity
 from levelscope.session import work_path
 from levelscope.sources.tables import table_path
 
@@ -63,3 +63,8 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items are found in which documents."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the class of near duplicates it belongs to."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
