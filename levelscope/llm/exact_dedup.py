@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from levelscope.llm.chunk_digests import chunk_digest, verified_digest_bytes
 from levelscope.llm.storage import stored
 
 #: Characters that do not count when texts are compared: space and ASCII 9 to 13.
@@ -48,8 +49,9 @@ def chunks(data: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)], strict=True)]
 
 
-def _digest(chunk: bytes, size: int) -> bytes:
-    return hashlib.blake2b(chunk, digest_size=size).digest()
+def _counted(text: str) -> bytes:
+    """The part of a text that counts, in UTF-8."""
+    return text.encode().translate(None, IGNORED)
 
 
 def _recipes(docs: DataFrame, digest_bytes: int) -> DataFrame:
@@ -58,40 +60,23 @@ def _recipes(docs: DataFrame, digest_bytes: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
-            data = [t.encode().translate(None, IGNORED) for t in texts]
+            data = [_counted(t) for t in texts]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], pa.array(map(len, texts), pa.int64()),
                 pa.array([hashlib.sha256(d).hexdigest() for d in data], pa.string()),
-                pa.array([b"".join(_digest(c, digest_bytes) for c in chunks(d)) for d in data], pa.binary()),
+                pa.array([b"".join(chunk_digest(c, digest_bytes) for c in chunks(d)) for d in data], pa.binary()),
             ], names=["doc_id", "n_code_points", "text_sha256", "recipe"])
 
     return docs.mapInArrow(rows, "doc_id long, n_code_points long, text_sha256 string, recipe binary")
 
 
-def _shared_digests(docs: DataFrame, digest_bytes: int) -> DataFrame:
-    """Digests that stand for more than one chunk, found by comparing the chunks' bytes."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {c for t in batch["text"].to_pylist() if t for c in chunks(t.encode().translate(None, IGNORED))}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_digest(c, digest_bytes) for c in found], pa.binary()), pa.array(found, pa.binary())],
-                names=["digest", "chunk"])
-
-    distinct = docs.mapInArrow(rows, "digest binary, chunk binary").distinct()
-    return distinct.groupBy("digest").count().where("count > 1")
-
-
 def find_copies(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     ``keep_id`` is the document that stays of those with an equal text.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    while not _shared_digests(docs, digest_bytes).isEmpty():
-        if digest_bytes == 64:
-            raise ValueError("two different chunks share a 64-byte digest")
-        digest_bytes = min(64, digest_bytes * 2)
+    digest_bytes = verified_digest_bytes(docs, lambda text: chunks(_counted(text)), digest_bytes)
     recipes = stored(_recipes(docs, digest_bytes), "recipes")
     groups = stored(
         recipes.groupBy("recipe")

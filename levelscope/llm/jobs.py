@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelscope.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, token_files, toxicity
+from levelscope.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, near_dedup, token_files, toxicity
 from levelscope.session import work_path
 from levelscope.sources.tables import table_path
 
@@ -68,3 +68,8 @@ def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the class of near duplicates it belongs to."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the passages of several lines that an earlier document has."""
+    return line_dedup.remove_repeated_passages(_table(spark, folder, "documents"))

@@ -186,3 +186,9 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     found = docs.select("doc_id").join(sketched.select("doc_id", "sequence"), "doc_id", "left")
     return found.join(classes, "sequence", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id")).distinct()
+
+
+def without_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """One document of each class, with all its columns: the one with the least ``doc_id``."""
+    copies = stored(near_duplicates(docs, least).where("doc_id != class_id").select("doc_id"), "near-copies")
+    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)

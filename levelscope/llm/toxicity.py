@@ -194,6 +194,18 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         rows, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, least_score: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, that score below ``least_score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = shared.value.scores([t or "" for t in batch["text"].to_pylist()])
+            yield batch.filter(pa.array(scores < least_score))
+
+    return docs.mapInArrow(rows, docs.schema)
+
+
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that have a toxicity label, as ``train`` takes them."""
     labels = labels.where("toxic is not null").select("doc_id", "toxic")
