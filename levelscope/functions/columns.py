@@ -157,5 +157,5 @@ def text_date(text: str | Column) -> Column:
     """
     t = col_or(text)
     head = F.substring(t, 1, 10)
-    well_formed = t.rlike(r"^\d{4}-\d{2}-\d{2}([ T].*)?$")
+    well_formed = t.rlike(r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$")
     return F.when(well_formed, head.try_cast("date"))

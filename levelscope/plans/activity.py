@@ -35,9 +35,14 @@ def dau_by_app(rounds: DataFrame) -> DataFrame:
 
 
 def dau_by_app_approx(rounds: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rounds and approximate players (HyperLogLog++) per date, app and market."""
-    return rounds.groupBy("round_start_dt", "application_cd", "market_cd").agg(
-        F.count_distinct("round_uuid").alias("rounds"),
+    """Exact rounds and approximate players (HyperLogLog++) per date, app and market.
+
+    Repeated rounds go first; an exact distinct count beside the sketch would
+    make Spark keep one sketch per round.
+    """
+    keys = ["round_start_dt", "application_cd", "market_cd"]
+    return dedupe(rounds.select(*keys, "account_id", "round_uuid"), "round_uuid").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rounds"),
         F.approx_count_distinct("account_id", rsd).alias("players_approx"),
     )
 
@@ -96,11 +101,12 @@ def newest_arrival(rounds: DataFrame, activity: DataFrame) -> dt.datetime | None
 
 def run_dates_needing_rerun(spark: SparkSession, rounds: DataFrame, activity: DataFrame, log_path: str,
                             default_watermark: dt.datetime) -> DataFrame:
-    """Stale dates since the last recorded watermark; then records the new watermark.
+    """Stale dates since the last recorded watermark.
 
     The watermark log is an append-only Parquet folder; each run reads its
-    newest entry (``default_watermark`` when empty) and, once the result is
-    stored next to the log, appends the newest arrival time it saw.
+    newest entry (``default_watermark`` when empty) and notes the newest arrival
+    it saw next to the log. :func:`record_rerun` makes that the new watermark;
+    until then, further runs list the same dates again.
     """
     schema = "watermark timestamp_ntz, recorded_at timestamp_ntz"
     try:
@@ -113,11 +119,20 @@ def run_dates_needing_rerun(spark: SparkSession, rounds: DataFrame, activity: Da
     result_path = f"{log_path.rstrip('/')}_result"
     dates_needing_rerun(rounds, activity, watermark).write.mode("overwrite").parquet(result_path)
     newest = newest_arrival(rounds, activity)
-    if newest is not None and newest > watermark:
-        spark.createDataFrame([(newest, dt.datetime.now())], schema).write.mode("append").parquet(log_path)
+    seen = max(newest, watermark) if newest is not None else watermark
+    spark.createDataFrame([(seen, dt.datetime.now())], schema).write.mode("overwrite").parquet(_seen_path(log_path))
     return spark.read.parquet(result_path)
 
 
+def _seen_path(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}_seen"
+
+
+def record_rerun(spark: SparkSession, log_path: str) -> None:
+    """Moves the watermark to the newest arrival of the last listing, once its dates are rebuilt."""
+    spark.read.parquet(_seen_path(log_path)).write.mode("append").parquet(log_path)
+
+
 def round_duration_percentiles_approx(rounds: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of round duration (ms) per date and app."""
     unique = dedupe(

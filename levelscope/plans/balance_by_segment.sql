@@ -16,7 +16,7 @@ flat AS (
            country_stc.name AS country_name, max_level_cd,
            e."group".name AS group_name, e."group".type AS type, e."group".usage AS usage,
            e.balance AS balance,
-           CASE WHEN regexp_full_match(e.dateTime, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?')
+           CASE WHEN regexp_full_match(e.dateTime, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.][0-9]+)?)?)?')
                 THEN TRY_CAST(substr(e.dateTime, 1, 10) AS DATE) END AS balance_date
     FROM (SELECT *, unnest(balance_lst) AS e FROM el)
 ),

@@ -265,10 +265,14 @@ def daily_level_players(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*LEVEL_KEYS).agg(F.count_distinct("account_id").alias("daily_level_players"))
 
 
-def daily_level_players_approx(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct players per level key (HyperLogLog++, relative std. error ``rsd``)."""
+def daily_level_players_approx(facts: DataFrame, size_bits: int = 14) -> DataFrame:
+    """Approximate distinct players per level key (relative std. error below 1 % with 14 bits).
+
+    The sketch stays a short list while a level has few players, as most do.
+    """
     return facts.groupBy(*LEVEL_KEYS).agg(
-        F.approx_count_distinct("account_id", rsd).alias("daily_level_players_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("account_id").cast("bigint"), size_bits))
+        .alias("daily_level_players_approx")
     )
 
 

@@ -12,8 +12,10 @@ Defaults when no parameter is given:
   ``account_activity``;
 * multi-date jobs cover every date from the oldest round date to D.
 
-Stored tables go to a new folder under the cluster's shared checkpoint
-folder (see :mod:`levelscope.session`).
+A job given a ``table`` name stores under that table's fixed place in the
+warehouse, so later runs update it; without one it stores to a new folder
+under the shared checkpoint folder (see :mod:`levelscope.session`). A streaming
+job keeps its tables next to its ``checkpoint_path`` and so can be restarted.
 """
 
 from __future__ import annotations
@@ -25,11 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelscope.functions.columns import moves_bucket
+from levelscope.functions.dates import process_date
 from levelscope.operators import items
 from levelscope.operators.levels import CHURN, GAMEPLAY, clean_levels, enrich_levels
 from levelscope.operators.relational import dedupe
 from levelscope.plans import activity, balances, churn, gameplay, progression
 from levelscope.session import work_path
+from levelscope.sources import sinks
 from levelscope.sources.tables import Tables
 
 
@@ -51,8 +55,21 @@ def default_today(tables: Tables) -> dt.date:
     return tables.account_activity.agg(F.max("activity_dt")).first()[0]
 
 
-def _table_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+def _given_date(value: object, tables: Tables) -> dt.date:
+    """The run's date: ``'null'`` means yesterday, anything but a date fails, None is the last complete day of data."""
+    return default_process_date(tables) if value is None else process_date(value)
+
+
+def _place(spark: SparkSession, prefix: str, table: str | None, path: str | None) -> tuple[str, str]:
+    """Where a job stores its table and the table's name.
+
+    A table given by name alone lives at its own fixed place, so later runs
+    find and update it; without a name the run gets a table of its own.
+    """
+    name = table or f"{prefix}_{uuid.uuid4().hex[:10]}"
+    if path is None:
+        path = sinks.table_location(spark, name) if table else work_path(spark, prefix)
+    return path, name
 
 
 # ---------------------------------------------------------------- lookups
@@ -88,31 +105,31 @@ def round_moves_bucket_job(spark: SparkSession, base: str) -> DataFrame:
 
 def churn_rounds_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base)
-    return churn.churn_rounds(t.rounds, t.levels, day or default_process_date(t))
+    return churn.churn_rounds(t.rounds, t.levels, _given_date(day, t))
 
 
 def last_daily_round_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base)
-    return churn.last_daily_round(t.rounds, t.levels, day or default_process_date(t))
+    return churn.last_daily_round(t.rounds, t.levels, _given_date(day, t))
 
 
 def activity_gap_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base)
-    return churn.activity_gap(t.rounds, t.levels, day or default_process_date(t))
+    return churn.activity_gap(t.rounds, t.levels, _given_date(day, t))
 
 
 def churn_flag_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base)
-    return churn.churn_flag(t.rounds, t.levels, day or default_process_date(t))
+    return churn.churn_flag(t.rounds, t.levels, _given_date(day, t))
 
 
 def churn_d7_report_job(spark: SparkSession, base: str, day: dt.date | None = None,
                         table: str | None = None, path: str | None = None) -> DataFrame:
     """Computes the day-7 churn report, overwrites the stored table and registers it."""
     t = Tables(spark, base)
-    d = day or default_process_date(t)
+    d = _given_date(day, t)
     return churn.run_churn_report(
-        spark, t.rounds, t.levels, d, path or work_path(spark, "churn_d7"), table or _table_name("churn_d7")
+        spark, t.rounds, t.levels, d, *_place(spark, "churn_d7", table, path)
     )
 
 
@@ -124,7 +141,7 @@ def churn_d7_rate_job(spark: SparkSession, base: str, day: dt.date | None = None
 
 def level_churn_rate_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base)
-    d = day or default_process_date(t)
+    d = _given_date(day, t)
     return churn.level_churn_rate(churn.churn_d7_report(t.rounds, t.levels, d), d)
 
 
@@ -133,11 +150,10 @@ def churn_d7_history_job(spark: SparkSession, base: str, first: dt.date | None =
                          path: str | None = None) -> DataFrame:
     """Stores churn reports for every processing date ``first .. last`` (default: the whole history)."""
     t = Tables(spark, base)
-    hi = last or default_process_date(t)
+    hi = _given_date(last, t)
     lo = first or oldest_round_date(t)
     return churn.run_churn_history(
-        spark, t.rounds, t.levels, lo, hi, path or work_path(spark, "churn_d7_history"),
-        table or _table_name("churn_d7_history"),
+        spark, t.rounds, t.levels, lo, hi, *_place(spark, "churn_d7_history", table, path),
     )
 
 
@@ -201,7 +217,7 @@ def balance_daily_table_job(spark: SparkSession, base: str, today: dt.date | Non
     newest = default_today(t)
     return balances.run_balance_daily_table(
         spark, t.account_activity, t.blacklist, today or newest, newest,
-        path or work_path(spark, "balance_daily"), table or _table_name("balance_daily"),
+        *_place(spark, "balance_daily", table, path),
     )
 
 
@@ -226,12 +242,12 @@ def resource_catalog_job(spark: SparkSession, base: str) -> DataFrame:
 
 def consumed_resources_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base)
-    return items.consumed_resources(t.game_activity, items.game_scope(t.games), day or default_process_date(t))
+    return items.consumed_resources(t.game_activity, items.game_scope(t.games), _given_date(day, t))
 
 
 def item_usage_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
     t = Tables(spark, base)
-    consumed = items.consumed_resources(t.game_activity, items.game_scope(t.games), day or default_process_date(t))
+    consumed = items.consumed_resources(t.game_activity, items.game_scope(t.games), _given_date(day, t))
     return items.item_usage(consumed, items.catalog_from_resources(t.resources))
 
 
@@ -282,7 +298,7 @@ class _Day:
 
     def __init__(self, spark: SparkSession, base: str, day: dt.date | None):
         self.t = Tables(spark, base)
-        self.day = day or default_process_date(self.t)
+        self.day = _given_date(day, self.t)
         self.apps = items.game_scope(self.t.games)
         self.catalog = items.catalog_from_resources(self.t.resources)
 
@@ -294,12 +310,9 @@ class _Day:
 def round_facts_job(spark: SparkSession, base: str, day: dt.date | None = None, table: str | None = None,
                     path: str | None = None) -> DataFrame:
     """Stores the day's round facts as the gameplay job's intermediate table and registers it."""
-    from levelscope.sources import sinks
-
     d = _Day(spark, base, day)
     facts = gameplay.round_facts(d.t.rounds, d.apps, d.t.levels, d.day).select(*gameplay.FACT_COLUMNS)
-    return sinks.materialize(spark, facts, path or work_path(spark, "round_facts"),
-                             table or _table_name("round_facts"))
+    return sinks.materialize(spark, facts, *_place(spark, "round_facts", table, path))
 
 
 def previous_round_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
@@ -353,8 +366,8 @@ def gameplay_level_report_job(spark: SparkSession, base: str, day: dt.date | Non
     d = _Day(spark, base, day)
     return gameplay.run_gameplay_report(
         spark, d.t.rounds, d.t.game_activity, d.apps, d.t.levels, d.catalog, d.day,
-        path or work_path(spark, "gameplay_report"), table or _table_name("gameplay_report"),
-        work_path(spark, "round_facts"), _table_name("round_facts"),
+        *_place(spark, "gameplay_report", table, path),
+        *_place(spark, "round_facts", None, None),
     )
 
 
@@ -369,12 +382,12 @@ def gameplay_backfill_job(spark: SparkSession, base: str, first: dt.date | None
                           path: str | None = None) -> DataFrame:
     """Builds the report table for ``first .. last`` (default: every round date up to D)."""
     t = Tables(spark, base)
-    hi = last or default_process_date(t)
+    hi = _given_date(last, t)
     lo = first or oldest_round_date(t)
     return gameplay.run_gameplay_backfill(
         spark, t.rounds, t.game_activity, items.game_scope(t.games), t.levels,
         items.catalog_from_resources(t.resources), lo, hi,
-        path or work_path(spark, "gameplay_backfill"), table or _table_name("gameplay_backfill"),
+        *_place(spark, "gameplay_backfill", table, path),
     )
 
 
@@ -433,10 +446,19 @@ def dates_needing_rerun_job(spark: SparkSession, base: str, log_path: str | None
     t = Tables(spark, base)
     first_watermark = dt.datetime.combine(newest_round_date(t) + dt.timedelta(days=1), dt.time())
     return activity.run_dates_needing_rerun(
-        spark, t.rounds, t.game_activity, log_path or work_path(spark, "rerun_watermark"), first_watermark
+        spark, t.rounds, t.game_activity, log_path or _rerun_log(spark), first_watermark
     )
 
 
+def _rerun_log(spark: SparkSession) -> str:
+    return sinks.table_location(spark, "rerun_watermark")
+
+
+def record_rerun(spark: SparkSession, log_path: str | None = None) -> None:
+    """To be called once the listed dates' reports are rebuilt: the next listing then starts after them."""
+    activity.record_rerun(spark, log_path or _rerun_log(spark))
+
+
 # -------------------------------------------------------------- streaming
 
 
@@ -461,11 +483,10 @@ def churn_d7_streaming_job(spark: SparkSession, base: str, day: dt.date | None =
     from levelscope.streaming.sources import stream_table
 
     t = Tables(spark, base)
-    name = table or _table_name("churn_d7_stream")
-    path = work_path(spark, "churn_d7_stream")
-    run_churn_stream(spark, stream_table(spark, base, "rounds"), t.levels, day or default_process_date(t), name,
+    path, name = _stream_place(spark, "churn_d7_stream", table, checkpoint_path)
+    run_churn_stream(spark, stream_table(spark, base, "rounds"), t.levels, _given_date(day, t), name,
                      path, checkpoint_path or f"{path}_checkpoint")
-    return spark.table(name).select(*churn.REPORT_COLUMNS)
+    return spark.read.parquet(path).select(*churn.REPORT_COLUMNS)
 
 
 def gameplay_level_streaming_job(spark: SparkSession, base: str, table: str | None = None,
@@ -475,14 +496,18 @@ def gameplay_level_streaming_job(spark: SparkSession, base: str, table: str | No
     from levelscope.streaming.sources import stream_table
 
     t = Tables(spark, base)
-    name = table or _table_name("gameplay_stream")
-    path = work_path(spark, "gameplay_stream")
+    path, name = _stream_place(spark, "gameplay_stream", table, checkpoint_path)
     run_gameplay_stream(
         spark, stream_table(spark, base, "rounds"), stream_table(spark, base, "game_activity"),
         items.game_scope(t.games), t.levels, items.catalog_from_resources(t.resources), name, path,
         f"{path}_landing", checkpoint_path or f"{path}_checkpoint",
     )
-    return spark.table(name).select(*gameplay.REPORT_COLUMNS)
+    return spark.read.parquet(path).select(*gameplay.REPORT_COLUMNS)
+
+
+def _stream_place(spark: SparkSession, prefix: str, table: str | None, checkpoint_path: str | None) -> tuple[str, str]:
+    """A restarted stream finds what it stored: the table lies next to the given checkpoint."""
+    return _place(spark, prefix, table, f"{checkpoint_path.rstrip('/')}_table" if checkpoint_path else None)
 
 
 # ----------------------------------------------------------------- models
@@ -500,7 +525,7 @@ def churn_propensity_model_job(spark: SparkSession, base: str, day: dt.date | No
 
     t = Tables(spark, base)
     newest = newest_round_date(t)
-    return churn_propensity(t.rounds, day or default_process_date(t), newest)
+    return churn_propensity(t.rounds, _given_date(day, t), newest)
 
 
 # ------------------------------------------------------------ progression
@@ -509,13 +534,13 @@ def churn_propensity_model_job(spark: SparkSession, base: str, day: dt.date | No
 def retention_by_cohort_job(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
     """Cohort retention up to ``as_of`` (default: the day before the newest round date)."""
     t = Tables(spark, base)
-    return progression.retention_by_cohort(t.rounds, as_of or default_process_date(t))
+    return progression.retention_by_cohort(t.rounds, _given_date(as_of, t))
 
 
 def level_funnel_job(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
     """Level funnel up to ``as_of`` (default: the day before the newest round date)."""
     t = Tables(spark, base)
-    return progression.level_funnel(t.rounds, t.levels, as_of or default_process_date(t))
+    return progression.level_funnel(t.rounds, t.levels, _given_date(as_of, t))
 
 
 def payer_conversion_job(spark: SparkSession, base: str) -> DataFrame:

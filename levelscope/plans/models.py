@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from levelscope import config
 from levelscope.functions.columns import family_key
 from levelscope.operators.relational import dedupe
+from levelscope.session import work_path
+from levelscope.sources.sinks import materialize
 
 LEVEL_KEY = ["application_cd", "level_name", "level_location"]
 
@@ -91,7 +93,6 @@ def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter:
     from pyspark.sql import Observation
 
     from levelscope.operators.relational import fits_broadcast
-    from levelscope.session import work_path
 
     folder = work_path(spark, "difficulty_fit")
     prefix = f"difficulty_{uuid.uuid4().hex[:10]}"
@@ -161,9 +162,14 @@ def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter:
         if step > 2 * last_step:
             relax = 1.0
         last_step = step
+    else:
+        raise RuntimeError(f"the difficulty fit still moves by {last_step:g} after {max_iter} iterations")
     return difficulty.join(level_stats, LEVEL_KEY).select(*LEVEL_KEY, "difficulty", "rounds", "wins")
 
 
+#: A fit that needs more steps than this fails instead of returning unfinished weights.
+MAX_STEPS = 1000
+
 FEATURES = ["rounds", "wins", "losses", "quits", "levels", "max_order", "mean_minutes", "mean_moves_left",
             "payer", "attempts"]
 
@@ -182,7 +188,7 @@ def player_day_features(rounds: DataFrame, families=config.CHURN_FAMILIES) -> Da
         F.coalesce(F.avg(F.col("round_seconds_qty") / 60000.0), F.lit(0.0)).alias("mean_minutes"),
         F.coalesce(F.avg("round_moves_stc.remaining"), F.lit(0.0)).alias("mean_moves_left"),
         F.max(F.when(F.col("payer_ind") == 1, 1.0).otherwise(0.0)).alias("payer"),
-        F.coalesce(F.avg(F.least(F.col("attempt_num"), F.lit(config.ATTEMPT_CAP))), F.lit(0.0)).alias("attempts"),
+        F.coalesce(F.avg("attempt_num"), F.lit(0.0)).alias("attempts"),
     )
 
 
@@ -237,7 +243,9 @@ def churn_propensity(rounds: DataFrame, day: dt.date, newest: dt.date, holdout_d
     Returns one row per player-day of ``day`` with ``churn_probability`` and
     the model's held-out area under the ROC curve (``holdout_auc``).
     """
-    features = player_day_features(rounds)
+    # Scaling, fitting, testing and scoring all read the features, so they are stored once.
+    features = materialize(
+        rounds.sparkSession, player_day_features(rounds), work_path(rounds.sparkSession, "churn_features"))
     labelled = churn_labels(features, newest, threshold)
     split = newest - dt.timedelta(days=threshold + 1 + holdout_days)
     train = labelled.where(F.col("round_start_dt") <= F.lit(split))
@@ -245,11 +253,13 @@ def churn_propensity(rounds: DataFrame, day: dt.date, newest: dt.date, holdout_d
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="churned", regParam=0.01, maxIter=100),
+        LogisticRegression(featuresCol="features", labelCol="churned", regParam=0.01, maxIter=MAX_STEPS),
     ])
     model = pipeline.fit(train)
     prepare = PipelineModel(stages=model.stages[:-1])
     fitted = model.stages[-1]
+    if fitted.summary.totalIterations >= MAX_STEPS:
+        raise RuntimeError(f"the churn model has not converged after {MAX_STEPS} iterations")
     weights = F.array(*[F.lit(float(c)) for c in fitted.coefficients.toArray()])
 
     def score(df: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ WITH days AS (
     FROM account_activity GROUP BY 1, 2, 3
 ),
 firsts AS (
-    SELECT family, account_id, min(CASE WHEN paid = 1 THEN activity_dt END) AS first_pay
+    SELECT family, account_id, min(CASE WHEN paid = 1 THEN activity_dt END) AS first_pay,
+           min(activity_dt) AS first_seen
     FROM days GROUP BY 1, 2
 ),
 banded AS (
-    SELECT d.family, d.activity_dt, f.first_pay,
+    SELECT d.family, d.activity_dt, f.first_pay, f.first_seen,
            CASE WHEN d.lvl IS NULL THEN 'Others'
                 WHEN d.lvl <= 0 THEN 'No Level'
                 WHEN d.lvl <= 60 THEN 'Levels 1 - 60'
@@ -29,5 +30,5 @@ SELECT family, activity_dt, level_bucket_desc, count(*) AS active_non_payers,
        count(*) FILTER (WHERE first_pay = activity_dt) AS new_payers,
        CAST(count(*) FILTER (WHERE first_pay = activity_dt) AS DOUBLE) / count(*) AS conversion_rate
 FROM banded
-WHERE first_pay IS NULL OR first_pay >= activity_dt
+WHERE first_pay IS NULL OR (first_pay >= activity_dt AND first_pay > first_seen)
 GROUP BY 1, 2, 3

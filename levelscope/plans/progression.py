@@ -107,7 +107,8 @@ def payer_conversion(activity: DataFrame, edges: tuple[int, ...] = config.LEVEL_
     the first snapshot with ``payer_ind = 1``. On each date, the accounts
     active that day that had not paid before it are at risk
     (``active_non_payers``); ``new_payers`` made their first payment that
-    day. The band is that day's highest level reached.
+    day. An account that already pays in its first snapshot paid at an unknown
+    earlier time, so it is never at risk. The band is that day's highest level reached.
 
     Snapshots are shuffled once, by family and account: the per-day
     reduction of repeated snapshots and the per-account first payment date
@@ -126,9 +127,9 @@ def payer_conversion(activity: DataFrame, edges: tuple[int, ...] = config.LEVEL_
     )
     account = Window.partitionBy("family", "account_id")
     first_pay = F.min(F.when(F.col("_paid") == 1, F.col("activity_dt"))).over(account)
-    at_risk = days.withColumn("_first_pay", first_pay).where(
-        F.col("_first_pay").isNull() | (F.col("_first_pay") >= F.col("activity_dt"))
-    )
+    seen = days.withColumns({"_first_pay": first_pay, "_first_seen": F.min("activity_dt").over(account)})
+    at_risk = seen.where(F.col("_first_pay").isNull() | (
+        (F.col("_first_pay") >= F.col("activity_dt")) & (F.col("_first_pay") > F.col("_first_seen"))))
     return at_risk.groupBy("family", "activity_dt", level_band("_level", edges).alias("level_bucket_desc")).agg(
         F.count(F.lit(1)).alias("active_non_payers"),
         F.count_if(F.col("_first_pay") == F.col("activity_dt")).alias("new_payers"),

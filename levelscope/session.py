@@ -7,6 +7,7 @@ executor can reach and which survives the loss of any one machine.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,7 +52,7 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     local = tempfile.mkdtemp(prefix="levelscope-")
     spark.sparkContext.setCheckpointDir(local)

@@ -14,6 +14,7 @@ job that completed starts a new pass, so a rerun recomputes every date.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -34,7 +35,7 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
                    partition_cols: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Registers ``path`` as external table ``name`` unless it already exists.
 
-    An existing table whose schema or partitioning differs is re-registered
+    An existing table whose schema or location differs is re-registered
     (only the catalog entry is replaced; data is never dropped).
     """
     if spark.catalog.tableExists(name):
@@ -42,13 +43,27 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
         same_schema = [(f.name, f.dataType) for f in current.schema.fields] == [
             (f.name, f.dataType) for f in schema.fields
         ]
-        if same_schema:
+        if same_schema and _bare(table_location(spark, name)) == _bare(path):
             return
         spark.sql(f"DROP TABLE {_quote(name)}")
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({_ddl(schema)}) USING {fmt}{parts} LOCATION '{path}'")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where table ``name`` lies, or where it belongs in the warehouse if it does not exist yet."""
+    if spark.catalog.tableExists(name):
+        found = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").first()
+        if found is not None:
+            return found["data_type"]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.replace('.', '/')}"
+
+
+def _bare(path: str) -> str:
+    """A path to compare: a local one may or may not name its scheme."""
+    return re.sub("^file:/*", "/", path).rstrip("/")
+
+
 def _recover(spark: SparkSession, name: str) -> None:
     """Makes partitions written by path visible through the catalog table."""
     spark.catalog.recoverPartitions(name)

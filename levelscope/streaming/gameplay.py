@@ -66,8 +66,9 @@ def run_gameplay_stream(spark: SparkSession, rounds: DataFrame, activity: DataFr
             return
         all_rounds = _landed(spark, rounds_path, _with_batch(ROUNDS)).drop("_batch")
         all_sessions = _landed(spark, sessions_path, _with_batch(GAME_ACTIVITY)).drop("_batch")
-        report = gameplay_report(all_rounds, all_sessions, apps, levels, catalog, dates[0], dates[-1])
-        sinks.replace_dates(spark, report, table, table_path, "round_start_dt", _dates_between(dates))
+        for run in _runs(dates):
+            report = gameplay_report(all_rounds, all_sessions, apps, levels, catalog, run[0], run[-1])
+            sinks.replace_dates(spark, report, table, table_path, "round_start_dt", run)
 
     writer = envelope.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -81,7 +82,12 @@ def _with_batch(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("_batch", LongType(), True)])
 
 
-def _dates_between(dates: list[dt.date]) -> list[dt.date]:
-    """Every date from the first to the last touched date (all of them are recomputed)."""
-    first, last = dates[0], dates[-1]
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+def _runs(dates: list[dt.date]) -> list[list[dt.date]]:
+    """The touched dates as runs of days in a row; dates between the runs are left alone."""
+    runs: list[list[dt.date]] = []
+    for day in dates:
+        if runs and day - runs[-1][-1] == dt.timedelta(days=1):
+            runs[-1].append(day)
+        else:
+            runs.append([day])
+    return runs

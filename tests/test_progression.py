@@ -71,7 +71,7 @@ def test_payer_conversion_first_payment_and_at_risk(spark):
     rows = [
         snap(1, 1, 0), snap(1, 2, 1, family="GAME 1"), snap(1, 3, 1),       # converts on the 2nd
         snap(2, 1, 0), snap(2, 2, 0), snap(2, 2, 0),                         # never pays; a copy on the 2nd
-        snap(3, 1, 1, level=None), snap(3, 2, 0),                            # paid on the 1st, then not at risk
+        snap(3, 1, 1, level=None), snap(3, 2, 0),                            # already paying when first seen: no conversion
         snap(4, 2, 2, level=-1),                                             # payer code 2 is not a payment
         snap(5, 2, None, family="Mahjong", level=700),
     ]
@@ -80,7 +80,6 @@ def test_payer_conversion_first_payment_and_at_risk(spark):
            for r in progression.payer_conversion(df).collect()}
     assert got == {
         ("GAME 1", 1, "Levels 1 - 60"): (2, 0),
-        ("GAME 1", 1, "Others"): (1, 1),
         ("GAME 1", 2, "Levels 1 - 60"): (2, 1),
         ("GAME 1", 2, "No Level"): (1, 0),
         ("MAHJONG", 2, "Levels 501 - 1000"): (1, 0),
