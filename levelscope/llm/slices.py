@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 #: Characters per run.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 400_000
 
 
 def text_slices(texts: list[str]) -> Iterator[tuple[int, int]]:

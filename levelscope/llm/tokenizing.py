@@ -21,8 +21,8 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space between words."""
 
-    #: Words whose ids are kept per Python worker (about 200 MB); rarer ones are encoded each time.
-    KEPT_WORDS = 1_000_000
+    #: Words whose ids are kept per Python worker (about 120 MB); rarer ones are encoded each time.
+    KEPT_WORDS = 600_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -53,38 +53,52 @@ class ToxicityModel:
         known = self.weights != 0
         out = np.full(len(texts), self.bias)
         for first, last in text_slices(texts):
-            rows, slots = ngram_slots(texts[first:last], self.settings, known)
+            rows, slots = known_slots(texts[first:last], self.settings, known)
             out[first:last] += np.bincount(rows, self.weights[slots], minlength=last - first)
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def ngram_slots(texts: list[str], settings: ToxicitySettings, known: np.ndarray | None = None
-                ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (text, slot) pairs of the texts' n-grams, white space at both ends included.
-
-    With ``known``, only slots marked there are returned.
-    """
+def _hashed(texts: list[str], settings: ToxicitySettings) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """Where each text ends in all texts' characters, and for each n the slot of the n-gram at every place."""
     joined = [f" {text.lower()} " for text in texts]
     chars = np.frombuffer("".join(joined).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    ends = np.cumsum([len(text) for text in joined])
     shift = np.uint64(64 - settings.slot_bits)
-    found: list[np.ndarray] = []
+    found = []
     value = np.zeros(len(chars) + 1, np.uint64)
-    for n in range(1, max(settings.lengths) + 1):
-        if len(chars) < n:
-            break
+    for n in range(1, min(max(settings.lengths), len(chars)) + 1):
         value = value[: len(chars) - n + 1] * np.uint64(0x100000001B3) + chars[n - 1:] + np.uint64(1)
-        if n not in settings.lengths:
-            continue
-        slots = (value * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.uint32)
-        at = np.flatnonzero(known[slots]) if known is not None else np.arange(len(slots))
+        if n in settings.lengths:
+            found.append((n, (value * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int32)))
+    return np.cumsum([len(text) for text in joined]), found
+
+
+def known_slots(texts: list[str], settings: ToxicitySettings, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (text, slot) pairs of the texts' n-grams whose slots are marked in ``known``."""
+    ends, hashed = _hashed(texts, settings)
+    found = [np.empty(0, np.int64)]
+    for n, slots in hashed:
+        at = np.flatnonzero(known[slots])
         rows = np.searchsorted(ends, at, side="right")
         inside = at + n <= ends[rows]
         found.append(rows[inside] << settings.slot_bits | slots[at[inside]])
-    pairs = np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
+    pairs = np.unique(np.concatenate(found))
     return pairs >> settings.slot_bits, pairs & ((1 << settings.slot_bits) - 1)
 
 
+def add_counts(counts: np.ndarray, texts: list[str], labels: list[int], settings: ToxicitySettings) -> None:
+    """Adds to ``counts[label, slot]`` the number of texts that contain the slot's n-grams."""
+    ends, hashed = _hashed(texts, settings)
+    last_place = np.zeros(counts.shape[1], np.int32)
+    start = 0
+    for end, label in zip(ends.tolist(), labels, strict=True):
+        parts = [slots[start: max(start, end - n + 1)] for n, slots in hashed]
+        slots, start = np.concatenate(parts) if parts else np.empty(0, np.int32), end
+        # A slot counts at the last of its places in the text only.
+        places = np.arange(len(slots), dtype=np.int32)
+        last_place[slots] = places
+        counts[label, slots[last_place[slots] == places]] += 1
+
+
 def train(labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learns from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1)."""
     labelled = labelled.where("toxic in (0, 1)").select(
@@ -95,12 +109,10 @@ def train(labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings())
         found = np.zeros((2, size), np.int64)
         texts_of = np.zeros(2, np.int64)
         for batch in batches:
-            texts, toxic = batch["text"].to_pylist(), np.array(batch["toxic"].to_pylist())
+            texts, toxic = batch["text"].to_pylist(), batch["toxic"].to_pylist()
             texts_of += np.bincount(toxic, minlength=2)
             for first, last in text_slices(texts):
-                rows, slots = ngram_slots(texts[first:last], settings)
-                for label in (0, 1):
-                    found[label] += np.bincount(slots[toxic[first:last][rows] == label], minlength=size)
+                add_counts(found, texts[first:last], toxic[first:last], settings)
         used = np.flatnonzero(found.any(axis=0))
         yield pa.record_batch({"slot": np.append(used, -1), "clean": np.append(found[0, used], texts_of[0]),
                                "toxic": np.append(found[1, used], texts_of[1])})
@@ -132,7 +144,7 @@ def train(labelled: DataFrame, settings: ToxicitySettings = ToxicitySettings())
         for batch in batches:
             texts = batch["text"].to_pylist()
             for first, last in text_slices(texts):
-                rows, found = ngram_slots(texts[first:last], settings, known)
+                rows, found = known_slots(texts[first:last], settings, known)
                 cuts = np.searchsorted(rows, np.arange(1, last - first))
                 yield pa.record_batch({"toxic": batch["toxic"][first:last], "slots": pa.array(
                     [part.astype(np.int32) for part in np.split(found, cuts)], pa.list_(pa.int32()))})
