@@ -17,14 +17,21 @@ from levelscope.session import work_path
 from levelscope.sources.tables import table_path
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Documents can be long, so fewer of them than Spark's default go to a Python worker at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that a classifier trained on the ``labels`` table finds toxic."""
+    _small_batches(spark)
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     return toxicity.without_toxic(docs, toxicity.train(toxicity.with_labels(docs, labels)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
+    _small_batches(spark)
     return near_dedup.without_near_duplicates(docs)
 
 
@@ -40,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes the documents as compressed token ids and reports each one from the files."""
+    _small_batches(spark)
     path = work_path(spark, "token-corpus")
     token_files.write_corpus(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
     return token_files.read_documents(spark, path, with_ids=False)
