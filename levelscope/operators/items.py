@@ -6,8 +6,9 @@ Buy and use actions of the activity table say which items a player consumed;
 those items, matched against the catalog, are the item uses that the gameplay
 report attributes to rounds.
 
-Arrays are filtered inside the row (``F.filter``) before they are exploded,
-so actions that consume nothing never become rows.
+Action lists are cut inside the row to the actions and fields a step needs,
+before repeated sessions are dropped and before they are exploded, so neither
+the shuffle nor the rows carry the others.
 """
 
 from __future__ import annotations
@@ -130,15 +131,15 @@ def consumed_resources(activity: DataFrame, apps: DataFrame, day: dt.date | None
 
     ``day`` restricts to one activity date (or ``day .. hi``); ``None`` keeps every date.
     """
-    rows = scoped_activity(activity, apps, day, hi=hi)
     wanted = [a.upper() for a in actions]
     picked = F.filter("resource_action_lst", lambda e: F.upper(e.getField("action")).isin(wanted))
-    return rows.select("application_cd", "account_id", "activity_dt", F.explode(picked).alias("_e")).select(
-        "application_cd", "account_id", "activity_dt",
-        F.col("_e.action").alias("action"),
-        F.col("_e.dateTime").alias("operation_moment"),
-        _consumed(F.col("_e.actions")).alias("debited_resources"),
-    )
+    consuming = F.transform(picked, lambda e: F.struct(
+        e.getField("action").alias("action"),
+        e.getField("dateTime").alias("operation_moment"),
+        _consumed(e.getField("actions")).alias("debited_resources"),
+    ))
+    rows = scoped_activity(activity.withColumn("resource_action_lst", consuming), apps, day, hi=hi)
+    return rows.select("application_cd", "account_id", "activity_dt", F.inline("resource_action_lst"))
 
 
 def item_usage(consumed: DataFrame, catalog: DataFrame,
@@ -168,20 +169,20 @@ def item_usage(consumed: DataFrame, catalog: DataFrame,
 
 def item_flow_daily(activity: DataFrame) -> DataFrame:
     """Daily inflow (credits) and outflow (debits) per app, item and action, over all actions."""
-    rows = activity.select("application_cd", "account_id", "activity_dt", "session_uuid",
-                           "resource_action_lst").dropDuplicates(["session_uuid"])
-    elements = rows.select("application_cd", "account_id", "activity_dt",
-                           F.explode("resource_action_lst").alias("_e"))
-    lines = elements.select(
-        "application_cd", "account_id", "activity_dt",
-        F.upper(F.col("_e.action")).alias("action"),
-        F.explode(F.filter(F.col("_e.actions"), lambda x: x.getField("resourceId").isNotNull())).alias("_l"),
-    )
+    with_lines = F.filter("resource_action_lst", lambda e: e.getField("actions").isNotNull())
+    lines = F.flatten(F.transform(with_lines, lambda e: F.transform(
+        F.filter(e.getField("actions"), lambda x: x.getField("resourceId").isNotNull()),
+        lambda x: F.struct(
+            clean_code(x.getField("resourceId")).alias("resource_cd"),
+            F.upper(e.getField("action")).alias("action"),
+            x.getField("credits").alias("credits"),
+            x.getField("debits").alias("debits"),
+        ),
+    )))
     return (
-        lines.select(
-            "activity_dt", "application_cd", clean_code(F.col("_l.resourceId")).alias("resource_cd"), "action",
-            "account_id", F.col("_l.credits").alias("credits"), F.col("_l.debits").alias("debits"),
-        )
+        activity.select("application_cd", "account_id", "activity_dt", "session_uuid", lines.alias("_lines"))
+        .dropDuplicates(["session_uuid"])
+        .select("activity_dt", "application_cd", "account_id", F.inline("_lines"))
         .groupBy("activity_dt", "application_cd", "resource_cd", "action")
         .agg(
             F.sum("credits").cast("bigint").alias("inflow_qty"),

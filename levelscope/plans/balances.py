@@ -7,10 +7,10 @@ snapshot's own day becomes one report row with payer, VIP and progression
 segments. Nothing is aggregated.
 
 Plan shape: one scan of ``account_activity`` with the date filter pushed to
-Parquet, one shuffle to drop repeated snapshots, a broadcast anti join with
-the (size-checked) blacklist, and an ``explode`` of the balance list after
-its elements are filtered to the snapshot's day inside the array, so entries
-of other days are never materialised as rows.
+Parquet, balance lists cut to the snapshot's own day inside the row, one
+shuffle to drop repeated snapshots, a broadcast anti join with the
+(size-checked) blacklist, and an ``explode`` of what is left of the lists. So
+entries of other days are neither shuffled nor materialised as rows.
 """
 
 from __future__ import annotations
@@ -46,6 +46,12 @@ def blacklisted_accounts(blacklist: DataFrame, family: str = config.BLACKLIST_FA
     return blacklist.where(family_key("application_family") == F.lit(family.upper())).select("account_id").distinct()
 
 
+def with_same_day_entries(snapshots: DataFrame) -> DataFrame:
+    """Snapshots whose balance list keeps only the entries dated on the snapshot's own day."""
+    same_day = F.filter("balance_lst", lambda e: text_date(e.getField("dateTime")) == F.col("activity_dt"))
+    return snapshots.withColumn("balance_lst", same_day)
+
+
 def eligible_accounts(activity: DataFrame, blacklist: DataFrame, today: dt.date,
                       family: str = config.BALANCE_FAMILY, days: int = config.BALANCE_LOOKBACK_DAYS,
                       blacklist_family: str = config.BLACKLIST_FAMILY) -> DataFrame:
@@ -81,11 +87,9 @@ def flatten_balances(eligible: DataFrame) -> DataFrame:
     return exploded.select(*_flat_columns(F.col("_entry")))
 
 
-def same_day_balances(eligible: DataFrame) -> DataFrame:
-    """Balance entries dated on the snapshot's own day; the others are dropped inside the array."""
-    same_day = F.filter("balance_lst", lambda e: text_date(e.getField("dateTime")) == F.col("activity_dt"))
-    exploded = eligible.select("*", F.explode(same_day).alias("_entry"))
-    return exploded.select(*_flat_columns(F.col("_entry")))
+def same_day_balances(activity: DataFrame, blacklist: DataFrame, today: dt.date) -> DataFrame:
+    """Balance entries of eligible snapshots dated on the snapshot's own day."""
+    return flatten_balances(eligible_accounts(with_same_day_entries(activity), blacklist, today))
 
 
 def payer_segment(eligible: DataFrame, vip_at: int = config.VIP_THRESHOLD) -> DataFrame:
@@ -108,15 +112,14 @@ def balance_report(activity: DataFrame, blacklist: DataFrame, today: dt.date,
                    blacklist_family: str = config.BLACKLIST_FAMILY, vip_at: int = config.VIP_THRESHOLD,
                    edges: tuple[int, ...] = config.LEVEL_BAND_EDGES) -> DataFrame:
     """The 13-column balance report; one row per same-day balance entry."""
-    eligible = eligible_accounts(activity, blacklist, today, family, days, blacklist_family)
+    eligible = eligible_accounts(with_same_day_entries(activity), blacklist, today, family, days, blacklist_family)
     return report_from_snapshots(eligible, vip_at, edges)
 
 
 def report_from_snapshots(eligible: DataFrame, vip_at: int = config.VIP_THRESHOLD,
                           edges: tuple[int, ...] = config.LEVEL_BAND_EDGES) -> DataFrame:
-    """Report rows of already filtered, de-duplicated snapshots (shared with the streaming job)."""
-    same_day = F.filter("balance_lst", lambda e: text_date(e.getField("dateTime")) == F.col("activity_dt"))
-    exploded = eligible.select("*", F.explode(same_day).alias("_entry"))
+    """Report rows of de-duplicated snapshots with same-day entries only (shared with the streaming job)."""
+    exploded = eligible.select("*", F.explode("balance_lst").alias("_entry"))
     e = F.col("_entry")
     return exploded.select(
         "activity_dt", "account_id",
@@ -227,6 +230,6 @@ def run_balance_daily_table(spark: SparkSession, activity: DataFrame, blacklist:
     first = today - dt.timedelta(days=days)
     stored = sinks.write_dates_resumable(
         spark, build, table, path, "activity_dt", date_range(first, max(today, last_date)), chunk_size,
-        progress_path, on_chunk,
+        progress_path, on_chunk, run=f"today {today}, {days} days",
     )
     return stored.select(*REPORT_COLUMNS)

@@ -178,7 +178,8 @@ def flatten_balances_job(spark: SparkSession, base: str, today: dt.date | None =
 
 
 def same_day_balances_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:
-    return balances.same_day_balances(_eligible(spark, base, today))
+    t = Tables(spark, base)
+    return balances.same_day_balances(t.account_activity, t.blacklist, today or default_today(t))
 
 
 def payer_segment_job(spark: SparkSession, base: str, today: dt.date | None = None) -> DataFrame:

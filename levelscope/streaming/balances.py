@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from levelscope import config
 from levelscope.functions.columns import family_key
 from levelscope.operators.relational import broadcast_if_small
-from levelscope.plans.balances import REPORT_COLUMNS, SNAPSHOT_KEY, blacklisted_accounts, report_from_snapshots
+from levelscope.plans.balances import (
+    REPORT_COLUMNS, SNAPSHOT_KEY, blacklisted_accounts, report_from_snapshots, with_same_day_entries,
+)
 
 
 def balance_report_stream(snapshots: DataFrame, blacklist: DataFrame, today: dt.date,
                           family: str = config.BALANCE_FAMILY, days: int = config.BALANCE_LOOKBACK_DAYS,
                           blacklist_family: str = config.BLACKLIST_FAMILY) -> DataFrame:
     """The streaming report frame: window filter, cross-batch de-duplication, anti join, explode."""
-    recent = snapshots.where(
+    recent = with_same_day_entries(snapshots).where(
         (F.col("activity_dt") >= F.lit(today - dt.timedelta(days=days)))
         & (family_key("application_family_name") == F.lit(family.upper()))
     ).dropDuplicates(SNAPSHOT_KEY)

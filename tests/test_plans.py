@@ -75,3 +75,15 @@ def test_top_accounts_limit_each_task_before_the_shuffle(spark):
     limits = [line for line in text.splitlines() if line.startswith("Arguments: [round_start_dt")]
     assert any(line.endswith("10, Partial") for line in limits)
     assert any(line.endswith("10, Final") for line in limits)
+
+
+@pytest.mark.parametrize(("name", "column"), [
+    ("balance_report", "balance_lst"), ("same_day_balances", "balance_lst"), ("item_usage", "resource_action_lst"),
+    ("item_flow_daily", "resource_action_lst"),
+])
+def test_nested_lists_are_cut_before_repeats_are_dropped(spark, name, column):
+    plan = getattr(jobs, f"{name}_job")(spark, str(data_root() / "sf0.001"))._jdf.queryExecution().optimizedPlan()
+    lines = plan.toString().split("\n")
+    without_repeats = [i for i, line in enumerate(lines) if "Aggregate [" in line and "first(" in line]
+    cuts = [i for i, line in enumerate(lines) if f"filter({column}#" in line]
+    assert len(without_repeats) == 1 and cuts and min(cuts) > without_repeats[0]
