@@ -7,8 +7,9 @@ overwrite (other dates are untouched) and recomputed dates without rows are
 cleared with a static partition overwrite, so an empty result clears a date.
 
 Long jobs over many dates record finished dates in a progress log next to the
-table. A stopped job that is started again skips the dates it finished; a
-job that completed starts a new pass, so a rerun recomputes every date.
+table. A stopped job that is started again with the same parameters skips the
+dates it finished; a job that completed, or one with other parameters, starts a
+new pass, so it recomputes every date.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -150,20 +151,22 @@ class ProgressLog:
     """Finished dates of a resumable multi-date job, stored under ``path``.
 
     Each finished chunk appends one small Parquet file ``(pass_no, done_dt,
-    complete)``. The log is read and written through Spark, so it works on
+    complete, run)``; ``run`` names the parameters of the job. The log is read and written through Spark, so it works on
     any file system the cluster uses.
     """
 
-    SCHEMA = "pass_no int, done_dt date, complete boolean"
+    SCHEMA = "pass_no int, done_dt date, complete boolean, run string"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, run: str = ""):
         self.spark = spark
         self.path = path
+        self.run = run
 
-    def _rows(self) -> list[tuple[int, dt.date | None, bool]]:
+    def _newest_pass(self) -> list[Row]:
         try:
-            df = self.spark.read.schema(self.SCHEMA).parquet(self.path)
-            return [(r.pass_no, r.done_dt, r.complete) for r in df.collect()]
+            log = self.spark.read.schema(self.SCHEMA).parquet(self.path)
+            newest = log.agg(F.max("pass_no")).first()[0]
+            return log.where(F.col("pass_no") == newest).collect()
         except Exception as err:  # the log does not exist yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
@@ -171,18 +174,17 @@ class ProgressLog:
 
     def current_pass(self) -> tuple[int, set[dt.date]]:
         """The pass to work on and the dates it already finished."""
-        rows = self._rows()
+        rows = self._newest_pass()
         if not rows:
             return 1, set()
-        last = max(r[0] for r in rows)
-        if any(r[0] == last and r[2] for r in rows):
-            return last + 1, set()
-        return last, {r[1] for r in rows if r[0] == last and r[1] is not None}
+        if any(r.complete or r.run != self.run for r in rows):
+            return rows[0].pass_no + 1, set()
+        return rows[0].pass_no, {r.done_dt for r in rows}
 
     def record(self, pass_no: int, dates: Sequence[dt.date], complete: bool = False) -> None:
-        rows = [(pass_no, d, False) for d in dates]
+        rows = [(pass_no, d, False, self.run) for d in dates]
         if complete:
-            rows.append((pass_no, None, True))
+            rows.append((pass_no, None, True, self.run))
         self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -190,7 +192,7 @@ def write_dates_resumable(spark: SparkSession, build: Callable[[list[dt.date]],
                           part_col: str, dates: Sequence[dt.date], chunk_size: int = 31,
                           progress_path: str | None = None,
                           on_chunk: Callable[[list[dt.date]], None] | None = None,
-                          schema: StructType | None = None) -> DataFrame:
+                          schema: StructType | None = None, run: str = "") -> DataFrame:
     """Builds and stores a date-partitioned table chunk by chunk, resumably.
 
     ``build(chunk)`` returns the rows of the dates in ``chunk``; each chunk is
@@ -198,9 +200,11 @@ def write_dates_resumable(spark: SparkSession, build: Callable[[list[dt.date]],
     stored its dates are recorded, so a restart skips them. ``on_chunk`` is
     called after each stored chunk (used by tests to simulate a stop).
     ``schema`` is the shape of the rows; without it, it is taken from the
-    plan of ``build`` on the first date. Returns the stored rows of ``dates``.
+    plan of ``build`` on the first date. ``run`` names further parameters that
+    the rows depend on: only a run with equal dates and parameters resumes a
+    stopped one. Returns the stored rows of ``dates``.
     """
-    log = ProgressLog(spark, progress_path or f"{path.rstrip('/')}_progress")
+    log = ProgressLog(spark, progress_path or f"{path.rstrip('/')}_progress", f"{min(dates)} to {max(dates)} {run}")
     shape = schema or build(sorted(set(dates))[:1]).schema
     register_table(spark, name, path, _partitioned_schema(shape, part_col), partition_cols=[part_col])
     pass_no, done = log.current_pass()

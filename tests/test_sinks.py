@@ -73,6 +73,22 @@ def test_resume_after_stop_gives_same_table(spark):
     assert sorted((r.v, r.d) for r in again.collect()) == clean
 
 
+def test_a_run_with_other_parameters_does_not_resume_a_stopped_one(spark):
+    dates = [jan(1), jan(2), jan(3)]
+    name, path = table(spark)
+
+    def build(value):
+        return lambda chunk: spark.createDataFrame([(value, d) for d in chunk], SCHEMA)
+
+    def stop(chunk):
+        raise Stop()
+
+    with pytest.raises(Stop):
+        sinks.write_dates_resumable(spark, build(1), name, path, "d", dates, 1, on_chunk=stop, run="threshold 7")
+    stored = sinks.write_dates_resumable(spark, build(2), name, path, "d", dates, 1, run="threshold 8")
+    assert sorted((r.v, r.d) for r in stored.collect()) == [(2, d) for d in dates]
+
+
 def test_each_date_is_written_as_few_files_not_one_per_task(spark):
     before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
