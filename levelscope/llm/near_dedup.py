@@ -10,11 +10,15 @@ searched in the band that a similar pair cannot leave, covers enough of both.
 Connected documents form a class.
 
 Equal sequences are one text from the start. In a bucket of texts that share a
-sketch every text is compared with the bucket's first one, so the work grows
-with the bucket, not with its square; texts of buckets that still hold several
-classes are compared again in the finer buckets of those that share two
-sketches. Texts come in length classes, since texts of very different length
-cannot be similar.
+sketch some texts are pivots, which are compared with all others of the bucket
+that are not in their class yet. The first pivot is the text that shares most
+sketches, since the original of many copies is like all of them while the copies
+may be unlike each other. Texts of buckets that still hold several classes then
+meet in buckets of their rarest shingles, which no similar pair can miss, and more
+pivots follow until the rest of each bucket is one class. So in the end every two
+similar texts that share a sketch are connected, while a large group of copies
+costs about one comparison per text. Texts come in length classes, since texts of
+very different length cannot be similar.
 
 Defined cases: case and punctuation do not count; a text of one to four words is
 one shingle; a text without words (or null) is a class of its own; rows that
@@ -31,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from levelscope.llm.components import components
@@ -43,6 +47,8 @@ SIMILARITY = 0.8
 #: Sketches per document and shingles per sketch: texts 80 % alike share one with a probability above 0.999.
 SKETCHES = 16
 SKETCH_SHINGLES = 4
+#: Each round takes so many times more pivots per bucket than the one before.
+PIVOT_GROWTH = 64
 _RNG = np.random.default_rng(7)
 _SEEDS = _RNG.integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -140,14 +146,94 @@ def _similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
         .select("a", "b", "left", "right").mapInArrow(rows, "a long, b long"), "similar")
 
 
-def _with_first(buckets: DataFrame) -> DataFrame:
-    """Pairs of each text with its bucket's first one, if of another class; ``buckets`` has ``bucket, text, class``."""
-    firsts = stored(
-        buckets.groupBy("bucket").agg(F.min(F.struct("text", "class")).alias("first"), F.min("class").alias("low"),
-                                      F.max("class").alias("high"))
-        .where("low != high").select("bucket", "first.*").toDF("bucket", "first", "first_class"), "bucket-firsts")
-    return buckets.join(firsts, "bucket").where("class != first_class").select(
-        F.col("text").alias("a"), F.col("first").alias("b")).distinct()
+def _shared_buckets(texts: DataFrame, least: float) -> DataFrame:
+    """``bucket, text, length`` of all texts that share a bucket.
+
+    ``shared`` counts the texts that a text meets in all its buckets; ``left`` is how
+    many of its shingles it can have in common with a text that it meets here.
+    """
+    # Lengths whose ratio is at least ``least`` differ by one class at most, so the texts meet in one of two.
+    size = F.floor(F.log("length") / -math.log(least))
+    buckets = (
+        texts.select("text", "length", size.alias("size"), F.posexplode("sketches").alias("k", "sketch"))
+        .select("text", "length", F.explode(F.array("size", F.col("size") + 1)).alias("size"), "k", "sketch")
+        .select(F.xxhash64("size", "k", "sketch").alias("bucket"), "text", "length")
+    )
+    sizes = stored(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
+    return buckets.join(sizes, "bucket").select(
+        "bucket", "text", "length", F.sum("n").over(Window.partitionBy("text")).alias("shared"), F.col("length").alias("left"))
+
+
+def _pivots(rows: DataFrame, number: int) -> DataFrame:
+    """About ``number`` pivots of each bucket that holds several classes, or all its texts if they are no more."""
+    classes = rows.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    mixed = stored(
+        classes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("texts"),
+                                      F.count("*").alias("classes")).where("classes > 1"), "mixed-buckets")
+    # The largest class needs no pivots: the others' pivots are compared with it.
+    group = F.when(F.col("texts") <= number, F.col("text")).otherwise(F.pmod(F.xxhash64("text"), F.lit(number)))
+    return (
+        rows.join(mixed, "bucket").where("most.n = 1 or class != most.class")
+        .groupBy("bucket", group.alias("group")).agg(F.max(F.struct("shared", "text", "length", "left", "class")).alias("pivot"))
+        .select("bucket", F.col("pivot.text").alias("pivot"), F.col("pivot.length").alias("pivot_length"),
+                F.col("pivot.left").alias("pivot_left"), F.col("pivot.class").alias("pivot_class"))
+    )
+
+
+def _by_rare_shingles(rows: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """The texts of buckets that hold several classes, in new buckets: one for each of a text's rarest shingles.
+
+    A text similar to another has at most a share of ``1 - least`` of its
+    shingles for itself, so if it brings one more, in an order that holds for all
+    texts, the two meet. Texts that only have a common passage do not. Where two
+    texts meet first, all they have in common comes from there on in that order.
+    """
+    mixed = stored(rows.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                   .where("low != high").select("bucket"), "mixed-buckets")
+    texts = stored(rows.join(mixed, "bucket").select("text", "length", "shared", "class").distinct(), "open-texts")
+
+    def distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [labelled(x.values.to_numpy().view(np.uint64)).view(np.int64) for x in batch["shingles"]]
+            yield pa.record_batch({"text": batch["text"], "shingles": pa.array(lists, pa.list_(pa.int64()))})
+
+    shingled = with_shingles(docs.join(texts.select(F.col("text").alias("doc_id")), "doc_id", "left_semi"), short_texts=True)
+    each = stored(
+        shingled.where("size(shingles) > 0").select(F.col("doc_id").alias("text"), "shingles")
+        .mapInArrow(distinct_shingles, "text long, shingles array<long>")
+        .select("text", F.xxhash64("shingles").alias("sequence"), F.size("shingles").alias("size"),
+                F.explode("shingles").alias("bucket")), "open-shingles")
+    several = stored(each.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
+    order = Window.partitionBy("text", "sequence").orderBy(F.coalesce("n", F.lit(1)), "bucket")
+    rarest = each.join(several, "bucket", "left").withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= F.col("size") - F.ceil(F.col("size") * least - 1e-6) + 1)
+    return rarest.where("n > 1").select("bucket", "text", (F.col("size") - F.col("rank") + 1).alias("left")).join(texts, "text")
+
+
+def _classes(texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """``text, root`` of all texts that are connected to a lesser one."""
+    rows = stored(_shared_buckets(texts, least).withColumn("class", F.col("text")), "buckets")
+    nothing = docs.sparkSession.createDataFrame([], "a long, b long")
+    roots, compared, number = nothing, nothing, 1
+    while True:
+        pivots = stored(_pivots(rows, number), "pivots")
+        if pivots.isEmpty():
+            return roots.toDF("text", "root")
+        common = F.least("left", "pivot_left")
+        alike = common / (F.col("length") + F.col("pivot_length") - common) >= least
+        pairs = rows.join(pivots, "bucket").where((F.col("class") != F.col("pivot_class")) & alike).select(
+            F.least("text", "pivot").alias("a"), F.greatest("text", "pivot").alias("b")).distinct()
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "candidates")
+        compared = compared.union(pairs)
+        links = _similar(pairs, docs, least)
+        if not links.isEmpty():
+            roots = components(roots.toDF("a", "b").union(links))
+        left = rows.join(pivots.select("bucket", F.col("pivot").alias("text")), ["bucket", "text"], "left_anti")
+        rows = stored(left.drop("class").join(roots.toDF("text", "root"), "text", "left").select(
+            "bucket", "text", "length", "shared", "left", F.coalesce("root", "text").alias("class")), "buckets")
+        if number == 1:
+            rows = stored(_by_rare_shingles(rows, docs, least), "buckets")
+        number *= PIVOT_GROWTH
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -158,30 +244,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         sketched.groupBy("sequence").agg(F.min("doc_id").alias("text"), F.first("length").alias("length"),
                                          F.first("sketches").alias("sketches")), "texts")
 
-    # Lengths whose ratio is at least ``least`` differ by one class at most, so the texts meet in one of two.
-    size = F.floor(F.log("length") / -math.log(least))
-    buckets = (
-        texts.select("text", size.alias("size"), F.posexplode("sketches").alias("k", "sketch"))
-        .select("text", F.explode(F.array("size", F.col("size") + 1)).alias("size"), "k", "sketch")
-        .select(F.xxhash64("size", "k", "sketch").alias("bucket"), "text")
-    )
-    pairs = stored(_with_first(buckets.withColumn("class", F.col("text"))), "candidates")
-    links = _similar(pairs, docs, least)
-    roots = components(links)
-
-    # Texts that still share a bucket with another class meet once more in the buckets of two shared sketches.
-    classed = buckets.join(roots.toDF("text", "root"), "text", "left").select(
-        "bucket", "text", F.coalesce("root", "text").alias("class"))
-    mixed = stored(classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-                   .where("low != high").select("bucket"), "mixed-buckets")
-    finer = classed.join(mixed, "bucket").groupBy("text", "class").agg(F.sort_array(F.collect_set("bucket")).alias("all"))
-    two = F.flatten(F.transform("all", lambda x, i: F.transform(
-        F.slice("all", i + 2, F.size("all")), lambda y: F.xxhash64(x, y))))
-    again = _with_first(finer.select(F.explode(two).alias("bucket"), "text", "class"))
-    again = stored(again.join(pairs, ["a", "b"], "left_anti"), "candidates")
-    roots = components(roots.toDF("a", "b").union(_similar(again, docs, least)))
-
-    classes = stored(texts.join(roots.toDF("text", "root"), "text", "left").select(
+    classes = stored(texts.join(_classes(texts, docs, least), "text", "left").select(
         "sequence", F.coalesce("root", "text").alias("class_id")), "classes")
     found = docs.select("doc_id").join(sketched.select("doc_id", "sequence"), "doc_id", "left")
     return found.join(classes, "sequence", "left").select(

@@ -91,6 +91,18 @@ def test_near_copies_share_a_class(spark):
     assert near_dedup.near_duplicates(docs_df(spark, [])).count() == 0
 
 
+def test_copies_meet_through_an_original_in_their_middle(spark):
+    original = [f"word{i}" for i in range(400)]
+
+    def copy(n):  # 0.86 like the original, 0.75 like each other
+        return " ".join(f"new{n}" if i % 66 == 2 * n + 5 else word for i, word in enumerate(original))
+
+    texts = [copy(n) for n in range(30)]
+    texts.insert(15, " ".join(original))
+    got = near_dedup.near_duplicates(docs_df(spark, texts)).collect()
+    assert len(got) == 31 and {r.class_id for r in got} == {0}
+
+
 def test_alignment_is_the_common_subsequence():
     rng = np.random.default_rng(3)
     for _ in range(50):
