@@ -1,22 +1,23 @@
 """Removing passages of several lines that repeat across a corpus.
 
-A text's lines are grouped into chunks. A chunk ends where a rolling hash over
-the last two lines' hashes says so, which depends on those lines alone: a passage
-is cut at the same places wherever it stands, whatever comes before it. Of chunks
-of several lines that are equal byte for byte, the first in the corpus (by
-``doc_id``, then by place) stays and the others are removed. Single lines stay,
-however often they occur.
-
-Defined cases: a null text stays null, an empty one empty; blank lines count as
-lines, but a chunk of blank lines only is never removed; rows that repeat a
-``doc_id`` with equal text keep or lose the same lines; an empty table gives no
-rows. Columns other than ``doc_id`` and ``text`` are ignored.
+Every two lines in a row are looked up in the whole corpus. Of those that are
+equal byte for byte, the first in the corpus (by ``doc_id``, then by place) stays
+and the others are removed. All line pairs of a repeated passage repeat, so it
+goes from its first line to its last, whatever stands around it. Single lines
+stay, however often they occur, and the first occurrence of a line is never
+removed.
+
+Defined cases: a null text stays null, an empty one empty; blank lines between
+two lines belong to the pair and go with it, but do not make a passage of a
+single line; rows that repeat a ``doc_id`` with equal text keep or lose the same
+lines; an empty table gives no rows. Columns other than ``doc_id`` and ``text``
+are ignored.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,62 +27,52 @@ from levelscope.llm.chunk_digests import chunk_digest, verified_digest_bytes
 from levelscope.llm.storage import stored
 from levelscope.operators.relational import broadcast_if_small
 
-#: A chunk ends after a pair of lines with a probability of one in this many.
-CHUNK_LINES = 3
-
-
-def line_chunks(text: str) -> list[tuple[int, list[str]]]:
-    """Number of the first line and the lines of each chunk."""
-    lines = text.split("\n")
-    out, first, last = [], 0, 0
-    for i, line in enumerate(lines):
-        value = zlib.crc32(line.encode())
-        if i > first and ((last * 0x9E3779B1 ^ value) * 0x85EBCA6B >> 13) % CHUNK_LINES == 0:
-            out.append((first, lines[first: i + 1]))
-            first = i + 1
-        last = value
-    if first < len(lines):
-        out.append((first, lines[first:]))
-    return out
 
-
-def _passages(text: str) -> list[tuple[int, int, bytes]]:
-    """First line, number of lines and bytes of each chunk that may be removed."""
-    return [(at, len(lines), "\n".join(lines).encode()) for at, lines in line_chunks(text)
-            if len(lines) > 1 and any(map(str.strip, lines))]
+def _line_pairs(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """Places of every line that is not blank and of the next such line."""
+    return pairwise(i for i, line in enumerate(lines) if line.strip())
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, and ``removed_lines`` of every document."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    digest_bytes = verified_digest_bytes(docs, lambda text: [data for _, _, data in _passages(text)])
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    # Lines with different digests differ, so the digests of its lines stand for a pair's bytes.
+    digest_bytes = verified_digest_bytes(docs, lambda text: [line.encode() for line in text.split("\n")])
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(doc_id, at, chunk_digest(data, digest_bytes))
-                     for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-                     if text for at, _, data in _passages(text)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int32()),
-                 pa.array([f[2] for f in found], pa.binary())], names=["doc_id", "at", "digest"])
-
-    chunks = stored(docs.mapInArrow(places, "doc_id long, at int, digest binary"), "passages")
-    firsts = stored(chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-                    .where("n > 1").select("digest", "first"), "repeated-passages")
+            for start in range(0, batch.num_rows, 256):
+                doc_ids, keys, at, ends, pairs = [], [], [], [], []
+                for row in batch.slice(start, 256).to_pylist():
+                    lines = (row["text"] or "").split("\n")
+                    digests = [chunk_digest(line.encode(), digest_bytes) for line in lines]
+                    for i, j in _line_pairs(lines):
+                        doc_ids.append(row["doc_id"])
+                        keys.append(row["text_key"])
+                        at.append(i)
+                        ends.append(j)
+                        pairs.append(b"".join(digests[i: j + 1]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(at, pa.int32()),
+                     pa.array(ends, pa.int32()), pa.array(pairs, pa.binary())],
+                    names=["doc_id", "text_key", "at", "end", "pair"])
+
+    pairs = stored(docs.mapInArrow(places, "doc_id long, text_key long, at int, end int, pair binary"), "line-pairs")
+    firsts = stored(pairs.groupBy("pair").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").select("pair", "first"), "repeated-pairs")
     repeated = stored(
-        chunks.join(firsts, "digest").where(F.struct("doc_id", "at") != F.col("first"))
-        .groupBy("doc_id").agg(F.collect_set("digest").alias("digests"), F.collect_set("at").alias("places")), "removed")
+        pairs.join(firsts, "pair").where(F.struct("doc_id", "at") != F.col("first"))
+        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("at", "end")).alias("places")), "removed")
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for text, digests, at in zip(*(batch[c].to_pylist() for c in ("text", "digests", "places")), strict=True):
-                gone = {line for first, n, data in _passages(text or "") if digests and first in at
-                        and chunk_digest(data, digest_bytes) in digests for line in range(first, first + n)}
+            for text, found in zip(batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
+                gone = {line for place in found or () for line in range(place["at"], place["end"] + 1)}
                 texts.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone) if gone else text)
                 removed.append(len(gone))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()),
                                               pa.array(removed, pa.int32())], names=["doc_id", "text", "removed_lines"])
 
-    return docs.join(broadcast_if_small(repeated), "doc_id", "left").select(
-        "doc_id", "text", "digests", "places").mapInArrow(shortened, "doc_id long, text string, removed_lines int")
+    return docs.join(broadcast_if_small(repeated), ["doc_id", "text_key"], "left").select(
+        "doc_id", "text", "places").mapInArrow(shortened, "doc_id long, text string, removed_lines int")

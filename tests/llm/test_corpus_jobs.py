@@ -145,6 +145,16 @@ def test_repeated_passages_stay_once(spark):
         line for line in got[1].text.split("\n") if line not in passage]
 
 
+def test_short_repeated_passages_go_whole(spark):
+    passages = ["\n".join(prose(8) for _ in range(n)) for n in (2, 3, 4, 5, 6, 12)] + [f"{prose(8)}\n\n{prose(8)}"]
+    line = prose(8)  # alone between blank lines, so it stays
+    own = [[f"{prose(5)}\n\n{line}\n\n{prose(6)}" for _ in passages] for _ in range(2)]
+    texts = ["\n".join(part for pair in zip(mine, passages) for part in pair) for mine in own]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(docs_df(spark, texts)).collect()}
+    assert got[0].text == texts[0] and got[1].text == "\n".join(own[1])
+    assert got[1].removed_lines == sum(p.count("\n") + 1 for p in passages)
+
+
 def test_toxic_words_are_learned(spark):
     texts = [prose(40) + (" awfulword " if i % 4 == 0 else " ") + prose(40) for i in range(400)] + [None, ""]
     labelled = spark.createDataFrame(
