@@ -51,9 +51,10 @@ def _searched_items(items: DataFrame) -> DataFrame:
     rows = stored(with_shingles(items.select("item_id", "text")).drop("text"), "item-shingles")
     rows = rows.where(F.size("shingles") > 0).select(
         "item_id", "shingles", F.size("shingles").alias("size"), _fingerprint("shingles").alias("item_print"))
-    # A shingle that several items share says less about each of them.
+    # A shingle that several different items share says less about each of them.
     each = rows.select("item_id", "size", "item_print", F.explode(F.array_distinct("shingles")).alias("shingle"))
-    shared = each.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    different = rows.select("shingles").distinct().select(F.explode(F.array_distinct("shingles")).alias("shingle"))
+    shared = different.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighted = each.join(shared, "shingle").groupBy("item_id", "size", "item_print").agg(
         F.collect_list(F.struct("shingle", "weight")).alias("weighted"))
     return rows.select("item_id", "shingles", "size", "item_print").join(weighted, ["item_id", "size", "item_print"])
@@ -96,7 +97,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_similarity: float = 0.8)
     zero = F.lit(0).cast("double")
     shared = F.aggregate(F.filter("weighted", lambda x: F.array_contains("window", x["shingle"])), zero, add)
     other = F.size(F.array_except("window", F.transform("weighted", lambda x: x["shingle"])))
-    similarity = shared / (F.aggregate("weighted", zero, add) + other)
+    # A shingle that the item does not have weighs as much as the item's mean one.
+    whole = F.aggregate("weighted", zero, add)
+    similarity = shared / (whole + other * whole / F.size("weighted"))
     return (
         pairs.select("doc_id", "item_id", "start", "size", similarity.alias("similarity"))
         .where(F.col("similarity") >= least_similarity)

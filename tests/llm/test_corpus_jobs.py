@@ -135,6 +135,14 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(docs, frame.limit(0)).count() == 0
 
 
+def test_an_edited_leak_of_a_repeated_item_is_found(spark):
+    item = prose(54).split()
+    leak = [*item[:-2], "changed", item[-1]]
+    items = spark.createDataFrame([(i, " ".join(item)) for i in range(10)], "item_id long, text string")
+    got = decontamination.find_leaks(docs_df(spark, [f"{prose(20)} {' '.join(leak)}"]), items).collect()
+    assert {r.item_id for r in got} == set(range(10)) and min(r.similarity for r in got) > 0.9
+
+
 def test_repeated_passages_stay_once(spark):
     passage = "\n".join(prose(10) for _ in range(12))
     texts = [f"{prose(5)}\n{passage}\n{prose(6)}", f"{prose(7)}\n{prose(4)}\n{passage}", None, "", "a\nb", "\n\n\n"]
