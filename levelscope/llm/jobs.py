@@ -7,13 +7,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelscope.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, near_dedup, token_files, toxicity
+from levelscope.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    mixing,
+    near_dedup,
+    pieces,
+    token_files,
+    toxicity,
+    whitening,
+)
 from levelscope.session import work_path
 from levelscope.sources.tables import table_path
 
 #: The tokenizer file of the token-id output, in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+#: The model file of the piece encoding, in the same folder.
+PIECE_MODEL = "piece_bpe_32k.model"
+WHITENED_SCHEMA = """vec_id long, component int, n long, deviation long, whitened double, explained double,
+    identity_error double"""
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +88,29 @@ def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the passages of several lines that an earlier document has."""
     return line_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings_job(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """Every embedding's place on the main components of all distinct embeddings, scaled to unit variance."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whitening.in_steps(F.col("embedding")).alias("x"))
+    model = whitening.fit(vectors, components)
+    if model is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    explained = F.element_at(F.lit((model.variances / model.total_variance).tolist()), F.col("component"))
+    return (
+        whitening.whiten(vectors, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .withColumn("component", F.col("place") + 1)
+        .select("vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+    )
+
+
+def piece_round_trip_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Checksums of every document's piece ids and of the text that they decode to."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    decoded = pieces.decode_pieces(pieces.encode_pieces(_table(spark, folder, "documents"), model), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
