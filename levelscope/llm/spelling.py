@@ -4,7 +4,7 @@ Words are laid out in a trie by how often they hold each group of letters, one
 group per level. One inserted letter makes one count greater by one, a replaced one
 also makes another smaller, so a search through the trie with a surplus and a
 deficit of one each meets every word at an edit distance of one. The words at the
-leaves it reaches are then compared letter by letter.
+leaves it reaches are then compared, first by halves, then letter by letter.
 
 The first levels split the trie into subtrees of bounded size, and each word goes to
 those subtrees that its budget reaches; the search below runs in the tasks, depth
@@ -32,7 +32,7 @@ LETTERS = r"[A-Za-zÀ-ÿ]+"
 GROUPS = ("e", "t", "a", "o", "i", "n", "s", "r", "h", "l", "d", "u", "c", "m", "fp", "gw", "by", "vk", "jqxz")
 #: Words per subtree at most, and roughly per task.
 SUBTREE_WORDS = 5_000
-TASK_WORDS = 25_000
+TASK_WORDS = 8_000
 #: Search states handled at a time.
 BLOCK = 400_000
 
@@ -80,18 +80,26 @@ def _routed(words: DataFrame, levels: int) -> DataFrame:
     return counted.select("word", "n", F.inline(F.array(*targets)))
 
 
-def _paths(words: pa.Array) -> np.ndarray:
+def _paths(texts: list[str]) -> np.ndarray:
     """The letter counts of each word, a column per level of the trie."""
     level = np.full(256, len(GROUPS), np.int64)
     for i, group in enumerate(GROUPS):
         level[[ord(letter) for letter in group]] = i
-    texts = words.to_pylist()
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
     rows = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
     cells = rows * (len(GROUPS) + 1) + level[np.minimum(codes, 255)]
     return np.bincount(cells, minlength=len(texts) * (len(GROUPS) + 1)).reshape(len(texts), -1)
 
 
+def _halves(texts: list[str]) -> np.ndarray:
+    """Per word the hashes of its two halves, first as they are without the letter between them.
+
+    A single edit lies in one half of the shorter word, so near words share the other half.
+    """
+    halves = [(w[: (len(w) - 1) // 2], w[(len(w) - 1) // 2 + 1:], w[: len(w) // 2], w[len(w) // 2:]) for w in texts]
+    return np.array([list(map(hash, parts)) for parts in halves], np.int64).reshape(-1, 2, 2)
+
+
 def search(subtree: np.ndarray, paths: np.ndarray, surplus: np.ndarray, deficit: np.ndarray,
            first_level: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows whose paths are within the budget of the first of them.
@@ -144,13 +152,21 @@ def near_pairs(words: DataFrame) -> DataFrame:
 
     def candidates(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        column = {name: table[name].to_numpy() for name in ("subtree", "surplus", "deficit")}
-        pairs = list(search(column["subtree"], _paths(table["word"]), column["surplus"], column["deficit"], levels))
+        subtree, surplus, deficit = (table[name].to_numpy() for name in ("subtree", "surplus", "deficit"))
+        words = table["word"].chunk(0).dictionary_encode() if len(table) else pa.array([], pa.string()).dictionary_encode()
+        texts, word = words.dictionary.to_pylist(), words.indices.to_numpy()
+        halves, length, pairs = _halves(texts), np.fromiter(map(len, texts), np.int64, len(texts)), []
+        for left, right in search(subtree, _paths(texts)[word], surplus, deficit, levels):
+            a, b = word[left], word[right]
+            alike = (halves[a, 1] == halves[b, (length[a] == length[b]).astype(int)]).any(axis=1)
+            pairs.append((left[alike], right[alike]))
         left, right = (np.concatenate([pair[i] for pair in pairs] or [np.zeros(0, np.int64)]) for i in (0, 1))
         both = table.select(["word", "n"])
         return pa.table([*both.take(left).columns, *both.take(right).columns], ["word", "n", "near", "near_n"])
 
-    found = _routed(words, levels).groupBy(F.pmod("subtree", F.lit(tasks))).applyInArrow(
+    # A fixed number of partitions, since the search takes far longer than the size of its input suggests.
+    routed = _routed(words, levels).withColumn("task", F.pmod("subtree", F.lit(tasks))).repartition(tasks, "task")
+    found = routed.groupBy("task").applyInArrow(
         candidates, "word string, n long, near string, near_n long")
     return found.where(F.levenshtein("word", "near", 1) == 1)
 
