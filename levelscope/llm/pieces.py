@@ -1,13 +1,11 @@
 """SentencePiece encoding that keeps offsets, and decoding.
 
 A text is normalised by the model's character map (see ``piece_normalizing``) and
-its characters are merged into pieces, the pair with the best score first. Each
-piece keeps the span of bytes of the original text that it comes from, also where
-the normaliser replaced, joined or dropped characters. The ids are those of the
-sentencepiece library for the same model.
-
-Pieces never reach over the end of a word, so the ids of a word do not depend on
-its neighbours, and those of words seen before are looked up.
+split into words, which no piece reaches over. The sentencepiece library merges the
+characters of each new word into pieces, without normalising them again; the ids of
+words seen before are looked up. Each piece is then traced back to the span of bytes
+of the original text that it comes from, also where the normaliser replaced, joined
+or dropped characters. The ids are those that the library gives the whole text.
 
 Defined cases: a null text counts as empty and has no pieces; a character without
 a piece of its own becomes one piece per byte, each with the span of the whole
@@ -23,9 +21,6 @@ import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
-from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -52,89 +47,52 @@ def _word_pattern(pieces: list[str]) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-pair model that has a piece for every byte."""
+    """Encodes texts with a model that has a piece for every byte."""
 
-    #: Words whose pieces are kept per Python worker (about 100 MB); rarer ones are merged each time.
-    KEPT_WORDS = 400_000
+    #: Words whose ids are kept per Python worker (about 120 MB); rarer ones are merged each time.
+    KEPT_WORDS = 700_000
 
     def __init__(self, path: str):
-        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+        from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
         model = ModelProto()
         with open(path, "rb") as file:
             model.ParseFromString(file.read())
         kinds = ModelProto.SentencePiece
-        if model.trainer_spec.model_type != TrainerSpec.BPE or not model.trainer_spec.byte_fallback:
-            raise ValueError("only byte-pair models with byte pieces are supported")
-        if any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        if not model.trainer_spec.byte_fallback:
+            raise ValueError("the model has no pieces for single bytes")
+        if any(piece.type == kinds.USER_DEFINED for piece in model.pieces):
+            raise ValueError("models with user-defined pieces are not supported")
         self.normalize = Normalizer(model.normalizer_spec)
-        self._ids = {piece.piece: i for i, piece in enumerate(model.pieces) if piece.type == kinds.NORMAL}
-        self._costs = {piece: -model.pieces[i].score for piece, i in self._ids.items()}
-        self._bytes = [i for i, piece in enumerate(model.pieces) if piece.type == kinds.BYTE]
-        self._word = re.compile(_word_pattern([piece for piece in self._ids if len(piece) > 1]), re.DOTALL)
+        self._word = re.compile(
+            _word_pattern([p.piece for p in model.pieces if p.type == kinds.NORMAL and len(p.piece) > 1]), re.DOTALL)
+        self._bytes = np.array([1 if p.type == kinds.BYTE else len(p.piece.encode()) for p in model.pieces])
+        # Words come normalised.
+        model.normalizer_spec.Clear()
+        model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.remove_extra_whitespaces = False
+        self._merge = SentencePieceProcessor(model_proto=model.SerializeToString()).encode
         self._kept: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of the text's pieces, and where each begins and ends in the text's UTF-8 bytes."""
-        source = self.normalize(text)
-        words = self._word.findall(source.text)
-        found = list(map(self._kept.get, words))
-        if None in found:
-            fresh: dict[str, bytes] = {}
-            for at, known in enumerate(found):
-                if known is None:
-                    word = words[at]
-                    found[at] = fresh[word] = fresh.get(word) or self._merged(word)
-            if len(self._kept) < self.KEPT_WORDS:
-                self._kept.update((word, pieces) for word, pieces in fresh.items() if len(word) < 64)
-        pieces = np.frombuffer(b"".join(found), np.int32).reshape(-1, 2)
-        ends = np.cumsum(pieces[:, 1], dtype=np.int64)
-        return pieces[:, 0], source.begins[ends - pieces[:, 1]], source.ends[ends - 1]
-
-    def _merged(self, word: str) -> bytes:
-        """Id and number of bytes of each piece, as pairs of 32-bit integers."""
-        found = array("i")
-        for part in (self._merge_short if len(word) <= 32 else self._merge_long)(word):
-            data = part.encode()
-            known = self._ids.get(part)
-            found.extend((known, len(data)) if known is not None else [x for b in data for x in (self._bytes[b], 1)])
-        return found.tobytes()
-
-    def _merge_short(self, word: str) -> list[str]:
-        """Merges the best pair of neighbours, the first of equal ones, until none is a piece."""
-        parts = list(word)
-        cost = self._costs.get
-        while len(parts) > 1:
-            pairs = [cost(left + right, inf) for left, right in pairwise(parts)]
-            least = min(pairs)
-            if least == inf:
-                break
-            at = pairs.index(least)
-            parts[at: at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _merge_long(self, word: str) -> list[str]:
-        """The same with the pairs in a heap, so that the time hardly grows faster than the word."""
-        parts: list[str | None] = list(word)
-        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
-        costs = self._costs
-        pairs = [(costs[both], i, both) for i in range(len(parts) - 1) if (both := word[i: i + 2]) in costs]
-        heapify(pairs)
-        while pairs:
-            _, left, both = heappop(pairs)
-            right = after[left]
-            if parts[left] is None or right == len(parts) or parts[left] + parts[right] != both:
-                continue  # one of the two has been merged since
-            parts[left], parts[right] = both, None
-            after[left] = following = after[right]
-            if following < len(parts):
-                before[following] = left
-                if (longer := both + parts[following]) in costs:
-                    heappush(pairs, (costs[longer], left, longer))
-            if (previous := before[left]) >= 0 and (longer := parts[previous] + both) in costs:
-                heappush(pairs, (costs[longer], previous, longer))
-        return [part for part in parts if part is not None]
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per text the ids of its pieces, and where each begins and ends in the text's UTF-8 bytes."""
+        sources = [self.normalize(text) for text in texts]
+        words = [self._word.findall(source.text) for source in sources]
+        found = [list(map(self._kept.get, row)) for row in words]
+        new = list({word for row, ids in zip(words, found, strict=True) if None in ids
+                    for word, known in zip(row, ids, strict=True) if known is None})
+        fresh = {word: array("i", ids).tobytes() for word, ids in zip(new, self._merge(new, num_threads=1), strict=True)}
+        out = []
+        for source, row, ids in zip(sources, words, found, strict=True):
+            if None in ids:
+                ids = [fresh[word] if known is None else known for word, known in zip(row, ids, strict=True)]
+            ids = np.frombuffer(b"".join(ids), np.int32)
+            sizes = self._bytes[ids]
+            ends = np.cumsum(sizes)
+            out.append((ids, source.begins[ends - sizes], source.ends[ends - 1]))
+        if len(self._kept) < self.KEPT_WORDS:
+            self._kept.update((word, ids) for word, ids in fresh.items() if len(word) < 64)
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -151,7 +109,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         for batch in batches:
             texts = batch["text"].to_pylist()
             for first, last in text_slices(texts):
-                found = [encoder.encode(text) for text in texts[first:last]]
+                found = encoder.encode(texts[first:last])
                 offsets = pa.array(np.append(0, np.cumsum([len(ids) for ids, _, _ in found])), pa.int32())
                 columns = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(parts), pa.int32()))
                            for parts in zip(*found, strict=True)]
