@@ -67,17 +67,23 @@ def _subtree_levels(words: DataFrame) -> int:
 def _routed(words: DataFrame, levels: int) -> DataFrame:
     """Each word once per subtree that it can have a near word in, with the surplus and deficit it has left there."""
 
-    def subtree(longer: int, surplus: int, deficit: int, changes: dict[int, int]) -> Column:
-        counts = [F.col("counts")[i] + changes.get(i, 0) for i in range(levels)]
-        return F.struct(F.xxhash64(F.length("word") + longer, *counts).alias("subtree"),
-                        F.lit(surplus).alias("surplus"), F.lit(deficit).alias("deficit"))
-
-    targets = [subtree(0, 1, 1, {}), subtree(1, 1, 0, {})]
+    one = np.eye(levels, dtype=int)
+    # How much longer the near word is, what is left to spend, and how the counts change up to the subtree.
+    targets = [(0, 1, 1, one[0] * 0), (1, 1, 0, one[0] * 0)]
     for i in range(levels):
-        targets += [subtree(0, 0, 1, {i: 1}), subtree(1, 0, 0, {i: 1})]
-        targets += [subtree(0, 0, 0, {i: 1, j: -1}) for j in range(i + 1, levels)]
+        targets += [(0, 0, 1, one[i]), (1, 0, 0, one[i])]
+        targets += [(0, 0, 0, one[i] - one[j]) for j in range(i + 1, levels)]
+    constant = F.array(*[F.struct(
+        F.lit(longer).alias("longer"), F.lit(surplus).alias("surplus"), F.lit(deficit).alias("deficit"),
+        F.array(*map(F.lit, change.tolist())).alias("change")) for longer, surplus, deficit, change in targets])
+
+    def route(target: Column) -> Column:
+        counts = F.zip_with("counts", target["change"], lambda count, change: count + change)
+        return F.struct(F.xxhash64(F.length("word") + target["longer"], counts).alias("subtree"),
+                        target["surplus"].alias("surplus"), target["deficit"].alias("deficit"))
+
     counted = words.select("word", "n", F.array(*_counts(levels)).alias("counts"))
-    return counted.select("word", "n", F.inline(F.array(*targets)))
+    return counted.select("word", "n", F.inline(F.transform(constant, route)))
 
 
 def _paths(texts: list[str]) -> np.ndarray:
