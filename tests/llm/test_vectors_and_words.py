@@ -104,7 +104,8 @@ def test_variants_are_those_of_all_pairs(spark, monkeypatch, subtree_words):
     monkeypatch.setattr(spelling, "SUBTREE_WORDS", subtree_words)
     monkeypatch.setattr(spelling, "TASK_WORDS", 40)
     rng = random.Random(2)
-    words = ["".join(rng.choice("abeé") for _ in range(rng.randint(4, 7))) for _ in range(1500)] + ["X" * 4000, "x" * 4001] * 3
+    base = ["".join(rng.choice("abeé") for _ in range(rng.randint(5, 7))) for _ in range(150)]
+    words = base * 6 + [w[1:] for w in base] * 3 + [w[1:] + "b" for w in base[::2]] * 2 + ["X" * 4000, "x" * 4001] * 3
     texts = [None, "", "12 ..."] + [" ".join(words[i: i + 50]).replace("a", "A", 3) for i in range(0, len(words), 50)]
     counts = Counter(w.lower() for w in words if len(w) >= 5)
     counts = {w: n for w, n in counts.items() if n >= 2}
