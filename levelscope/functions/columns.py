@@ -43,16 +43,23 @@ def attempts_to_win(result: str | Column = "round_result_cd", attempt: str | Col
     return F.when((col_or(result) == F.lit("win")) & (a < F.lit(cap)), a).otherwise(F.lit(0)).cast("int")
 
 
+def number(text: Column) -> Column:
+    """The number that a text holds, or NULL: words such as ``NaN`` and endings such as ``12d`` are not numbers."""
+    well_formed = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z")
+    value = F.when(well_formed, text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def sum_int_list(text: Column) -> Column:
     """Sums a text list of integers such as ``'[3, 4,5]'``.
 
     Brackets are stripped at both ends, parts are split on ``','`` and read as
-    integers with surrounding white space ignored. An empty list or any part
-    that is not an integer makes the result NULL.
+    integers with surrounding white space ignored. An empty list, any part
+    that is not an integer or a sum beyond 64 bits makes the result NULL.
     """
     parts = F.split(F.btrim(text, F.lit("[]")), ",")
     numbers = F.transform(parts, lambda p: F.trim(p).try_cast("bigint"))
-    total = F.aggregate(numbers, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    total = F.aggregate(numbers, F.lit(0).cast("bigint"), lambda acc, x: F.try_add(acc, x))
     return total.cast("double")
 
 
@@ -64,7 +71,7 @@ def items_cleared(family: str | Column = "application_family_name", telemetry: s
     expr = None
     for fam_name, key, is_list in rules:
         raw = F.try_element_at(bag, F.lit(key))
-        value = sum_int_list(raw) if is_list else raw.try_cast("double")
+        value = sum_int_list(raw) if is_list else number(raw)
         expr = F.when(fam == F.lit(fam_name), value) if expr is None else expr.when(fam == F.lit(fam_name), value)
     return expr.otherwise(F.lit(None).cast("double"))
 
@@ -80,7 +87,7 @@ def mean_fps(telemetry: str | Column = "round_end_map") -> Column:
     bag = col_or(telemetry)
     avg = F.try_element_at(bag, F.lit("avg_fps"))
     fps = F.try_element_at(bag, F.lit("fps"))
-    return F.when(avg.isNotNull(), avg.try_cast("double")).otherwise(fps.try_cast("double"))
+    return F.when(avg.isNotNull(), number(avg)).otherwise(number(fps))
 
 
 def duration_minutes(millis: str | Column = "round_seconds_qty") -> Column:
@@ -157,5 +164,5 @@ def text_date(text: str | Column) -> Column:
     """
     t = col_or(text)
     head = F.substring(t, 1, 10)
-    well_formed = t.rlike(r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$")
+    well_formed = t.rlike(r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?\z")
     return F.when(well_formed, head.try_cast("date"))

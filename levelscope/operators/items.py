@@ -108,6 +108,13 @@ def _consumed(actions: Column) -> Column:
     return F.when(actions.isNull(), F.lit(None).cast("array<string>")).when(immediate, credited).otherwise(debited)
 
 
+def consumed_codes(actions: Sequence[str] = config.CONSUMING_ACTIONS) -> Column:
+    """The cleaned codes of all items that a session's buy and use actions consumed, in one list."""
+    picked = F.filter("resource_action_lst", lambda e: F.upper(e["action"]).isin([a.upper() for a in actions]))
+    consumed = F.transform(picked, lambda e: F.coalesce(_consumed(e["actions"]), F.array().cast("array<string>")))
+    return F.transform(F.flatten(consumed), clean_code)
+
+
 def scoped_activity(activity: DataFrame, apps: DataFrame, day: dt.date | None = None,
                     date_col: str = "activity_dt", hi: dt.date | None = None) -> DataFrame:
     """Activity rows of in-scope apps, repeated rows once.

@@ -26,6 +26,30 @@ def time_bucket(ts: Column, minutes: int = BUCKET_MINUTES) -> Column:
     return F.floor((day_no * 1440 + minute_of_day) / F.lit(minutes)).cast("long")
 
 
+#: Buckets of a span before a coarser width is taken, so that no span has more than about this many.
+_SPAN_BUCKETS = 1000
+
+
+def span_buckets(start: Column, end: Column, minutes: int = BUCKET_MINUTES) -> Column:
+    """The buckets that a span from ``start`` to ``end`` touches, for an equi-join with :func:`moment_buckets`.
+
+    A very long span, such as one with a far-off end, gets few wide buckets
+    instead of many narrow ones.
+    """
+    first, last = time_bucket(start, minutes), time_bucket(end, minutes)
+    width = (F.when(last - first < _SPAN_BUCKETS, 1).when(last - first < _SPAN_BUCKETS**2, _SPAN_BUCKETS)
+             .otherwise(_SPAN_BUCKETS**2))
+    places = F.sequence(F.floor(first / width), F.floor(last / width))
+    return F.transform(places, lambda place: F.struct(width.cast("long").alias("width"), place.alias("place")))
+
+
+def moment_buckets(moment: Column, minutes: int = BUCKET_MINUTES) -> Column:
+    """The buckets of every width that a moment lies in; a span meets it in one of them at most."""
+    place = time_bucket(moment, minutes)
+    return F.array(*[F.struct(F.lit(width).cast("long").alias("width"), F.floor(place / width).alias("place"))
+                     for width in (1, _SPAN_BUCKETS, _SPAN_BUCKETS**2)])
+
+
 def order_in_groups(df: DataFrame, group: Sequence[str], sub_group: str, ts: str, tie: str,
                     carry: Sequence[str], minutes: int = BUCKET_MINUTES, copies_of: str | None = None) -> DataFrame:
     """Adds position and neighbours of each row in ``(ts, tie)`` order.

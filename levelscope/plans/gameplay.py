@@ -42,7 +42,7 @@ from levelscope.functions.columns import (
 from levelscope.operators.items import consumed_resources, item_usage
 from levelscope.operators.levels import GAMEPLAY, enrich_levels
 from levelscope.operators.relational import broadcast_if_small, dedupe
-from levelscope.operators.sequence import BUCKET_MINUTES, order_in_groups, time_bucket
+from levelscope.operators.sequence import BUCKET_MINUTES, moment_buckets, order_in_groups, span_buckets
 
 FACT_COLUMNS = [
     "application_cd", "application_family_name", "market_cd", "round_start_dt", "round_start_dttm",
@@ -187,14 +187,13 @@ def attributed_uses(rounds: DataFrame, usage: DataFrame, previous: str = "previo
         "round_uuid", "application_cd", "account_id", "round_start_dt", "round_start_dttm", "round_end_dttm",
         "session_start_dttm", "session_end_dttm", "daily_round_number", "room_location", "room_name", "room_order",
         F.col(prev_start).alias("_p_start"), F.col(prev_end).alias("_p_end"),
-        F.explode(F.sequence(time_bucket(F.col("_lo"), bucket_minutes),
-                             time_bucket(F.col("_hi"), bucket_minutes))).alias("_b"),
+        F.explode(span_buckets(F.col("_lo"), F.col("_hi"), bucket_minutes)).alias("_b"),
     )
     uses = usage.where(F.col("operation_moment").isNotNull()).select(
         F.col("application_cd").alias("_u_app"), F.col("account_id").alias("_u_account"),
         F.col("activity_dt").alias("_u_dt"), F.col("operation_moment").alias("t"),
         "debited_resource_col", "resource_group_type_cd",
-        time_bucket(F.col("operation_moment"), bucket_minutes).alias("_u_b"),
+        F.explode(moment_buckets(F.col("operation_moment"), bucket_minutes)).alias("_u_b"),
     )
     joined = spans.join(
         uses,
@@ -365,12 +364,11 @@ def session_summary(sessions: DataFrame, rounds: DataFrame, usage: DataFrame,
         F.col("session_uuid").alias("_x_session"), F.col("account_id").alias("_x_account"),
         F.col("application_cd").alias("_x_app"), F.col("session_start_dttm").alias("_x_start"),
         F.col("session_end_dttm").alias("_x_end"),
-        F.explode(F.sequence(time_bucket(F.col("session_start_dttm"), bucket_minutes),
-                             time_bucket(F.col("session_end_dttm"), bucket_minutes))).alias("_x_b"),
+        F.explode(span_buckets(F.col("session_start_dttm"), F.col("session_end_dttm"), bucket_minutes)).alias("_x_b"),
     )
     uses = usage.where(F.col("operation_moment").isNotNull()).select(
         "account_id", "application_cd", "operation_moment",
-        time_bucket(F.col("operation_moment"), bucket_minutes).alias("_u_b"),
+        F.explode(moment_buckets(F.col("operation_moment"), bucket_minutes)).alias("_u_b"),
     )
     matched = spans.join(
         uses,

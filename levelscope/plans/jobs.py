@@ -31,7 +31,7 @@ from levelscope.functions.dates import process_date
 from levelscope.operators import items
 from levelscope.operators.levels import CHURN, GAMEPLAY, clean_levels, enrich_levels
 from levelscope.operators.relational import dedupe
-from levelscope.plans import activity, balances, churn, gameplay, progression
+from levelscope.plans import activity, balances, churn, gameplay, nightly, players, progression
 from levelscope.session import work_path
 from levelscope.sources import sinks
 from levelscope.sources.tables import Tables
@@ -46,13 +46,14 @@ def oldest_round_date(tables: Tables) -> dt.date:
 
 
 def default_process_date(tables: Tables) -> dt.date:
-    """The day before the newest round date: the last complete day of data."""
-    return newest_round_date(tables) - dt.timedelta(days=1)
+    """The day before the newest round date: the last complete day of data. Yesterday if there are no rounds."""
+    newest = newest_round_date(tables)
+    return process_date() if newest is None else newest - dt.timedelta(days=1)
 
 
 def default_today(tables: Tables) -> dt.date:
-    """The newest account snapshot date."""
-    return tables.account_activity.agg(F.max("activity_dt")).first()[0]
+    """The newest account snapshot date, or yesterday if there are no snapshots."""
+    return tables.account_activity.agg(F.max("activity_dt")).first()[0] or process_date()
 
 
 def _given_date(value: object, tables: Tables) -> dt.date:
@@ -151,12 +152,34 @@ def churn_d7_history_job(spark: SparkSession, base: str, first: dt.date | None =
     """Stores churn reports for every processing date ``first .. last`` (default: the whole history)."""
     t = Tables(spark, base)
     hi = _given_date(last, t)
-    lo = first or oldest_round_date(t)
+    lo = first or oldest_round_date(t) or hi
     return churn.run_churn_history(
         spark, t.rounds, t.levels, lo, hi, *_place(spark, "churn_d7_history", table, path),
     )
 
 
+# ---------------------------------------------------------------- nightly
+
+
+def nightly_reports_job(spark: SparkSession, base: str, run_date: str | dt.date | None = None,
+                        since: dt.datetime | str | None = None, prefix: str = "nightly") -> DataFrame:
+    """Brings the stored gameplay, churn and balance tables up to date for ``run_date`` (default: yesterday).
+
+    The tables are called ``<prefix>_gameplay`` and so on in every run. ``since``
+    is the time up to which they already cover arriving rows: a timestamp,
+    ``'last'`` for what the last complete run covered, or None to rebuild
+    every date.
+    """
+    day = process_date(run_date)
+    t = Tables(spark, base)
+    places = {name: _place(spark, "", f"{prefix}_{name}", None) for name in ("gameplay", "churn", "balance")}
+    log = nightly.RunLog(spark, sinks.table_location(spark, f"{prefix}_run_log"))
+    inputs = nightly.Inputs(t.rounds, t.game_activity, items.game_scope(t.games), t.levels,
+                            items.catalog_from_resources(t.resources), t.account_activity, t.blacklist)
+    covered = log.covered() if since == "last" else dt.datetime.fromisoformat(since) if isinstance(since, str) else since
+    return nightly.run_nightly(spark, inputs, day, covered, places, log)
+
+
 # ---------------------------------------------------------------- balances
 
 
@@ -384,7 +407,7 @@ def gameplay_backfill_job(spark: SparkSession, base: str, first: dt.date | None
     """Builds the report table for ``first .. last`` (default: every round date up to D)."""
     t = Tables(spark, base)
     hi = _given_date(last, t)
-    lo = first or oldest_round_date(t)
+    lo = first or oldest_round_date(t) or hi
     return gameplay.run_gameplay_backfill(
         spark, t.rounds, t.game_activity, items.game_scope(t.games), t.levels,
         items.catalog_from_resources(t.resources), lo, hi,
@@ -445,7 +468,7 @@ def dates_needing_rerun_job(spark: SparkSession, base: str, log_path: str | None
     """Dates stale since the last recorded run; the first run assumes reports were brought up to date
     at midnight after the newest round date."""
     t = Tables(spark, base)
-    first_watermark = dt.datetime.combine(newest_round_date(t) + dt.timedelta(days=1), dt.time())
+    first_watermark = dt.datetime.combine(default_process_date(t) + dt.timedelta(days=2), dt.time())
     return activity.run_dates_needing_rerun(
         spark, t.rounds, t.game_activity, log_path or _rerun_log(spark), first_watermark
     )
@@ -547,3 +570,24 @@ def level_funnel_job(spark: SparkSession, base: str, as_of: dt.date | None = Non
 def payer_conversion_job(spark: SparkSession, base: str) -> DataFrame:
     """First payments per family, date and progression band over all snapshots."""
     return progression.payer_conversion(Tables(spark, base).account_activity)
+
+
+# ---------------------------------------------------------------- players
+
+
+def player_profile_job(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    """Every account's activity, progress, item use and revenue up to ``day``."""
+    t = Tables(spark, base)
+    return players.player_profile(t.rounds, t.game_activity, t.account_activity, items.game_scope(t.games),
+                                  items.catalog_from_resources(t.resources), _given_date(day, t))
+
+
+def player_segments_job(spark: SparkSession, base: str, day: dt.date | None = None, k: int = 6) -> DataFrame:
+    """The players of the profile in ``k`` groups that play, spend and use items alike."""
+    return players.player_segments(player_profile_job(spark, base, day), k)
+
+
+def balance_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
+    """Balance changes that the logged item actions do and do not explain."""
+    t = Tables(spark, base)
+    return players.balance_reconciliation(t.account_activity, t.game_activity)

@@ -40,11 +40,7 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
     (only the catalog entry is replaced; data is never dropped).
     """
     if spark.catalog.tableExists(name):
-        current = spark.table(name)
-        same_schema = [(f.name, f.dataType) for f in current.schema.fields] == [
-            (f.name, f.dataType) for f in schema.fields
-        ]
-        if same_schema and _bare(table_location(spark, name)) == _bare(path):
+        if _same_schema(spark.table(name).schema, schema) and _bare(table_location(spark, name)) == _bare(path):
             return
         spark.sql(f"DROP TABLE {_quote(name)}")
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
@@ -70,28 +66,30 @@ def _recover(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
-def named_stage(df: DataFrame, name: str) -> DataFrame:
-    """Exposes a step to later SQL as a temporary view, replacing one of the same name.
-
-    Returns the view, so that SQL text and DataFrame code can continue from
-    the same step. The view is a plan, not a copy: nothing is computed here.
-    """
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, name: str | None = None,
                     fmt: str = "parquet") -> DataFrame:
-    """Replaces the data and the schema stored at ``path``, then registers it.
+    """Replaces the data and the schema of table ``name``, or of the files at ``path`` without a name.
 
-    Returns the stored table as read back.
+    A table is written to a new folder under ``path`` and points to it once it is
+    complete, so a write that fails leaves the old table as it was. Folders of
+    earlier versions stay for readers that still use them. Returns the stored
+    table as read back.
     """
-    df.hint("rebalance").write.mode("overwrite").format(fmt).save(path)
-    if name is not None:
-        register_table(spark, name, path, df.schema, fmt=fmt)
-        spark.catalog.refreshTable(name)
-        return spark.table(name)
-    return spark.read.format(fmt).load(path)
+    if name is None:
+        df.hint("rebalance").write.mode("overwrite").format(fmt).save(path)
+        return spark.read.format(fmt).load(path)
+    version = f"{re.sub('/version-[0-9a-f]+$', '', path.rstrip('/'))}/version-{uuid.uuid4().hex}"
+    df.hint("rebalance").write.format(fmt).save(version)
+    if spark.catalog.tableExists(name) and _same_schema(spark.table(name).schema, df.schema):
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
+    else:
+        register_table(spark, name, version, df.schema, fmt=fmt)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def _same_schema(a: StructType, b: StructType) -> bool:
+    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str, name: str | None = None) -> DataFrame:

@@ -29,7 +29,10 @@ def run_churn_stream(spark: SparkSession, rounds: DataFrame, levels: DataFrame,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         report = report_from_days(days_from_latest(batch, levels), day, day)
-        sinks.overwrite_table(spark, report, table_path, table)
+        # A restarted stream finds its table by path; a batch that failed is written again.
+        sinks.overwrite_table(spark, report, table_path)
+        sinks.register_table(spark, table, table_path, report.schema)
+        spark.catalog.refreshTable(table)
 
     writer = (
         latest.writeStream.outputMode("complete")

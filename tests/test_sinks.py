@@ -101,12 +101,3 @@ def test_each_date_is_written_as_few_files_not_one_per_task(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert len(rows_of(spark, name)) == 600
-
-
-def test_named_stage_is_visible_to_sql_and_replaceable(spark):
-    first = sinks.named_stage(spark.createDataFrame([(1, jan(1))], SCHEMA), "stage_under_test")
-    assert first.count() == 1
-    sinks.named_stage(spark.createDataFrame([(1, jan(1)), (2, jan(2))], SCHEMA), "stage_under_test")
-    got = spark.sql("SELECT sum(v) AS s FROM stage_under_test").first().s
-    spark.catalog.dropTempView("stage_under_test")
-    assert got == 3
