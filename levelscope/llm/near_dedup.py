@@ -6,7 +6,7 @@ the few shingles with the least hashes and keeps them in text order; two
 documents share it with a probability that falls with their edit distance, not
 just with the set of their shingles. Documents that share a sketch are
 candidates; they are linked if the longest common subsequence of their shingles,
-searched in the band that a similar pair cannot leave, covers enough of both.
+searched in the band that a similar pair cannot leave, covers enough words of both.
 Connected documents form a class.
 
 Equal sequences are one text from the start. In a bucket of texts that share a
@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from levelscope.llm.components import components
-from levelscope.llm.shingles import with_shingles
+from levelscope.llm.shingles import SHINGLE_WORDS, with_shingles
 from levelscope.llm.storage import stored
 from levelscope.operators.relational import broadcast_if_small
 
@@ -47,8 +47,8 @@ SIMILARITY = 0.8
 #: Sketches per document and shingles per sketch: texts 80 % alike share one with a probability above 0.999.
 SKETCHES = 16
 SKETCH_SHINGLES = 4
-#: Each round takes so many times more pivots per bucket than the one before.
-PIVOT_GROWTH = 64
+#: Each round takes so many times more pivots per bucket than the one before. New buckets start with one.
+PIVOT_GROWTH = 8
 _RNG = np.random.default_rng(7)
 _SEEDS = _RNG.integers(1, 2**63, (2, SKETCHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -83,27 +83,45 @@ def sketches(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def _rising(places: np.ndarray) -> np.ndarray:
+    """Indices of a longest rising subsequence."""
+    if (places[1:] > places[:-1]).all():
+        return np.arange(len(places))
+    ends: list[int] = []  # of the best rising runs, by length
+    at: list[int] = []
+    before = np.full(len(places), -1)
+    for i, place in enumerate(places.tolist()):
+        found = bisect_left(ends, place)
+        before[i] = at[found - 1] if found else -1
+        ends[found: found + 1], at[found: found + 1] = [place], [i]
+    best = [at[-1]]
+    while before[best[-1]] >= 0:
+        best.append(before[best[-1]])
+    return np.array(best[::-1])
+
+
 def alignment(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles in the longest common subsequence, relative to all that either sequence has.
+    """Words in the common runs of two shingle sequences, relative to all words that either text has.
 
-    Only places that a pair of similarity ``least`` can align are considered, so
-    a lower result may be too low.
+    Runs follow one another in the same order in both texts, and a changed word
+    costs itself alone, not all shingles that hold it. Only places that a pair of
+    similarity ``least`` can align are considered, so a lower result may be too low.
     """
     a, b = labelled(a), labelled(b)
-    band = math.floor((len(a) + len(b)) * (1 - least) / (1 + least))
+    extra = SHINGLE_WORDS - 1
+    words = len(a) + len(b) + 2 * extra
+    band = math.floor(words * (1 - least) / (1 + least))
     order = np.argsort(b)
     at = np.minimum(np.searchsorted(b, a, sorter=order), len(b) - 1)
     places = order[at]
-    matched = (b[places] == a) & (np.abs(places - np.arange(len(a))) <= band)
-    places = places[matched]
-    common = len(places)
-    if common and (places[1:] < places[:-1]).any():
-        ends: list[int] = []  # of the best increasing runs, by length
-        for place in places.tolist():
-            found = bisect_left(ends, place)
-            ends[found: found + 1] = [place]
-        common = len(ends)
-    return common / (len(a) + len(b) - common)
+    matched = np.flatnonzero((b[places] == a) & (np.abs(places - np.arange(len(a))) <= band))
+    if not len(matched):
+        return 0.0
+    matched = matched[_rising(places[matched])]
+    # Each shingle adds the words that the one before does not cover, in whichever text it adds fewer.
+    steps = np.minimum(np.diff(matched), np.diff(places[matched]))
+    common = SHINGLE_WORDS + int(np.minimum(steps, SHINGLE_WORDS).sum())
+    return common / (words - common)
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
@@ -170,10 +188,12 @@ def _pivots(rows: DataFrame, number: int) -> DataFrame:
     mixed = stored(
         classes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("texts"),
                                       F.count("*").alias("classes")).where("classes > 1"), "mixed-buckets")
-    # The largest class needs no pivots: the others' pivots are compared with it.
+    # A single pivot is the bucket's hub. Several come from its largest class, since the other texts, which they are
+    # compared with, are fewer than that class's.
     group = F.when(F.col("texts") <= number, F.col("text")).otherwise(F.pmod(F.xxhash64("text"), F.lit(number)))
     return (
-        rows.join(mixed, "bucket").where("most.n = 1 or class != most.class")
+        rows.join(mixed, "bucket").where(
+            (F.col("class") == F.col("most.class")) | (F.col("most.n") == 1) | (F.col("texts") <= number) | F.lit(number == 1))
         .groupBy("bucket", group.alias("group")).agg(F.max(F.struct("shared", "text", "length", "left", "class")).alias("pivot"))
         .select("bucket", F.col("pivot.text").alias("pivot"), F.col("pivot.length").alias("pivot_length"),
                 F.col("pivot.left").alias("pivot_left"), F.col("pivot.class").alias("pivot_class"))
@@ -214,12 +234,13 @@ def _classes(texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """``text, root`` of all texts that are connected to a lesser one."""
     rows = stored(_shared_buckets(texts, least).withColumn("class", F.col("text")), "buckets")
     nothing = docs.sparkSession.createDataFrame([], "a long, b long")
-    roots, compared, number = nothing, nothing, 1
+    roots, compared, number, sketched = nothing, nothing, 1, True
     while True:
         pivots = stored(_pivots(rows, number), "pivots")
         if pivots.isEmpty():
             return roots.toDF("text", "root")
-        common = F.least("left", "pivot_left")
+        # A hub meets all texts of a similar length, later pivots those that can share enough shingles.
+        common = F.least("length", "pivot_length") if number == 1 else F.least("left", "pivot_left")
         alike = common / (F.col("length") + F.col("pivot_length") - common) >= least
         pairs = rows.join(pivots, "bucket").where((F.col("class") != F.col("pivot_class")) & alike).select(
             F.least("text", "pivot").alias("a"), F.greatest("text", "pivot").alias("b")).distinct()
@@ -231,9 +252,10 @@ def _classes(texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
         left = rows.join(pivots.select("bucket", F.col("pivot").alias("text")), ["bucket", "text"], "left_anti")
         rows = stored(left.drop("class").join(roots.toDF("text", "root"), "text", "left").select(
             "bucket", "text", "length", "shared", "left", F.coalesce("root", "text").alias("class")), "buckets")
-        if number == 1:
-            rows = stored(_by_rare_shingles(rows, docs, least), "buckets")
-        number *= PIVOT_GROWTH
+        if sketched:
+            rows, sketched = stored(_by_rare_shingles(rows, docs, least), "buckets"), False
+        else:
+            number *= PIVOT_GROWTH
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
