@@ -103,17 +103,45 @@ def test_copies_meet_through_an_original_in_their_middle(spark):
     assert len(got) == 31 and {r.class_id for r in got} == {0}
 
 
-def test_alignment_is_the_common_subsequence():
+def test_alignment_counts_the_words_of_common_runs():
+    def shingled(words):
+        return np.array([hash(tuple(words[i: i + 5])) % 2**32 for i in range(len(words) - 4)], np.uint32)
+
     rng = np.random.default_rng(3)
     for _ in range(50):
-        a = rng.integers(0, 30, 40).astype(np.uint32)
-        b = np.delete(a, rng.integers(0, 40, 3))
-        x, y = near_dedup.labelled(a).tolist(), near_dedup.labelled(b).tolist()
-        best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-        for i, p in enumerate(x):
-            for j, q in enumerate(y):
-                best[i + 1][j + 1] = best[i][j] + 1 if p == q else max(best[i][j + 1], best[i + 1][j])
-        assert near_dedup.alignment(a, b, 0.5) == pytest.approx(best[-1][-1] / (len(x) + len(y) - best[-1][-1]))
+        words = [[int(x)] for x in rng.integers(0, 5000, 200)]
+        edited = [list(word) for word in words]
+        for place in rng.integers(0, 200, rng.integers(0, 12)):
+            edited[place] = [[], [9000 + int(place)], words[place] + [9000]][rng.integers(3)]  # deleted, replaced or followed by a new word
+        # An edit ends a run; one that adds a word after its own keeps that word in the run before.
+        common, run = 0, 0
+        for old, new in zip([*words, [-1]], [*edited, []], strict=True):
+            run += new[:1] == old
+            if new != old:
+                common, run = common + run * (run >= 5), 0
+        a, b = sum(words, []), sum(edited, [])
+        assert near_dedup.alignment(shingled(a), shingled(b), 0.5) == pytest.approx(common / (len(a) + len(b) - common))
+
+
+def test_rising_subsequence_is_the_longest():
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        places = rng.permutation(30)[:rng.integers(1, 20)]
+        longest = [1] * len(places)
+        for i in range(len(places)):
+            longest[i] = 1 + max([longest[j] for j in range(i) if places[j] < places[i]], default=0)
+        found = near_dedup._rising(places)
+        assert len(found) == max(longest) and (np.diff(found) > 0).all() and (np.diff(places[found]) > 0).all()
+
+
+def test_copies_with_scattered_edits_are_found(spark):
+    rng, texts = random.Random(8), []
+    for _ in range(30):
+        original = prose(300).split()
+        texts += [" ".join(original), " ".join("changed" if rng.random() < 0.04 else word for word in original)]
+    got = near_dedup.near_duplicates(docs_df(spark, texts)).collect()
+    found = sum(r.doc_id % 2 == 1 and r.class_id == r.doc_id - 1 for r in got)
+    assert found >= 27 and all(r.class_id // 2 == r.doc_id // 2 for r in got)
 
 
 def test_components_end_at_their_least_node(spark):
