@@ -572,6 +572,22 @@ def payer_conversion_job(spark: SparkSession, base: str) -> DataFrame:
     return progression.payer_conversion(Tables(spark, base).account_activity)
 
 
+def player_base_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """How each app's player base grows or shrinks from day to day."""
+    return progression.player_base_daily(Tables(spark, base).rounds)
+
+
+def level_changes_by_version_job(spark: SparkSession, base: str) -> DataFrame:
+    """Levels that an app update made easier or harder."""
+    return progression.level_changes_by_version(Tables(spark, base).rounds)
+
+
+def revenue_by_cohort_job(spark: SparkSession, base: str) -> DataFrame:
+    """Lifetime value of each first-day cohort after 7, 30 and 90 days."""
+    t = Tables(spark, base)
+    return progression.revenue_by_cohort(t.account_activity, default_today(t))
+
+
 # ---------------------------------------------------------------- players
 
 

@@ -21,15 +21,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from levelscope import config
 from levelscope.functions.columns import family_key, level_band
 from levelscope.operators.levels import GAMEPLAY, enrich_levels
+from levelscope.operators.relational import dedupe
 
 #: Days after the first active date at which a return is counted.
 RETENTION_DAYS: tuple[int, ...] = (1, 7, 30)
+BASE_COUNTS = ["players", "new_players", "returned_players", "lapsed_players", "players_7d", "players_30d"]
 
 
 def retention_by_cohort(rounds: DataFrame, as_of: dt.date, days: Sequence[int] = RETENTION_DAYS) -> DataFrame:
@@ -134,3 +136,86 @@ def payer_conversion(activity: DataFrame, edges: tuple[int, ...] = config.LEVEL_
         F.count(F.lit(1)).alias("active_non_payers"),
         F.count_if(F.col("_first_pay") == F.col("activity_dt")).alias("new_payers"),
     ).withColumn("conversion_rate", F.col("new_payers").cast("double") / F.col("active_non_payers").cast("double"))
+
+
+def player_base_daily(rounds: DataFrame) -> DataFrame:
+    """Per app and date: active, new, returned and lapsed players, and those of the last 7 and 30 days.
+
+    Each active date of a player adds them to the counts of some dates and takes
+    them out later, at the latest on their next active date. So every player
+    gives a few changes per active date, and running sums over the calendar
+    do the rest, also for dates without rounds.
+    """
+    newest = rounds.agg(F.max("round_start_dt")).first()[0]
+    players = rounds.groupBy("application_cd", "account_id").agg(F.sort_array(F.collect_set("round_start_dt")).alias("days"))
+
+    def change(date: Column, **counts: Column | int) -> Column:
+        return F.struct(date.alias("report_dt"), *[
+            (counts[name] if isinstance(counts.get(name), Column) else F.lit(counts.get(name, 0))).cast("int").alias(name)
+            for name in BASE_COUNTS])
+
+    def changes(day: Column, i: Column) -> Column:
+        before, after = F.when(i > 0, F.get("days", i - 1)), F.get("days", i + 1)
+        week, month = F.date_add(day, 7), F.date_add(day, 30)
+        return F.array(
+            change(day, players=1, new_players=i == 0, players_7d=1, players_30d=1,
+                   returned_players=F.coalesce(F.datediff(day, before) > 7, F.lit(False))),
+            change(week, lapsed_players=F.coalesce(after > week, F.lit(True))),
+            change(F.least(week, after), players_7d=-1), change(F.least(month, after), players_30d=-1))
+
+    daily = players.select("application_cd", F.inline(F.flatten(F.transform("days", changes)))).groupBy(
+        "application_cd", "report_dt").agg(*[F.sum(c).alias(c) for c in BASE_COUNTS])
+    calendar = daily.groupBy("application_cd").agg(F.min("report_dt").alias("first")).select(
+        "application_cd", F.explode(F.sequence("first", F.lit(newest).cast("date"))).alias("report_dt"))
+    so_far = Window.partitionBy("application_cd").orderBy("report_dt")
+    filled = calendar.join(daily, ["application_cd", "report_dt"], "left").fillna(0, BASE_COUNTS)
+    running = filled.withColumns({c: F.sum(c).over(so_far) for c in ("players_7d", "players_30d")})
+    return running.where("players_30d > 0").select("report_dt", "application_cd", *BASE_COUNTS)
+
+
+def level_changes_by_version(rounds: DataFrame) -> DataFrame:
+    """Each level's win rate per app version, against the version before in which it was played.
+
+    Versions are compared by their first two numbers, so 1.9 comes before 1.10.
+    ``z_score`` is the change in standard errors of the two versions' joint win rate.
+    """
+    version = F.col("application_version_val")
+    parts = F.split(version, r"\.")
+    numbered = dedupe(rounds.where(version.rlike(r"^\d+(\.\d+)*\z") & F.col("room_stc.name").isNotNull()), "round_uuid")
+    level = ["application_cd", "level_name", "level_location"]
+    per_version = numbered.groupBy(
+        "application_cd", F.upper("room_stc.name").alias("level_name"),
+        F.coalesce(F.upper("room_stc.location"), F.lit("")).alias("level_location"),
+        parts[0].cast("decimal(38,0)").alias("major"), F.coalesce(F.get(parts, F.lit(1)), F.lit("0")).cast("decimal(38,0)").alias("minor"),
+    ).agg(F.count("*").alias("rounds"), F.count_if(F.upper("round_result_cd") == "WIN").alias("wins"))
+    named = per_version.withColumn("app_version", F.concat_ws(".", F.col("major").cast("string"), F.col("minor").cast("string")))
+    named = named.withColumn("win_rate", F.col("wins") / F.col("rounds"))
+    order = Window.partitionBy(*level).orderBy("major", "minor")
+    before = F.lag(F.struct("app_version", "rounds", "wins", "win_rate")).over(order)
+    joint = (F.col("wins") + F.col("before.wins")) / (F.col("rounds") + F.col("before.rounds"))
+    error = F.sqrt(joint * (1 - joint) * (1 / F.col("rounds") + 1 / F.col("before.rounds")))
+    change = F.col("win_rate") - F.col("before.win_rate")
+    mixed = (F.col("wins") + F.col("before.wins")).between(1, F.col("rounds") + F.col("before.rounds") - 1)
+    return named.withColumn("before", before).select(
+        *level, "app_version", "rounds", "wins", "win_rate", F.col("before.app_version").alias("previous_version"),
+        change.alias("win_rate_change"), F.when(mixed, change / error).alias("z_score"))
+
+
+def revenue_by_cohort(snapshots: DataFrame, as_of: dt.date, ages: Sequence[int] = (7, 30, 90)) -> DataFrame:
+    """What the accounts first seen on a date have spent on average some days later, per game family.
+
+    An account keeps its last known lifetime revenue when it stops playing. An
+    age that falls after ``as_of`` is not reached yet and gives NULL.
+    """
+    known = F.when(F.col("lifetime_gross_revenue").isNotNull(), F.struct("activity_dt", "lifetime_gross_revenue"))
+    accounts = snapshots.groupBy("account_id", F.upper("application_family_name").alias("application_family")).agg(
+        F.min("activity_dt").alias("cohort_dt"), F.collect_set(known).alias("values"))
+
+    def value(age: int) -> Column:
+        seen = F.filter("values", lambda x: x["activity_dt"] <= F.date_add("cohort_dt", age))
+        return F.coalesce(F.array_max(seen)["lifetime_gross_revenue"], F.lit(0))
+
+    valued = accounts.select("application_family", "cohort_dt", *[value(age).alias(f"ltv_d{age}") for age in ages])
+    return valued.groupBy("application_family", "cohort_dt").agg(F.count("*").alias("accounts"), *[
+        F.when(F.date_add("cohort_dt", age) <= F.lit(as_of), F.sum(f"ltv_d{age}").cast("double") / F.count("*")).alias(f"ltv_d{age}")
+        for age in ages])
