@@ -36,22 +36,17 @@ def clean_levels(levels: DataFrame) -> DataFrame:
     )
 
 
-def enrich_levels(rounds: DataFrame, levels: DataFrame, variant: str = GAMEPLAY) -> DataFrame:
-    """Adds ``room_location``, ``room_name``, ``room_order`` and ``main_content_ind``.
+def match_levels(rounds: DataFrame, levels: DataFrame) -> DataFrame:
+    """Adds ``known_level``, a struct of the matched ``order_num``; NULL when the lookup lacks the round's level.
 
-    ``room_order`` is the matched order, falling back to the round's own order.
-    The content label uses only the matched order; ``variant`` chooses the
-    label of orders at or below zero (NULL for gameplay, side content for
-    churn). The cleaned lookup is broadcast when the raw lookup passes the
-    size check: cleaning only removes rows, so the raw count bounds it.
+    The cleaned lookup is broadcast when the raw lookup passes the size check:
+    cleaning only removes rows, so the raw count bounds it.
     """
-    if variant not in (GAMEPLAY, CHURN):
-        raise ValueError(f"unknown variant {variant!r}")
     lookup = clean_levels(levels).select(
         F.col("application_cd").alias("_lk_app"),
         F.col("room_name_key").alias("_lk_name"),
         F.col("location_key").alias("_lk_loc"),
-        F.col("order_num").alias("_lk_order"),
+        F.struct("order_num").alias("known_level"),
     )
     if fits_broadcast(levels):
         lookup = F.broadcast(lookup)
@@ -60,13 +55,26 @@ def enrich_levels(rounds: DataFrame, levels: DataFrame, variant: str = GAMEPLAY)
         & (F.upper(F.col("room_stc.name")) == F.col("_lk_name"))
         & (F.coalesce(F.upper(F.col("room_stc.location")), F.lit("")) == F.col("_lk_loc"))
     )
+    return rounds.join(lookup, cond, "left").drop("_lk_app", "_lk_name", "_lk_loc")
+
+
+def enrich_levels(rounds: DataFrame, levels: DataFrame, variant: str = GAMEPLAY) -> DataFrame:
+    """Adds ``room_location``, ``room_name``, ``room_order`` and ``main_content_ind``.
+
+    ``room_order`` is the matched order, falling back to the round's own order.
+    The content label uses only the matched order; ``variant`` chooses the
+    label of orders at or below zero (NULL for gameplay, side content for
+    churn).
+    """
+    if variant not in (GAMEPLAY, CHURN):
+        raise ValueError(f"unknown variant {variant!r}")
     low_label = None if variant == GAMEPLAY else "Side Content"
-    joined = rounds.join(lookup, cond, "left")
-    return joined.withColumns(
+    matched = F.col("known_level.order_num")
+    return match_levels(rounds, levels).withColumns(
         {
             "room_location": F.col("room_stc.location"),
             "room_name": F.col("room_stc.name"),
-            "room_order": F.coalesce(F.col("_lk_order"), F.col("room_stc.order")),
-            "main_content_ind": content_label(F.col("_lk_order"), low_label),
+            "room_order": F.coalesce(matched, F.col("room_stc.order")),
+            "main_content_ind": content_label(matched, low_label),
         }
-    ).drop("_lk_app", "_lk_name", "_lk_loc", "_lk_order")
+    ).drop("known_level")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levelscope.operators.relational import dedupe, top_k
@@ -146,3 +146,54 @@ def round_duration_percentiles_approx(rounds: DataFrame, accuracy: int = 1000) -
         F.count(F.lit(1)).alias("rounds"), qs.alias("_q")
     ).select("round_start_dt", "application_cd", "rounds", F.col("_q")[0].alias("p50_ms"),
              F.col("_q")[1].alias("p90_ms"))
+
+
+def concurrent_players(activity: DataFrame) -> DataFrame:
+    """The most players online at once per app and date, and when that was first so.
+
+    Sessions are cut at every full hour, so an app's busy day is counted in 24
+    parts; at a cut, a player leaves one part at the instant of entering the
+    next. Overlapping sessions of a player count once. Time outside the dates on
+    which sessions start is left out, so a far-off end time adds nothing.
+    """
+    dates = activity.select(F.col("session_dt").alias("report_dt")).distinct()
+    span = dates.agg(F.min("report_dt").cast("timestamp_ntz").alias("oldest"),
+                     (F.date_add(F.max("report_dt"), 1)).cast("timestamp_ntz").alias("newest"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    full_hour = lambda ts: F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+    online = (
+        activity.select("application_cd", "account_id", "session_start_dttm", "session_end_dttm")
+        .join(F.broadcast(span))  # a single row
+        .select("application_cd", "account_id", F.greatest("session_start_dttm", "oldest").alias("lo"),
+                F.when(F.col("session_end_dttm").isNotNull(), F.least("session_end_dttm", "newest")).alias("hi"))
+        .where("lo < hi")
+        .select("*", F.explode(F.sequence(full_hour(F.col("lo")), full_hour(F.col("hi")), hour)).alias("hour"))
+        .select("application_cd", "account_id", "hour", F.greatest("lo", "hour").alias("lo"),
+                F.least(F.col("hi"), F.col("hour") + hour).alias("hi"))
+        .where("lo < hi")
+        .groupBy("application_cd", "account_id", "hour", "lo").agg(F.max("hi").alias("hi"))
+        .withColumn("report_dt", F.to_date("hour"))
+        .join(F.broadcast(dates), "report_dt", "left_semi")
+    )
+    earlier = Window.partitionBy("application_cd", "account_id", "hour").orderBy("lo").rowsBetween(
+        Window.unboundedPreceding, -1)
+    # What a session adds to the player's earlier ones of the hour: nothing, its end, or all of it.
+    online = online.withColumn("lo", F.greatest("lo", F.max("hi").over(earlier))).where("lo < hi")
+
+    change = lambda at, by: F.struct(F.col(at).alias("at"), F.lit(by).alias("change"))
+    changes = online.select("report_dt", "application_cd", "hour", F.inline(F.array(change("lo", 1), change("hi", -1))))
+    so_far = Window.partitionBy("application_cd", "hour").orderBy("at")
+    peaks = (
+        changes.where(F.col("at") < F.col("hour") + hour)
+        .groupBy("report_dt", "application_cd", "hour", "at").agg(F.sum("change").alias("change"))
+        .select("report_dt", "application_cd", F.struct((-F.sum("change").over(so_far)).alias("fewer"), "at").alias("moment"))
+        .groupBy("report_dt", "application_cd").agg(F.min("moment").alias("peak"))
+    )
+    times = (
+        online.groupBy("report_dt", "application_cd", "account_id")
+        .agg(F.sum(F.timestamp_diff("MICROSECOND", F.col("lo"), F.col("hi"))).alias("micros"))
+        .groupBy("report_dt", "application_cd").agg(F.count("*").alias("players"), F.sum("micros").alias("micros"))
+    )
+    return peaks.join(times, ["report_dt", "application_cd"]).select(
+        "report_dt", "application_cd", (-F.col("peak.fewer")).alias("peak_players"), F.col("peak.at").alias("peak_dttm"),
+        "players", (F.col("micros") / 3.6e9).alias("player_hours"))

@@ -80,7 +80,9 @@ def round_measures(rounds: DataFrame, cap: int = config.ATTEMPT_CAP) -> DataFram
     )
 
 
-def _in_range(col: str, lo: dt.date, hi: dt.date) -> Column:
+def _in_range(col: str, lo: dt.date | None, hi: dt.date | None) -> Column:
+    if lo is None:
+        return F.lit(True)
     return F.col(col).between(F.lit(lo), F.lit(hi)) if lo != hi else (F.col(col) == F.lit(lo))
 
 
@@ -128,8 +130,9 @@ def round_facts(rounds: DataFrame, apps: DataFrame, levels: DataFrame, lo: dt.da
     )
 
 
-def daily_sessions(activity: DataFrame, apps: DataFrame, lo: dt.date, hi: dt.date | None = None) -> DataFrame:
-    """Sessions of in-scope apps that start on ``lo .. hi``, repeated rows once."""
+def daily_sessions(activity: DataFrame, apps: DataFrame, lo: dt.date | None = None,
+                   hi: dt.date | None = None) -> DataFrame:
+    """Sessions of in-scope apps that start on ``lo .. hi`` (every date without ``lo``), repeated rows once."""
     hi = hi or lo
     rows = activity.where(_in_range("session_dt", lo, hi)).join(
         broadcast_if_small(apps), "application_cd", "left_semi"
@@ -141,9 +144,11 @@ def daily_sessions(activity: DataFrame, apps: DataFrame, lo: dt.date, hi: dt.dat
     )
 
 
-def rounds_in_sessions(facts: DataFrame, sessions: DataFrame) -> DataFrame:
+def rounds_in_sessions(facts: DataFrame, sessions: DataFrame, how: str = "inner") -> DataFrame:
     """Attaches session bounds; rounds without a same-date session of the same family drop out.
 
+    With ``how="left"`` they stay, without bounds.
+
     Matched on account, session id, date and upper-cased family; the app is
     not compared. Skewed sessions are split by adaptive execution.
     """
@@ -158,7 +163,7 @@ def rounds_in_sessions(facts: DataFrame, sessions: DataFrame) -> DataFrame:
         & (F.col("round_start_dt") == F.col("_s_dt"))
         & (family_key("application_family_name") == F.col("_s_family"))
     )
-    return facts.join(s, cond, "inner").drop("_s_account", "_s_uuid", "_s_dt", "_s_family")
+    return facts.join(s, cond, how).drop("_s_account", "_s_uuid", "_s_dt", "_s_family")
 
 
 def attributed_uses(rounds: DataFrame, usage: DataFrame, previous: str = "previous",

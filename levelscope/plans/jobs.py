@@ -31,7 +31,7 @@ from levelscope.functions.dates import process_date
 from levelscope.operators import items
 from levelscope.operators.levels import CHURN, GAMEPLAY, clean_levels, enrich_levels
 from levelscope.operators.relational import dedupe
-from levelscope.plans import activity, balances, churn, gameplay, nightly, players, progression
+from levelscope.plans import activity, balances, choices, churn, gameplay, gaps, nightly, players, progression
 from levelscope.session import work_path
 from levelscope.sources import sinks
 from levelscope.sources.tables import Tables
@@ -607,3 +607,62 @@ def balance_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
     """Balance changes that the logged item actions do and do not explain."""
     t = Tables(spark, base)
     return players.balance_reconciliation(t.account_activity, t.game_activity)
+
+
+# ------------------------------------------------- choices and missing input
+
+
+def _all_rounds(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
+    """The gameplay report's intermediate frames for every date; the round facts, which all others read, are stored."""
+    apps, oldest = items.game_scope(t.games), oldest_round_date(t) or process_date()
+    newest = newest_round_date(t) or oldest
+    facts = gameplay.round_facts(t.rounds, apps, t.levels, oldest, newest)
+    facts = sinks.materialize(spark, facts, work_path(spark, "round-facts"))
+    return gameplay.gameplay_frames(t.rounds, t.game_activity, apps, t.levels,
+                                    items.catalog_from_resources(t.resources), oldest, newest, facts)
+
+
+def report_input_gaps_job(spark: SparkSession, base: str, prefix: str = "missing") -> DataFrame:
+    """Rounds and items that the gameplay report drops or mislabels, per day and app.
+
+    What the lookups lack is stored as tables ``<prefix>_levels`` and
+    ``<prefix>_items``, to complete the lookups from.
+    """
+    t = Tables(spark, base)
+    apps = items.game_scope(t.games)
+    rounds = gaps.round_gaps(t.rounds, t.game_activity, apps, t.levels)
+    used = gaps.item_gaps(t.game_activity, apps, items.catalog_from_resources(t.resources))
+    rounds = sinks.materialize(spark, rounds, work_path(spark, "round-gaps"))
+    used = sinks.materialize(spark, used, work_path(spark, "item-gaps"))
+    for kind, rows in (("levels", gaps.missing_levels(rounds)), ("items", gaps.missing_items(used))):
+        path, name = _place(spark, "", f"{prefix}_{kind}", None)
+        sinks.overwrite_table(spark, rows, path, name)
+    return gaps.report_input_gaps(rounds, used)
+
+
+def event_item_use_job(spark: SparkSession, base: str) -> DataFrame:
+    """Items used by players who took part in an event and by those who did not."""
+    t = Tables(spark, base)
+    return choices.event_item_use(t.rounds, items.game_scope(t.games), t.levels, _all_item_usage(t))
+
+
+def after_loss_choices_job(spark: SparkSession, base: str) -> DataFrame:
+    """What players do after losing a level: retry, with or without an item, play another, or stop."""
+    frames = _all_rounds(spark, Tables(spark, base))
+    return choices.after_loss_choices(frames["facts"], frames["attached"], frames["usage"])
+
+
+def item_win_effect_job(spark: SparkSession, base: str) -> DataFrame:
+    """Win rates of rounds played with an item against those without one on the same levels."""
+    frames = _all_rounds(spark, Tables(spark, base))
+    return choices.item_win_effect(frames["attached"], frames["usage"])
+
+
+def concurrent_players_job(spark: SparkSession, base: str) -> DataFrame:
+    """The most players online at once per app and day, and when."""
+    return activity.concurrent_players(Tables(spark, base).game_activity)
+
+
+def revenue_daily_job(spark: SparkSession, base: str) -> DataFrame:
+    """Daily revenue per game family and country."""
+    return progression.revenue_daily(Tables(spark, base).account_activity)

@@ -219,3 +219,29 @@ def revenue_by_cohort(snapshots: DataFrame, as_of: dt.date, ages: Sequence[int]
     return valued.groupBy("application_family", "cohort_dt").agg(F.count("*").alias("accounts"), *[
         F.when(F.date_add("cohort_dt", age) <= F.lit(as_of), F.sum(f"ltv_d{age}").cast("double") / F.count("*")).alias(f"ltv_d{age}")
         for age in ages])
+
+
+def revenue_daily(snapshots: DataFrame) -> DataFrame:
+    """Revenue per date, game family and country, from the growth of each account's lifetime revenue.
+
+    What an account had spent before its first known value is its opening
+    revenue. A date without a value adds nothing; the next value is compared
+    with the last known one. Falling values count as negative revenue.
+    """
+    days = snapshots.groupBy(
+        "activity_dt", family_key("application_family_name").alias("application_family"), "account_id",
+    ).agg(F.max("lifetime_gross_revenue").alias("value"), F.max(F.upper(F.trim("country_stc.name"))).alias("country_name"))
+    earlier = Window.partitionBy("account_id", "application_family").orderBy("activity_dt").rowsBetween(
+        Window.unboundedPreceding, -1)
+    before = F.last("value", ignorenulls=True).over(earlier)
+    growth = days.withColumn("before", before).withColumns({
+        "revenue": F.coalesce(F.col("value") - F.col("before"), F.lit(0)),
+        "opening": F.when(F.col("before").isNull(), F.col("value")),
+    })
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("decimal(28,4)")
+    return (
+        growth.groupBy("activity_dt", "application_family", "country_name")
+        .agg(F.count("*").alias("accounts"), F.count_if(F.col("revenue") > 0).alias("paying_accounts"),
+             total("revenue").alias("revenue"), total("opening").alias("opening_revenue"))
+        .withColumn("revenue_per_account", F.col("revenue").cast("double") / F.col("accounts"))
+    )
