@@ -49,10 +49,10 @@ def exact_copies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of all sources at their target weights takes."""
+    """How many words of every document a mix of all sources at their target weights takes, and into which shards."""
     planned = mixing.plan_mix(_table(spark, folder, "documents"), ["doc_id"])
-    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, copy: total + copy["words"])
-    return planned.select("doc.doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return planned.select("doc.doc_id", "size", "source_size", "target",
+                          (F.size("copies") * F.col("size")).alias("taken"), F.col("copies.shard").alias("shards"))
 
 
 def _held_out(folds: int, fold: int) -> Column:

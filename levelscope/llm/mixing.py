@@ -1,22 +1,24 @@
 """Mixing the sources of a corpus to target weights.
 
-Every source's documents form a stream in random order that can be passed
-through up to ``max_copies`` times; the mix takes the stream's words up to the
-source's target. The stream is counted in blocks, and a splitting tree deals
-the blocks out: the shards are halved again and again, and at each halving a
-multivariate hypergeometric draw decides how many blocks of every source go to
-either half. So each shard gets a random, exact quota of every source, all
-quotas add up to the targets, and no block goes to two shards. Inside a shard
-the documents are in random order.
-
-Only counts per source come to the driver. Positions in a stream are sums over
-random buckets and then within each bucket, so a source that holds most rows is
-spread over as many tasks as the others.
-
-Defined cases: a null text counts as empty; a document without words is taken
-once, with 0 words; a null source is a source of its own, after all others;
-rows that repeat a ``doc_id`` are documents of their own; an empty table gives an
-empty mix. Reruns with the same seed agree.
+The documents of every source are dealt at random into blocks of about equal
+size. Blocks are drawn in random order, and all of them once before any a second
+time, until the source's target is met; the last one is taken up to the document
+at which the target is nearest. A splitting tree deals the drawn blocks out: the
+shards are halved again and again, and at each halving a multivariate
+hypergeometric draw decides how many blocks of every source go to either half. So
+each shard gets a random, exact quota of every source, takes as many of its drawn
+blocks, and shares none with another shard. Inside a shard the documents are in
+random order.
+
+Shards and blocks grow in number with the corpus and then in size. Only counts
+per source come to the driver; a source that holds most rows is spread over as
+many tasks as the others.
+
+Defined cases: documents are taken whole; a null text counts as empty; a
+document without words goes with its block; a null source is a source of its own,
+after all others; rows that repeat a ``doc_id`` are documents of their own, but
+are taken together; an empty table gives an empty mix. Reruns with the same seed
+agree.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from levelscope.llm.storage import stored
+
 #: What separates words: space and ASCII 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -40,8 +44,10 @@ class MixSettings:
     weights: tuple[float, ...] = (3, 1, 2)
     share: float = 1.5
     max_copies: int = 2
-    shards: int = 64
-    block_words: int = 10_000
+    shard_words: int = 20_000_000
+    least_shards: int = 64
+    most_shards: int = 65_536
+    blocks_per_shard: int = 64
     seed: int = 20240501
 
 
@@ -84,80 +90,90 @@ def plan_mix(docs: DataFrame, carry: Sequence[str], settings: MixSettings = MixS
     """What the mix takes of each document.
 
     Returns ``doc`` (a struct of the ``carry`` columns), ``size`` (words),
-    ``source_size``, ``target`` and ``copies``, an array of ``copy, words, shard,
-    place``; a document outside the mix has none.
+    ``source_size``, ``target`` and ``copies``, an array of ``copy, shard, place``
+    with an entry for every time the document is taken.
     """
-    spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        F.struct(*carry).alias("doc"), "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-        F.xxhash64(F.lit(settings.seed), "doc_id").alias("order"),
-    )
-    found = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")
+    order = F.xxhash64(F.lit(settings.seed), "doc_id").alias("order")
+    sizes = stored(docs.select("source", size, order), "document-sizes")
+    sources, n_shards = _sources(sizes, settings)
+    blocks = _drawn_blocks(_in_blocks(sizes, sources), n_shards, settings)
+    copy = F.struct("copy", "shard", "last")
+    per_block = blocks.groupBy(F.col("source").alias("_source"), F.col("block").alias("_block")).agg(
+        F.collect_list(copy).alias("drawn"))
+
+    rows = _in_blocks(docs.select(F.struct(*carry).alias("doc"), "source", size, order), sources)
+    taken = F.transform(
+        F.filter("drawn", lambda c: F.col("order") <= c["last"]),
+        lambda c: F.struct(c["copy"].alias("copy"), c["shard"].alias("shard"),
+                           F.xxhash64(F.lit(settings.seed + 1), "order", c["copy"]).alias("place")))
+    none = F.array().cast("array<struct<copy: int, shard: int, place: bigint>>")
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
+    return rows.join(per_block, same, "left").select(
+        "doc", "size", "source_size", "target", F.coalesce(taken, none).alias("copies"))
+
+
+def _sources(sizes: DataFrame, settings: MixSettings) -> tuple[DataFrame, int]:
+    """Size, target and number of blocks of every source, and the number of shards."""
+    found = sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()
     found.sort(key=lambda r: (r.source is None, r.source or ""))
-    sizes = [r["size"] for r in found]
+    words = [r["size"] for r in found]
     weights = [settings.weights[i % len(settings.weights)] for i in range(len(found))]
-    aims = targets(sizes, weights, settings.share * sum(sizes), settings.max_copies)
-    blocks = [math.ceil(round(aim) / settings.block_words) for aim in aims]
-    quotas = split_quotas(blocks, settings.shards, settings.seed)
-    plan = spark.createDataFrame(
-        [(r.source, size, aim, n, _step(n), np.cumsum(quotas[:, i]).tolist())
-         for i, (r, size, aim, n) in enumerate(zip(found, sizes, aims, blocks, strict=True))],
-        "source string, source_size long, target double, n_blocks long, step long, quota_ends array<long>",
+    aims = targets(words, weights, settings.share * sum(words), settings.max_copies)
+    n_shards = min(settings.most_shards, max(settings.least_shards, math.ceil(sum(aims) / settings.shard_words)))
+    block_words = max(1, math.ceil(sum(words) / (n_shards * settings.blocks_per_shard)))
+    rows = [(r.source, n, aim, max(1, math.ceil(n / block_words))) for r, n, aim in zip(found, words, aims, strict=True)]
+    schema = "of_source string, source_size long, target double, n_blocks long"
+    return sizes.sparkSession.createDataFrame(rows, schema), n_shards
+
+
+def _in_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows`` with what is known of their source and the ``block`` that they are dealt into."""
+    known = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    return known.withColumn("block", F.pmod("order", "n_blocks"))
+
+
+def _drawn_blocks(sizes: DataFrame, n_shards: int, settings: MixSettings) -> DataFrame:
+    """``source, block, copy, shard`` of every block drawn, and ``last``, the order of its last document taken."""
+    stream = Window.partitionBy("source").orderBy("copy", F.xxhash64(F.lit(settings.seed), "copy", "block"), "block")
+    before = F.coalesce(F.sum("words").over(stream.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    drawn = stored(
+        sizes.groupBy("source", "target", "block").agg(F.sum("size").alias("words"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(settings.max_copies - 1))).alias("copy"))
+        .select("*", (F.col("target") - before).alias("room"), (F.row_number().over(stream) - 1).alias("number"))
+        .where("room > 0"), "drawn-blocks")
+
+    counts = drawn.groupBy("source").count().collect()
+    counts.sort(key=lambda r: (r.source is None, r.source or ""))
+    ends = split_quotas([r["count"] for r in counts], n_shards, settings.seed).cumsum(axis=0)
+    quotas = sizes.sparkSession.createDataFrame(
+        [(r.source, [0, *ends[:, i].tolist()]) for i, r in enumerate(counts)], "of_source string, ends array<long>")
+    shard = F.transform(F.slice("ends", 2, n_shards), lambda end, k: F.struct(
+        k.alias("shard"), F.element_at("ends", k + 1).alias("start"), end.alias("end")))
+    shares = quotas.select("of_source", F.inline(shard)).where("start < end").select(
+        "of_source", "shard", F.explode(F.sequence(F.col("start"), F.col("end") - 1)).alias("of_number"))
+
+    # Only the block in which a source meets its target is taken in part.
+    cut = drawn.where("words > room").select(
+        F.col("source").alias("cut_source"), F.col("block").alias("cut_block"), F.col("copy").alias("cut_copy"), "room")
+    within = Window.partitionBy("cut_source").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = (
+        sizes.join(F.broadcast(cut), F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("block") == F.col("cut_block")))
+        .withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
+        .groupBy("cut_source", "cut_block", "cut_copy")
+        .agg(F.max(F.when(F.col("start") + F.col("size") / 2 < F.col("room"), F.col("order"))).alias("cut_last"))
     )
-
-    # About as many buckets as there are documents in each, so that neither sum below gets large.
-    bits = max(1, round(math.log2(max(4, sum(r.n for r in found))) / 2))
-    rows = rows.withColumn("bucket", F.shiftrightunsigned("order", 64 - bits))
-    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("words")).select(
-        F.col("source").alias("of_source"), F.col("bucket").alias("of_bucket"),
-        F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("bucket_start"))
-    within = Window.partitionBy("source", "bucket").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (
-        rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .join(buckets, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
-        .drop("of_source", "of_bucket")
-        .join(plan.withColumnRenamed("source", "of_source"), F.col("source").eqNullSafe(F.col("of_source")))
+    here = (F.col("source").eqNullSafe(F.col("cut_source")) & (F.col("block") == F.col("cut_block"))
+            & (F.col("copy") == F.col("cut_copy")))
+    last = F.when(F.col("words") <= F.col("room"), F.lit(2**63 - 1)).otherwise(F.coalesce("cut_last", F.lit(-(2**63))))
+    return (
+        drawn.join(shares, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("number") == F.col("of_number")))
+        .join(F.broadcast(lasts), here, "left")
+        .select("source", "block", "copy", "shard", last.alias("last"))
     )
 
-    start = F.col("bucket_start") + F.col("before")
-
-    def copy(number: int) -> F.Column:
-        at = start + F.lit(number) * F.col("source_size")
-        words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - at))
-        block = F.floor(at / settings.block_words)
-        drawn = F.when(F.col("n_blocks") > 0, F.pmod(block * F.col("step"), F.col("n_blocks"))).otherwise(0)
-        return F.struct(
-            F.lit(number).alias("copy"), words.cast("long").alias("words"),
-            F.least(F.lit(settings.shards - 1), F.size(F.filter("quota_ends", lambda end: end <= drawn))).alias("shard"),
-            F.xxhash64(F.lit(settings.seed + 1), "order", F.lit(number)).alias("place"),
-        )
-
-    copies = F.array(*[copy(k) for k in range(settings.max_copies)])
-    taken = F.filter(copies, lambda c: (c["words"] > 0) | ((F.col("size") == 0) & (c["copy"] == 0)))
-    return placed.select("doc", "size", "source_size", "target", taken.alias("copies"))
-
-
-def _step(n: int) -> int:
-    """A step without a common factor with ``n``: its multiples visit all ``n`` blocks in scattered order."""
-    step = max(1, int(n * 0.618))
-    while math.gcd(step, n) > 1:
-        step += 1
-    return step
-
 
 def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """The mix itself: the columns of ``docs``, one row per copy taken, ordered at random within each shard.
-
-    The last document that a source's target leaves room for is cut after its
-    last word taken; all others are whole.
-    """
-    taken = plan_mix(docs, docs.columns, settings).select("doc", "size", F.explode("copies").alias("taken"))
-    words = F.regexp_extract_all(F.col("doc.text"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    text = F.when(F.col("taken.words") == F.col("size"), F.col("doc.text")).otherwise(
-        F.array_join(F.slice(words, 1, F.col("taken.words").cast("int")), ""))
-    return (
-        taken.repartition(F.col("taken.shard")).sortWithinPartitions("taken.shard", "taken.place")
-        .select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
-    )
+    """The mix itself: the columns of ``docs``, one row per copy taken, ordered at random within each shard."""
+    taken = plan_mix(docs, docs.columns, settings).select("doc", F.inline("copies"))
+    return taken.repartition("shard").sortWithinPartitions("shard", "place").select("doc.*")

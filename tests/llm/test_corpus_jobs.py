@@ -74,16 +74,31 @@ def test_mix_meets_its_targets(spark):
     assert quotas.sum(axis=0).tolist() == [7, 0, 50] and set(quotas.sum(axis=1)) <= {11, 12}
     docs = docs_df(spark, [prose(n % 40) for n in range(300)])
     planned = mixing.plan_mix(docs, ["doc_id", "source"]).collect()
+    assert len(planned) == 300
     for source in {r.doc.source for r in planned}:
         rows = [r for r in planned if r.doc.source == source]
-        assert sum(c.words for r in rows for c in r.copies) == round(rows[0].target)
-        assert all(sum(c.words for c in r.copies) <= 2 * r["size"] for r in rows)
+        assert sum(r["size"] * len(r.copies) for r in rows) == pytest.approx(rows[0].target, abs=20)
+        assert {r.source_size for r in rows} == {sum(r["size"] for r in rows)}
+        # Every document is taken once before any is taken twice.
+        times = [len(r.copies) for r in rows if r["size"]]
+        assert max(times) <= 2 and max(times) - min(times) <= 1
     made = mixing.mixed_documents(docs)
     assert made.columns == docs.columns
-    assert sum(len((r.text or "").split()) for r in made.collect()) == sum(c.words for r in planned for c in r.copies)
+    expected = {r.doc.doc_id: len(r.copies) for r in planned if r.copies}
+    assert {r.doc_id: r["count"] for r in made.groupBy("doc_id").count().collect()} == expected
     assert mixing.mixed_documents(docs_df(spark, [])).count() == 0
 
 
+def test_shards_get_their_quotas_of_drawn_blocks(spark):
+    docs = docs_df(spark, [prose(10) for _ in range(1000)])
+    settings = mixing.MixSettings(least_shards=4, blocks_per_shard=50)
+    planned = mixing.plan_mix(docs, ["doc_id"], settings).collect()
+    words = [sum(r["size"] for r in planned for copy in r.copies if copy.shard == shard) for shard in range(4)]
+    assert sum(words) == pytest.approx(15_000, abs=20) and min(words) > 0.8 * max(words)
+    again = mixing.plan_mix(docs.repartition(7), ["doc_id"], settings).collect()
+    assert sorted(map(str, planned)) == sorted(map(str, again))
+
+
 def test_near_copies_share_a_class(spark):
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs_df(spark)).collect()}
     assert {got[i] for i in (4, 5, 6, 7, 12)} == {4} and got[9] == got[8] == 8
