@@ -38,6 +38,8 @@ HEADER_LINES = {
     1: re.compile(rb"(.*?) (\S+) (\d{8,17}) (.*) (\d+)"),
     2: re.compile(rb"(.*?) (\S+) (\d{8,17}) (.*?) (?:\S+ ){5}(\d+)"),
 }
+#: A WARC file is read by one task, so a new one is begun after this many records.
+RECORDS_PER_FILE = 10_000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END = "\r\n\r\n"
 
@@ -173,7 +175,7 @@ def arc_to_warc(spark: SparkSession, arc_path: str, warc_path: str, keep: Column
     )
     record = F.concat(header.cast("binary"), F.when(revisit, F.lit(b"")).otherwise(F.col("content")))
     (records.select(record.cast("string").alias("value")).write
-     .option("lineSep", _END).option("compression", "gzip").text(warc_path))
+     .option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(warc_path))
 
 
 def _iso(date: str) -> Column:

@@ -4,8 +4,8 @@ Every two lines in a row are looked up in the whole corpus. Of those that are
 equal byte for byte, the first in the corpus (by ``doc_id``, then by place) stays
 and the others are removed. All line pairs of a repeated passage repeat, so it
 goes from its first line to its last, whatever stands around it. Single lines
-stay, however often they occur, and the first occurrence of a line is never
-removed.
+stay, however often they occur. A line that also belongs to the first occurrence
+of a repeated pair stays, so every passage is still in the corpus.
 
 Defined cases: a null text stays null, an empty one empty; blank lines between
 two lines belong to the pair and go with it, but do not make a passage of a
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from levelscope.llm.chunk_digests import chunk_digest, verified_digest_bytes
 from levelscope.llm.storage import stored
-from levelscope.operators.relational import broadcast_if_small
 
 
 def _line_pairs(lines: list[str]) -> Iterator[tuple[int, int]]:
@@ -60,19 +59,24 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     pairs = stored(docs.mapInArrow(places, "doc_id long, text_key long, at int, end int, pair binary"), "line-pairs")
     firsts = stored(pairs.groupBy("pair").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
                     .where("n > 1").select("pair", "first"), "repeated-pairs")
+    stays = F.struct("doc_id", "at") == F.col("first")
     repeated = stored(
-        pairs.join(firsts, "pair").where(F.struct("doc_id", "at") != F.col("first"))
-        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("at", "end")).alias("places")), "removed")
+        pairs.join(firsts, "pair").groupBy("doc_id", "text_key")
+        .agg(F.collect_set(F.struct("at", "end", stays.alias("stays"))).alias("places"))
+        .where(F.exists("places", lambda place: ~place["stays"])), "removed")
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
             for text, found in zip(batch["text"].to_pylist(), batch["places"].to_pylist(), strict=True):
-                gone = {line for place in found or () for line in range(place["at"], place["end"] + 1)}
+                gone, kept = set(), set()
+                for place in found or ():
+                    (kept if place["stays"] else gone).update(range(place["at"], place["end"] + 1))
+                gone -= kept
                 texts.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone) if gone else text)
                 removed.append(len(gone))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()),
                                               pa.array(removed, pa.int32())], names=["doc_id", "text", "removed_lines"])
 
-    return docs.join(broadcast_if_small(repeated), ["doc_id", "text_key"], "left").select(
+    return docs.join(repeated, ["doc_id", "text_key"], "left").select(
         "doc_id", "text", "places").mapInArrow(shortened, "doc_id long, text string, removed_lines int")

@@ -1,6 +1,6 @@
 """Token-id output: a corpus as compressed token ids that can be decoded in parallel.
 
-Documents are laid out in ascending ``doc_id`` order. A file holds *segments*,
+Documents are laid out in ascending ``doc_id`` order, or as they come. A file holds *segments*,
 one per row: the ids and token counts of its documents, one table of token
 frequencies, and blocks of ids coded with that shared table (range asymmetric
 numeral coding, see ``range_coder``). Every block has a checksum and
@@ -38,13 +38,15 @@ SEGMENT_SCHEMA = """shard int, segment int, offset long, doc_ids array<long>, le
                         checkpoints: binary, payload: binary>>"""
 
 
-def write_corpus(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
-    """Encodes every text, appends ``end_id`` to each document, and writes the corpus to ``path``."""
-    ordered = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
+def write_corpus(docs: DataFrame, path: str, tokenizer: str, end_id: int, by_id: bool = True) -> None:
+    """Encodes every text, appends ``end_id`` to each document, and writes the corpus to ``path``.
+
+    Without ``by_id``, the documents keep the order in which ``docs`` is stored,
+    such as that of a shuffled mix, and are not moved between tasks.
+    """
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    if by_id:
+        ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, number, offset = TaskContext.get().partitionId(), 0, 0

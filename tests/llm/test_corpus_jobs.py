@@ -10,6 +10,8 @@ import zlib
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from levelscope.llm import (arc_convert, decontamination, exact_dedup, language_id, line_dedup, main_text, mixing,
                             near_dedup, token_files, toxicity)
 from levelscope.llm.components import components
@@ -64,6 +66,10 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
         assert row.ids == ids.tolist() and (row.start, row.n_tokens) == (start, len(ids))
         assert row.ids_crc32 == zlib.crc32(ids.astype("<u4").tobytes())
         start += len(ids)
+    mixed = docs_df(spark).orderBy(F.desc("doc_id")).coalesce(1)
+    token_files.write_corpus(mixed, str(tmp_path / "mixed"), tokenizer, 1, by_id=False)
+    found = token_files.read_documents(spark, str(tmp_path / "mixed")).orderBy("start").collect()
+    assert [r.doc_id for r in found] == list(range(len(TEXTS)))[::-1]
     token_files.write_corpus(docs_df(spark, []), str(tmp_path / "none"), tokenizer, 1)
     assert token_files.read_documents(spark, str(tmp_path / "none")).count() == 0
 
@@ -191,7 +197,7 @@ def test_repeated_passages_stay_once(spark):
     texts = [f"{prose(5)}\n{passage}\n{prose(6)}", f"{prose(7)}\n{prose(4)}\n{passage}", None, "", "a\nb", "\n\n\n"]
     got = {r.doc_id: r for r in line_dedup.remove_repeated_passages(docs_df(spark, texts)).collect()}
     assert [got[i].text for i in (0, 2, 3, 4, 5)] == [texts[i] for i in (0, 2, 3, 4, 5)]
-    assert got[1].removed_lines >= 4
+    assert got[1].removed_lines == 12
     assert [line for line in texts[1].split("\n") if line not in passage] == [
         line for line in got[1].text.split("\n") if line not in passage]
 
@@ -206,6 +212,25 @@ def test_short_repeated_passages_go_whole(spark):
     assert got[1].removed_lines == sum(p.count("\n") + 1 for p in passages)
 
 
+def test_removed_lines_match_a_search_of_all_pairs(spark):
+    rng = random.Random(5)
+    texts = ["a\na\na\nb", "x\ny\nx\ny\nx"] + ["\n".join(rng.choice("cdefghi") for _ in range(rng.randrange(9))) for _ in range(40)]
+    seen, where = {}, {}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        for at, pair in enumerate(zip(lines, lines[1:])):
+            where.setdefault(pair, []).append((i, at))
+    for pair, places in where.items():
+        for n, (i, at) in enumerate(places):
+            if len(places) > 1:
+                seen.setdefault(i, ([], []))[n > 0].extend((at, at + 1))
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_passages(docs_df(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        first, later = seen.get(i, ((), ()))
+        assert got[i] == "\n".join(line for at, line in enumerate(text.split("\n")) if at in first or at not in later)
+    assert (got[0], got[1]) == ("a\na\nb", "x\ny\nx")
+
+
 def test_toxic_words_are_learned(spark):
     texts = [prose(40) + (" awfulword " if i % 4 == 0 else " ") + prose(40) for i in range(400)] + [None, ""]
     labelled = spark.createDataFrame(
