@@ -46,10 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the documents as compressed token ids and reports each one from the files."""
+    """Writes the documents as compressed token ids, in the mix's order, and reports each one from the files."""
     _small_batches(spark)
     path = work_path(spark, "token-corpus")
-    token_files.write_corpus(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    token_files.write_corpus(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID, by_id=False)
     return token_files.read_documents(spark, path, with_ids=False)
 
 
