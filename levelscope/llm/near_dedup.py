@@ -183,20 +183,31 @@ def _shared_buckets(texts: DataFrame, least: float) -> DataFrame:
 
 
 def _pivots(rows: DataFrame, number: int) -> DataFrame:
-    """About ``number`` pivots of each bucket that holds several classes, or all its texts if they are no more."""
+    """Pivots of each bucket that holds several classes: one hub, or about ``number`` texts.
+
+    If no more than ``number`` texts lie outside the bucket's largest class, these
+    are the pivots, and what remains after them is one class. ``settled_class``
+    then names it: only its texts meet every pivot, the others meet each other once.
+    """
     classes = rows.groupBy("bucket", "class").agg(F.count("*").alias("n"))
     mixed = stored(
         classes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("most"), F.sum("n").alias("texts"),
                                       F.count("*").alias("classes")).where("classes > 1"), "mixed-buckets")
-    # A single pivot is the bucket's hub. Several come from its largest class, since the other texts, which they are
-    # compared with, are fewer than that class's.
-    group = F.when(F.col("texts") <= number, F.col("text")).otherwise(F.pmod(F.xxhash64("text"), F.lit(number)))
+    of_largest = F.col("class") == F.col("most.class")
+    few = (F.col("texts") - F.col("most.n") <= number) & F.lit(number > 1)
+    if number == 1:
+        candidate, group = F.lit(True), F.lit(0).cast("long")
+    else:
+        # Otherwise they come from the largest class, since the other texts, which they are compared with, are fewer.
+        candidate = F.when(few, ~of_largest).otherwise(of_largest | (F.col("most.n") == 1))
+        group = F.when(few, F.col("text")).otherwise(F.pmod(F.xxhash64("text"), F.lit(number)))
     return (
-        rows.join(mixed, "bucket").where(
-            (F.col("class") == F.col("most.class")) | (F.col("most.n") == 1) | (F.col("texts") <= number) | F.lit(number == 1))
-        .groupBy("bucket", group.alias("group")).agg(F.max(F.struct("shared", "text", "length", "left", "class")).alias("pivot"))
+        rows.join(mixed, "bucket").where(candidate)
+        .groupBy("bucket", group.alias("group"))
+        .agg(F.max(F.struct("shared", "text", "length", "left", "class")).alias("pivot"),
+             F.max(F.when(few, F.col("most.class"))).alias("settled_class"))
         .select("bucket", F.col("pivot.text").alias("pivot"), F.col("pivot.length").alias("pivot_length"),
-                F.col("pivot.left").alias("pivot_left"), F.col("pivot.class").alias("pivot_class"))
+                F.col("pivot.left").alias("pivot_left"), F.col("pivot.class").alias("pivot_class"), "settled_class")
     )
 
 
@@ -242,7 +253,8 @@ def _classes(texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
         # A hub meets all texts of a similar length, later pivots those that can share enough shingles.
         common = F.least("length", "pivot_length") if number == 1 else F.least("left", "pivot_left")
         alike = common / (F.col("length") + F.col("pivot_length") - common) >= least
-        pairs = rows.join(pivots, "bucket").where((F.col("class") != F.col("pivot_class")) & alike).select(
+        first = F.col("settled_class").isNull() | (F.col("class") == F.col("settled_class")) | (F.col("text") < F.col("pivot"))
+        pairs = rows.join(pivots, "bucket").where((F.col("class") != F.col("pivot_class")) & first & alike).select(
             F.least("text", "pivot").alias("a"), F.greatest("text", "pivot").alias("b")).distinct()
         pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "candidates")
         compared = compared.union(pairs)

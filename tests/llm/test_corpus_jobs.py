@@ -165,6 +165,21 @@ def test_copies_with_scattered_edits_are_found(spark):
     assert found >= 27 and all(r.class_id // 2 == r.doc_id // 2 for r in got)
 
 
+def test_texts_with_a_common_passage_are_grouped_as_by_all_pairs(spark):
+    rng, passage = random.Random(9), prose(45)
+    texts = [f"{passage} {prose(rng.randint(4, 16))}" for _ in range(60)]
+    words = [text.split() for text in texts]
+    shingled = [np.array([zlib.crc32(" ".join(w[i: i + 5]).encode()) for i in range(len(w) - 4)], np.uint32) for w in words]
+    root = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if near_dedup.alignment(shingled[i], shingled[j]) >= 0.8:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs_df(spark, texts)).collect()}
+    assert [got[i] for i in range(60)] == root and len(set(root)) < 60
+
+
 def test_components_end_at_their_least_node(spark):
     chain = [(i, i + 1) for i in range(20)] + [(100, 50), (100, 70), (70, 70)]
     got = {r.node: r.root for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
