@@ -67,6 +67,17 @@ def _newton_step(value: str, grad: Column, hess: Column, relax: float) -> Column
     return relax * (grad + F.col(value)) / (hess + F.lit(1.0))
 
 
+def expected_wins(pairs: DataFrame, skills: DataFrame, difficulty: DataFrame) -> DataFrame:
+    """The pairs with their players' skill, their levels' difficulty, the wins to expect and how sharply those change.
+
+    The skills are always joined bucket by bucket: a broadcast would send one
+    value per account through the driver.
+    """
+    rows = pairs.join(skills.hint("merge"), "account_id").join(difficulty, LEVEL_KEY)
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("difficulty") - F.col("skill")))
+    return rows.withColumns({"_np": F.col("n") * p, "_h": F.col("n") * p * (F.lit(1.0) - p)})
+
+
 def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter: int = 1000,
                                tol: float = 1e-6, relax: float = 1.6) -> DataFrame:
     """Difficulty, rounds and wins per level from the jointly fitted skill-difficulty model.
@@ -134,9 +145,7 @@ def level_difficulty_estimates(spark: SparkSession, rounds: DataFrame, max_iter:
     small = fits_broadcast(difficulty)
 
     def joined(s: DataFrame, b: DataFrame) -> DataFrame:
-        rows = by_account.join(s, "account_id").join(F.broadcast(b) if small else b, LEVEL_KEY)
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("difficulty") - F.col("skill")))
-        return rows.withColumns({"_np": F.col("n") * p, "_h": F.col("n") * p * (F.lit(1.0) - p)})
+        return expected_wins(by_account, s, F.broadcast(b) if small else b)
 
     last_step = float("inf")
     for k in range(max_iter):

@@ -6,7 +6,7 @@ import numpy as np
 
 from conftest import data_root
 from levelscope.plans import jobs
-from levelscope.plans.models import difficulty_pairs
+from levelscope.plans.models import difficulty_pairs, expected_wins
 from levelscope.sources.tables import Tables
 
 
@@ -50,6 +50,18 @@ def test_difficulty_matches_exact_minimiser(spark):
         assert 0 <= r.wins <= r.rounds
 
 
+def test_skills_never_pass_through_the_driver(spark):
+    pairs = spark.createDataFrame([(1, 5, "A", "", 4.0, 1.0)], """account_id long, application_cd int, level_name string,
+        level_location string, n double, w double""")
+    skills = spark.createDataFrame([(1, 0.0)], "account_id long, skill double")
+    difficulty = spark.createDataFrame([(5, "A", "", 0.0)], """application_cd int, level_name string, level_location string,
+        difficulty double""")
+    rows = expected_wins(pairs, skills, difficulty)
+    assert [(r._np, r._h) for r in rows.collect()] == [(2.0, 1.0)]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [account_id" in plan and "BroadcastHashJoin [account_id" not in plan
+
+
 def test_churn_model_scores_current_players(spark):
     base = str(data_root() / "sf0.01")
     scored = jobs.churn_propensity_model_job(spark, base).collect()
