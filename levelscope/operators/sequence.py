@@ -2,10 +2,10 @@
 
 A per-player window (``row_number``, ``lag``, ``lead``) puts all rows of one
 player-day in one task; one bot account can hold a large share of a day's
-rounds. Here rows are partitioned by the player-day *and a time bucket*; the
-windows run inside each bucket, and a small per-bucket table (first and last
-row, and per sub-group row counts) supplies what lies in earlier or later
-buckets. The result equals the plain windows exactly.
+rounds. Here only the groups with many rows are split by time: their windows run
+inside each time bucket, and a small per-bucket table (first and last row, and per
+sub-group row counts) supplies what lies in earlier or later buckets. All other
+groups need their own rows only. The result equals the plain windows exactly.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 #: Width of a time bucket in minutes.
 BUCKET_MINUTES = 5
 
+#: Groups with more rows than this are split by time.
+BUSY_ROWS = 1000
+
 
 def time_bucket(ts: Column, minutes: int = BUCKET_MINUTES) -> Column:
     """A bucket number that never decreases as ``ts`` increases (zone-free)."""
@@ -59,23 +62,33 @@ def order_in_groups(df: DataFrame, group: Sequence[str], sub_group: str, ts: str
     * ``_prev``/``_next``: struct of the ``carry`` columns of the row
       immediately before/after in the same ``group`` (NULL at the ends).
 
-    ``ts`` must not be NULL. With ``copies_of``, rows equal in that column
-    are copies and count once; copies share their group and time bucket, so
-    they are dropped inside the one shuffle instead of in a shuffle of their
-    own. Rows are shuffled once by ``group`` and the bucket of ``ts``; the
-    per-bucket summary is aggregated inside that partitioning and only the
-    summary rows move again.
+    ``ts`` must not be NULL; rows without a group are left out. With
+    ``copies_of``, rows equal in that column are copies and count once; copies
+    share their group and time, so they are dropped inside the one shuffle
+    instead of in a shuffle of their own.
+
+    Rows are shuffled once, by ``group`` and, in groups of more than
+    ``BUSY_ROWS`` rows, by the bucket of ``ts``. Only these busy groups are
+    broadcast (fewer than one for every ``BUSY_ROWS`` rows) and summed up per bucket.
     """
     keys = list(group)
     packed = F.struct(*[F.col(c) for c in carry])
     sub_key = F.when(F.col(sub_group).isNull(), F.lit("N")).otherwise(F.concat(F.lit("S"), F.col(sub_group)))
-    rows = df.withColumns({"_b": time_bucket(F.col(ts), minutes), "_sk": sub_key, "_pk": packed})
-    rows = rows.repartition(*keys, "_b")
-    if copies_of is not None:
-        rows = rows.dropDuplicates([*keys, "_b", copies_of])
+    known = df.dropna(subset=keys)
+    busy = known.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > BUSY_ROWS).select(
+        *keys, F.lit(True).alias("_busy"))
+    marked = known.join(F.broadcast(busy), keys, "left").withColumn(
+        "_b", F.when(F.col("_busy"), time_bucket(F.col(ts), minutes)))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        rows = rows.repartition(*keys, "_b")
+        if copies_of is not None:
+            rows = rows.dropDuplicates([*keys, "_b", copies_of])
+        return rows.withColumns({"_sk": sub_key, "_pk": packed})
+
     in_bucket = Window.partitionBy(*keys, "_b").orderBy(ts, tie)
     in_sub_bucket = Window.partitionBy(*keys, "_b", "_sk").orderBy(ts, tie)
-    windowed = rows.withColumns(
+    windowed = placed(marked).withColumns(
         {
             "_rn_sub": F.row_number().over(in_sub_bucket),
             "_lag": F.lag("_pk").over(in_bucket),
@@ -83,9 +96,9 @@ def order_in_groups(df: DataFrame, group: Sequence[str], sub_group: str, ts: str
         }
     )
 
-    # One row per group, bucket and sub-group: its row count and first and last row.
+    # One row per busy group, bucket and sub-group: its row count and first and last row.
     ordered = F.struct(F.col(ts).alias("_t"), F.col(tie).alias("_u"), F.col("_pk").alias("_v"))
-    per_sub = rows.groupBy(*keys, "_b", "_sk").agg(
+    per_sub = placed(marked.where("_busy")).groupBy(*keys, "_b", "_sk").agg(
         F.count(F.lit(1)).alias("_n"), F.min(ordered).alias("_first"), F.max(ordered).alias("_last")
     ).repartition(*keys)
     running = Window.partitionBy(*keys, "_sk").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -101,10 +114,10 @@ def order_in_groups(df: DataFrame, group: Sequence[str], sub_group: str, ts: str
         F.lead("_first").over(across).getField("_v").alias("_next_bucket"),
     )
 
-    joined = windowed.join(summary, [*keys, "_b"])
+    joined = windowed.join(summary, [*keys, "_b"], "left")
     return joined.select(
         *df.columns,
-        (F.element_at("_offs", F.col("_sk")) + F.col("_rn_sub")).cast("int").alias("_position"),
+        (F.coalesce(F.element_at("_offs", F.col("_sk")), F.lit(0)) + F.col("_rn_sub")).cast("int").alias("_position"),
         F.coalesce("_lag", "_prev_bucket").alias("_prev"),
         F.coalesce("_lead", "_next_bucket").alias("_next"),
     )

@@ -25,6 +25,7 @@ Scaling choices:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,7 +148,7 @@ def daily_sessions(activity: DataFrame, apps: DataFrame, lo: dt.date | None = No
 def rounds_in_sessions(facts: DataFrame, sessions: DataFrame, how: str = "inner") -> DataFrame:
     """Attaches session bounds; rounds without a same-date session of the same family drop out.
 
-    With ``how="left"`` they stay, without bounds.
+    With ``how="left"`` they stay, without bounds and without ``in_session``.
 
     Matched on account, session id, date and upper-cased family; the app is
     not compared. Skewed sessions are split by adaptive execution.
@@ -155,7 +156,7 @@ def rounds_in_sessions(facts: DataFrame, sessions: DataFrame, how: str = "inner"
     s = sessions.select(
         F.col("account_id").alias("_s_account"), F.col("session_uuid").alias("_s_uuid"),
         F.col("session_dt").alias("_s_dt"), family_key("application_family_name").alias("_s_family"),
-        "session_start_dttm", "session_end_dttm",
+        "session_start_dttm", "session_end_dttm", F.lit(True).alias("in_session"),
     )
     cond = (
         (F.col("account_id") == F.col("_s_account"))
@@ -302,17 +303,43 @@ def attach_players_as_written(metrics: DataFrame, players: DataFrame) -> DataFra
     return metrics.join(p, cond, "inner").select(*REPORT_COLUMNS)
 
 
+#: What later steps need of a round once it has its neighbours and its session.
+_STORED_COLUMNS = LEVEL_KEYS + [
+    "account_id", "round_start_dttm", "round_end_dttm", "daily_round_number", "previous_round_start_dttm",
+    "previous_round_end_dttm", "session_start_dttm", "session_end_dttm", "in_session", "round_result_cd",
+]
+_STORED_MEASURES = ["moves_remaining_group", "attempts_to_win", "moves_used", "items_cleared", "reshuffle", "mean_fps",
+                    "round_duration_min"]
+
+
+def store_rounds(spark, rounds: DataFrame, activity: DataFrame, apps: DataFrame, levels: DataFrame, path: str,
+                 lo: dt.date, hi: dt.date, columns: Sequence[str] = _STORED_MEASURES) -> DataFrame:
+    """Stores the round facts of ``lo .. hi`` with their sessions, for all steps that follow.
+
+    Every later step reads these rows, so they are ordered and matched to
+    sessions once. Numbers take the place of the long round ids where ``columns``
+    does not ask for them: the steps only tell rounds apart.
+    """
+    from levelscope.sources import sinks
+
+    facts = rounds_in_sessions(round_facts(rounds, apps, levels, lo, hi), daily_sessions(activity, apps, lo, hi), "left")
+    if "round_uuid" not in columns:
+        facts = facts.withColumn("round_uuid", F.monotonically_increasing_id())
+        columns = ["round_uuid", *columns]
+    return sinks.materialize(spark, facts.select(*_STORED_COLUMNS, *columns), path)
+
+
 def gameplay_frames(rounds: DataFrame, activity: DataFrame, apps: DataFrame, levels: DataFrame,
                     catalog: DataFrame, lo: dt.date, hi: dt.date | None = None,
                     facts: DataFrame | None = None) -> dict[str, DataFrame]:
     """The intermediate frames of the report for ``lo .. hi``, keyed by name.
 
-    ``facts`` may pass stored round facts to continue from.
+    ``facts`` may pass stored round facts to continue from, with or without sessions.
     """
     hi = hi or lo
     facts = facts if facts is not None else round_facts(rounds, apps, levels, lo, hi)
     sessions = daily_sessions(activity, apps, lo, hi)
-    attached = rounds_in_sessions(facts, sessions)
+    attached = facts.where("in_session") if "in_session" in facts.columns else rounds_in_sessions(facts, sessions)
     usage = item_usage(consumed_resources(activity, apps, lo, hi=hi), catalog)
     return {"facts": facts, "sessions": sessions, "attached": attached, "usage": usage}
 

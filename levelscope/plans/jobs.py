@@ -612,12 +612,12 @@ def balance_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------- choices and missing input
 
 
-def _all_rounds(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
-    """The gameplay report's intermediate frames for every date; the round facts, which all others read, are stored."""
+def _all_rounds(spark: SparkSession, t: Tables, *columns: str) -> dict[str, DataFrame]:
+    """The gameplay report's intermediate frames for every date; the rounds, which all others read, are stored."""
     apps, oldest = items.game_scope(t.games), oldest_round_date(t) or process_date()
     newest = newest_round_date(t) or oldest
-    facts = gameplay.round_facts(t.rounds, apps, t.levels, oldest, newest)
-    facts = sinks.materialize(spark, facts, work_path(spark, "round-facts"))
+    facts = gameplay.store_rounds(
+        spark, t.rounds, t.game_activity, apps, t.levels, work_path(spark, "round-facts"), oldest, newest, columns)
     return gameplay.gameplay_frames(t.rounds, t.game_activity, apps, t.levels,
                                     items.catalog_from_resources(t.resources), oldest, newest, facts)
 
@@ -648,7 +648,7 @@ def event_item_use_job(spark: SparkSession, base: str) -> DataFrame:
 
 def after_loss_choices_job(spark: SparkSession, base: str) -> DataFrame:
     """What players do after losing a level: retry, with or without an item, play another, or stop."""
-    frames = _all_rounds(spark, Tables(spark, base))
+    frames = _all_rounds(spark, Tables(spark, base), "round_uuid", "session_uuid")
     return choices.after_loss_choices(frames["facts"], frames["attached"], frames["usage"])
 
 

@@ -67,19 +67,22 @@ def _recover(spark: SparkSession, name: str) -> None:
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, name: str | None = None,
-                    fmt: str = "parquet") -> DataFrame:
+                    fmt: str = "parquet", even_files: bool = True) -> DataFrame:
     """Replaces the data and the schema of table ``name``, or of the files at ``path`` without a name.
 
     A table is written to a new folder under ``path`` and points to it once it is
     complete, so a write that fails leaves the old table as it was. Folders of
-    earlier versions stay for readers that still use them. Returns the stored
-    table as read back.
+    earlier versions stay for readers that still use them. ``even_files`` moves
+    all rows once more for files of similar size. Returns the stored table as read
+    back.
     """
+    if even_files:
+        df = df.hint("rebalance")
     if name is None:
-        df.hint("rebalance").write.mode("overwrite").format(fmt).save(path)
+        df.write.mode("overwrite").format(fmt).save(path)
         return spark.read.format(fmt).load(path)
     version = f"{re.sub('/version-[0-9a-f]+$', '', path.rstrip('/'))}/version-{uuid.uuid4().hex}"
-    df.hint("rebalance").write.format(fmt).save(version)
+    df.write.format(fmt).save(version)
     if spark.catalog.tableExists(name) and _same_schema(spark.table(name).schema, df.schema):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
     else:
@@ -96,9 +99,9 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, name: str | None
     """Stores an intermediate result and continues from the stored copy.
 
     This cuts the lineage: later stages and retries read the stored files
-    instead of recomputing the inputs.
+    instead of recomputing the inputs. The rows are written where they are.
     """
-    return overwrite_table(spark, df, path, name)
+    return overwrite_table(spark, df, path, name, even_files=False)
 
 
 def replace_dates(spark: SparkSession, df: DataFrame, name: str, path: str, part_col: str,

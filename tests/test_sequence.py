@@ -8,6 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from levelscope.operators import sequence
 from levelscope.operators.sequence import order_in_groups
 
 
@@ -86,3 +87,26 @@ def test_one_busy_player_day_is_spread_over_several_tasks(spark):
                 spark.conf.set(k, v)
     assert tasks > 1
     assert positions == list(range(1, 1801))
+
+
+def test_busy_groups_match_plain_windows(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "BUSY_ROWS", 90)
+    test_matches_plain_windows(spark)
+    test_copies_count_once(spark)
+
+
+def test_ordinary_groups_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "BUSY_ROWS", 20)
+    base = dt.datetime(2024, 1, 1, 8, 0)
+    rows = [(who, "s", base + dt.timedelta(minutes=10 * i), f"u{who}-{i}") for who in range(9) for i in range(40 if who == 0 else 20)]
+    df = spark.createDataFrame(rows, "account_id long, session string, ts timestamp_ntz, u string")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = order_in_groups(df, ["account_id"], "session", "ts", "u", ["ts"])
+        tasks = {r.account_id: r.n for r in got.groupBy("account_id", F.spark_partition_id().alias("task")).count()
+                 .groupBy("account_id").agg(F.count("*").alias("n")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert tasks.pop(0) > 1
+    assert set(tasks.values()) == {1}

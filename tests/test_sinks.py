@@ -27,6 +27,14 @@ def rows_of(spark, name):
     return sorted((r.v, r.d) for r in spark.table(name).collect())
 
 
+def test_intermediate_rows_are_written_where_they_are(spark):
+    _, path = table(spark)
+    rows = spark.range(30).repartition(3)
+    stored = sinks.materialize(spark, rows, path)
+    assert len(stored.inputFiles()) == 3
+    assert stored.count() == 30
+
+
 def test_replace_keeps_other_dates_and_clears_empty(spark):
     name, path = table(spark)
     first = spark.createDataFrame([(1, jan(1)), (2, jan(2)), (3, jan(3))], SCHEMA)
