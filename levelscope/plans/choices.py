@@ -73,20 +73,26 @@ def after_loss_choices(facts: DataFrame, attached: DataFrame, usage: DataFrame)
     rounds = facts.where(F.col("session_uuid").isNotNull()).select(
         "application_cd", "account_id", "session_uuid", "round_start_dttm", "round_uuid", *_level(),
         _won().alias("won"), (F.upper("round_result_cd") == "LOSE").alias("lost"),
-    ).join(with_item, "round_uuid", "left")
+    )
     ordered = order_in_groups(rounds, ["application_cd", "account_id", "session_uuid"], "session_uuid",
-                              "round_start_dttm", "round_uuid", ["level_name", "level_location", "won", "item"])
+                              "round_start_dttm", "round_uuid", ["level_name", "level_location", "won", "round_uuid"])
     following = F.col("_next")
-    retried = (following["level_name"] == F.col("level_name")) & (following["level_location"] == F.col("level_location"))
+    retried = F.coalesce((following["level_name"] == F.col("level_name"))
+                         & (following["level_location"] == F.col("level_location")), F.lit(False))
+    # Only losses are looked up among the rounds with an item; those without a retry by their own id, which spreads them.
+    level = ["application_cd", "level_name", "level_location"]
+    losses = ordered.where(F.col("lost") & F.col("level_name").isNotNull()).select(
+        *level, retried.alias("retried"), following["won"].alias("next_won"), following.isNull().alias("stopped"),
+        F.when(retried, following["round_uuid"]).otherwise(F.col("round_uuid")).alias("round_uuid"))
     return (
-        ordered.where(F.col("lost") & F.col("level_name").isNotNull())
-        .groupBy("application_cd", "level_name", "level_location")
+        losses.join(with_item, "round_uuid", "left")
+        .groupBy(*level)
         .agg(
-            F.count("*").alias("losses"), F.count_if(retried).alias("retried"),
-            F.count_if(retried & following["item"]).alias("retried_with_item"),
-            F.count_if(retried & following["won"]).alias("retries_won"),
-            F.count_if(following.isNotNull() & ~F.coalesce(retried, F.lit(False))).alias("switched"),
-            F.count_if(following.isNull()).alias("stopped"),
+            F.count("*").alias("losses"), F.count_if("retried").alias("retried"),
+            F.count_if(F.col("retried") & F.col("item")).alias("retried_with_item"),
+            F.count_if(F.col("retried") & F.col("next_won")).alias("retries_won"),
+            F.count_if(~F.col("stopped") & ~F.col("retried")).alias("switched"),
+            F.count_if("stopped").alias("stopped"),
         )
         .withColumn("stop_rate", F.col("stopped") / F.col("losses"))
     )
