@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from levelscope.plans.gameplay import gameplay_report
+from levelscope.plans.gameplay import gameplay_report, store_rounds
 from levelscope.sources import sinks
 from levelscope.sources.schemas import GAME_ACTIVITY, ROUNDS
 
@@ -47,6 +47,7 @@ def run_gameplay_stream(spark: SparkSession, rounds: DataFrame, activity: DataFr
     )
     rounds_path = f"{landing_path.rstrip('/')}/rounds"
     sessions_path = f"{landing_path.rstrip('/')}/game_activity"
+    facts_path = f"{landing_path.rstrip('/')}/round_facts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         new_rounds = batch.where(F.col("_src") == "r").select("_round.*").withColumn("_batch", F.lit(batch_id))
@@ -67,7 +68,8 @@ def run_gameplay_stream(spark: SparkSession, rounds: DataFrame, activity: DataFr
         all_rounds = _landed(spark, rounds_path, _with_batch(ROUNDS)).drop("_batch")
         all_sessions = _landed(spark, sessions_path, _with_batch(GAME_ACTIVITY)).drop("_batch")
         for run in _runs(dates):
-            report = gameplay_report(all_rounds, all_sessions, apps, levels, catalog, run[0], run[-1])
+            facts = store_rounds(spark, all_rounds, all_sessions, apps, levels, facts_path, run[0], run[-1])
+            report = gameplay_report(all_rounds, all_sessions, apps, levels, catalog, run[0], run[-1], facts=facts)
             sinks.replace_dates(spark, report, table, table_path, "round_start_dt", run)
 
     writer = envelope.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(process)
