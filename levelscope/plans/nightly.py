@@ -115,8 +115,8 @@ def run_nightly(spark: SparkSession, t: Inputs, day: dt.date, since: dt.datetime
 
     def build_gameplay(days: list[dt.date]) -> None:
         lo, hi = days[0], days[-1]
-        facts = sinks.materialize(
-            spark, gameplay.round_facts(t.rounds, t.apps, t.levels, lo, hi), f"{gameplay_path}_round_facts")
+        facts = gameplay.store_rounds(
+            spark, t.rounds, t.activity, t.apps, t.levels, f"{gameplay_path}_round_facts", lo, hi)
         report = gameplay.gameplay_report(t.rounds, t.activity, t.apps, t.levels, t.catalog, lo, hi, facts=facts)
         sinks.replace_dates(spark, report, gameplay_table, gameplay_path, "round_start_dt", days)
 
