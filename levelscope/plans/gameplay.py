@@ -468,9 +468,9 @@ def run_gameplay_backfill(spark, rounds: DataFrame, activity: DataFrame, apps: D
                           chunk_size: int = 31, progress_path: str | None = None, on_chunk=None) -> DataFrame:
     """Builds or rebuilds the report for ``first .. last``, chunk by chunk and resumably.
 
-    Each chunk's round facts are stored once under ``path`` (next to the
-    report) and the chunk's report continues from the stored copy, since the
-    report reads them in three places.
+    Each chunk's rounds are stored once, with their sessions, under ``path`` (next
+    to the report) and the chunk's report continues from the stored copy, since
+    the report reads them in three places.
     """
     from levelscope.functions.dates import date_range
     from levelscope.sources import sinks
@@ -479,7 +479,7 @@ def run_gameplay_backfill(spark, rounds: DataFrame, activity: DataFrame, apps: D
 
     def build(chunk: list[dt.date]) -> DataFrame:
         lo, hi = min(chunk), max(chunk)
-        facts = sinks.materialize(spark, round_facts(rounds, apps, levels, lo, hi), facts_path)
+        facts = store_rounds(spark, rounds, activity, apps, levels, facts_path, lo, hi)
         return gameplay_report(rounds, activity, apps, levels, catalog, lo, hi, facts=facts)
 
     shape = gameplay_report(rounds, activity, apps, levels, catalog, first).schema
