@@ -26,12 +26,29 @@ from pyspark.sql import functions as F
 from levelscope.llm.chunk_digests import chunk_digest, verified_digest_bytes
 from levelscope.llm.storage import stored
 
+#: Numbers of 64 marks each that tell which documents may lose lines; they take a few MB however large the corpus is.
+MARK_NUMBERS = 2**18
+
 
 def _line_pairs(lines: list[str]) -> Iterator[tuple[int, int]]:
     """Places of every line that is not blank and of the next such line."""
     return pairwise(i for i, line in enumerate(lines) if line.strip())
 
 
+def with_marks(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Adds ``marked`` to ``docs``: true if the ``doc_id`` is in ``found``, and for few others, whose ids share a mark.
+
+    Only the marks reach every task, so documents are told apart where they are read, without a shuffle of their texts.
+    The more ids there are for the marks, the more others are marked too.
+    """
+    hashed = F.xxhash64("doc_id")
+    number, mark = F.pmod(hashed, F.lit(MARK_NUMBERS)), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int")
+    marks = (found.select(number.alias("mark_number"), mark.alias("mark"))
+             .groupBy("mark_number").agg(F.expr("bit_or(shiftleft(1L, mark))").alias("marks")))
+    return (docs.withColumn("mark_number", number).join(F.broadcast(marks), "mark_number", "left")
+            .withColumn("marked", F.coalesce(F.getbit("marks", mark) == 1, F.lit(False))).drop("mark_number", "marks"))
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` without repeated passages, and ``removed_lines`` of every document."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
@@ -78,5 +95,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string()),
                                               pa.array(removed, pa.int32())], names=["doc_id", "text", "removed_lines"])
 
-    return docs.join(repeated, ["doc_id", "text_key"], "left").select(
+    marked = with_marks(docs, repeated)
+    searched = marked.where("marked").join(repeated, ["doc_id", "text_key"], "left").select(
         "doc_id", "text", "places").mapInArrow(shortened, "doc_id long, text string, removed_lines int")
+    return searched.union(marked.where("not marked").select("doc_id", "text", F.lit(0)))

@@ -246,6 +246,30 @@ def test_removed_lines_match_a_search_of_all_pairs(spark):
     assert (got[0], got[1]) == ("a\na\nb", "x\ny\nx")
 
 
+def test_only_documents_that_may_lose_lines_are_marked(spark):
+    docs = spark.range(20_000).selectExpr("if(id = 7, null, id * 3) doc_id", "'a text' text")
+    found = docs.where("doc_id % 100 = 0 or doc_id is null")
+    marked = {r.doc_id for r in line_dedup.with_marks(docs, found).where("marked").collect()}
+    wanted = {r.doc_id for r in found.collect()}
+    assert wanted <= marked and len(marked) < len(wanted) + 20
+    assert line_dedup.with_marks(docs, found.limit(0)).where("not marked").count() == 20_000
+
+
+def test_texts_are_sorted_out_before_they_are_shuffled(spark, capsys):
+    texts = [f"own {i}\nline {i}\nof {i}" for i in range(300)] + ["x\ny", "z\nx\ny"]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # all joins as for a large corpus
+    try:
+        shortened = line_dedup.remove_repeated_passages(docs_df(spark, texts))
+        shortened.explain()
+        got = {r.doc_id: (r.text, r.removed_lines) for r in shortened.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == {i: (text, 0) for i, text in enumerate(texts[:-1])} | {301: ("z", 2)}
+    shuffled = re.findall(r"Exchange hashpartitioning\(doc_id.*\n.*Project .*\btext#.*\n.*", capsys.readouterr().out)
+    assert len(shuffled) == 1 and "Filter" in shuffled[0] and "marks#" in shuffled[0]
+
+
 def test_toxic_words_are_learned(spark):
     texts = [prose(40) + (" awfulword " if i % 4 == 0 else " ") + prose(40) for i in range(400)] + [None, ""]
     labelled = spark.createDataFrame(
