@@ -47,11 +47,14 @@ def text_features(block: PageBlock) -> tuple[str, ...]:
 
 @dataclass
 class MainTextModel:
-    """``weights`` say how much a feature speaks for main text; ``steps[a, b]`` how well ``b`` follows ``a``."""
+    """``weights`` say how much a feature speaks for main text; ``steps[a, b]`` how well ``b`` follows ``a``.
+
+    A page's first block has no weight of its own: it is mostly a menu, which its elements say already, and a page
+    that starts with its article would lose the beginning. Between equally likely labels a block is main text.
+    """
 
     weights: dict[str, float]
     steps: np.ndarray
-    start: float
     _paths: dict[tuple[str, ...], float] = field(default_factory=dict)
 
     def _score(self, block: PageBlock) -> float:
@@ -67,13 +70,13 @@ class MainTextModel:
         if not blocks:
             return []
         (oo, om), (mo, mm) = self.steps.tolist()
-        other, main = 0.0, self.start + self._score(blocks[0])
+        other, main = 0.0, self._score(blocks[0])
         back: list[tuple[bool, bool]] = []
         for block in blocks[1:]:
             score = self._score(block)
-            back.append((main + mo > other + oo, main + mm > other + om))
+            back.append((main + mo >= other + oo, main + mm >= other + om))
             other, main = max(other + oo, main + mo), max(other + om, main + mm) + score
-        out = [main > other]
+        out = [main >= other]
         for from_main in reversed(back):
             out.append(from_main[out[-1]])
         return out[::-1]
@@ -96,7 +99,7 @@ def train(pages: DataFrame, steps: int = 200, penalty: float = 0.5) -> MainTextM
 def fit(examples: Sequence[tuple[list[PageBlock], list[bool]]], steps: int, penalty: float) -> MainTextModel:
     """Maximises the likelihood of the labels by gradient steps; all pages advance together, block by block."""
     if not examples:
-        return MainTextModel({}, np.zeros((2, 2)), 1.0)
+        return MainTextModel({}, np.zeros((2, 2)))
     features = [[[*path_features(b.path), *text_features(b)] for b in blocks] for blocks, _ in examples]
     counts = Counter(f for page in features for f in {f for block in page for f in block})
     names = sorted(f for f, n in counts.items() if n >= min(LEAST_PAGES, len(examples)))
@@ -114,12 +117,11 @@ def fit(examples: Sequence[tuple[list[PageBlock], list[bool]]], steps: int, pena
     follows = shown[1:]
     seen = np.array([[np.sum(follows & (gold[:-1] == a) & (gold[1:] == b)) for b in (0, 1)] for a in (0, 1)], float)
 
-    x = np.zeros(len(names) + 5)
+    x = np.zeros(len(names) + 4)
     size, speed = np.zeros_like(x), np.zeros_like(x)
     for k in range(1, steps + 1):
-        score = np.bincount(cell, x[:-5][column], minlength=longest * n).reshape(longest, n)
-        moves = x[-5:-1].reshape(2, 2)
-        score[0] += x[-1]
+        score = np.bincount(cell, x[:-4][column], minlength=longest * n).reshape(longest, n)
+        moves = x[-4:].reshape(2, 2)
         # Forward and backward sums, in logarithms; after a page's end the backward sum stays 0.
         ahead, behind = np.zeros((longest, 2, n)), np.zeros((longest, 2, n))
         ahead[0, 1] = score[0]
@@ -137,12 +139,12 @@ def fit(examples: Sequence[tuple[list[PageBlock], list[bool]]], steps: int, pena
             for a in (0, 1)])
         error = np.where(shown, gold - main, 0)
         slope = np.concatenate([np.bincount(column, error.ravel()[cell], minlength=len(names)),
-                                (seen - expected).ravel(), [error[0].sum()]]) - penalty * x
+                                (seen - expected).ravel()]) - penalty * x
         # Adam's steps: each weight moves by its own scale.
         speed = 0.9 * speed + 0.1 * slope
         size = 0.99 * size + 0.01 * slope**2
         x += 0.1 * (speed / (1 - 0.9**k)) / (np.sqrt(size / (1 - 0.99**k)) + 1e-8)
-    return MainTextModel(dict(zip(names, x[:-5].tolist(), strict=True)), x[-5:-1].reshape(2, 2), float(x[-1]))
+    return MainTextModel(dict(zip(names, x[:-4].tolist(), strict=True)), x[-4:].reshape(2, 2))
 
 
 def extract(pages: DataFrame, model: MainTextModel) -> DataFrame:
